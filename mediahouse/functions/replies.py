@@ -31,9 +31,9 @@ def decoded_reply(status: Column, body: Column) -> Column:
     ``malformed``.
     """
     v = F.try_parse_json(body)
-    h = F.variant_get(v, "$.hash")
-    e = F.variant_get(v, "$.exif")
-    p = F.variant_get(v, "$.preview")
+    h = F.variant_get(v, "$.hash", "variant")
+    e = F.variant_get(v, "$.exif", "variant")
+    p = F.variant_get(v, "$.preview", "variant")
     hash_text = F.try_variant_get(v, "$.hash", "string")
     preview_text = F.try_variant_get(v, "$.preview", "string")
     exif_null = e.isNull() | F.is_variant_null(e)

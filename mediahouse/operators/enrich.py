@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import base64
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ DEFAULT_TIMEOUT = 30.0
 
 CAPTION_RESULT = "hash string, caption string, error string"
 
+# The functions below run on executors; shipping this module with the job
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A captioner maps a batch of requests (columns hash, request) to one
 # (caption, error) pair per row, in order; exactly one of the two is None.
 Captioner = Callable[[pd.DataFrame], list[tuple[str | None, str | None]]]

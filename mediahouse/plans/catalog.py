@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediahouse.operators import listing, reports, sync
-from mediahouse.plans.common import DEFAULT_RUN_TS, source, warehouse
-from mediahouse.sources.tables import TableFolder
+from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
 
@@ -65,7 +64,7 @@ def file_extension(spark: SparkSession, folder: str) -> DataFrame:
 # -- jobs that publish ---------------------------------------------------------------
 
 
-def _staged_delta(wh: Warehouse, commit: str, t: TableFolder) -> tuple[DataFrame, DataFrame, str]:
+def _staged_delta(wh: Warehouse, commit: str, t: Inputs) -> tuple[DataFrame, DataFrame, str]:
     """Compute and write the sync delta once; returns (new rows, vanished paths, folder)."""
     admitted = listing.admitted_listing(t.listings())
     path = wh.stage("sync_delta", sync.sync_delta(admitted, t["media_tree"]), commit)
@@ -76,7 +75,7 @@ def _staged_delta(wh: Warehouse, commit: str, t: TableFolder) -> tuple[DataFrame
 
 
 def run_catalog_sync(
-    t: TableFolder, wh: Warehouse, run_ts: datetime, delete: bool = True, insert: bool = True
+    t: Inputs, wh: Warehouse, run_ts: datetime, delete: bool = True, insert: bool = True
 ) -> dict[str, str]:
     """One reconciliation of the catalog with the crawl in ``t``; returns the
     published folders.

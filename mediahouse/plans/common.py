@@ -4,20 +4,62 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from mediahouse.sources.tables import TableFolder
+from mediahouse.sources.tables import LISTING_TABLES, SCHEMAS, TableFolder, listing_scan
 from mediahouse.sources.warehouse import Warehouse, default_root
 
 # Run time used when a job is given none; a scheduler passes its own.
 DEFAULT_RUN_TS = datetime(2026, 12, 1, 3, 0, 0, tzinfo=timezone.utc)
 
 
-def source(spark: SparkSession, folder: str) -> TableFolder:
+class Inputs:
+    """The tables a job reads.
+
+    A table comes from the warehouse when it has been published there, else from
+    the ``seed`` folder (one ``<table>.parquet`` each).  The zone listings come
+    from ``crawl`` (same layout), defaulting to the seed folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        seed: str | None = None,
+        wh: Warehouse | None = None,
+        crawl: str | None = None,
+    ):
+        self.spark = spark
+        self.seed = TableFolder(spark, seed) if seed else None
+        self.wh = wh
+        self.crawl = crawl or seed
+        self._published = {e[0] for e in wh._entries()} if wh else set()
+
+    def published(self, name: str) -> bool:
+        return name in self._published
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if self.wh is not None and self.published(name):
+            return self.wh.table(name)
+        if self.seed is None:
+            raise LookupError(f"no source for table {name}")
+        return self.seed[name]
+
+    def listings(self) -> dict[str, DataFrame]:
+        """The three zone listings of the crawl, keyed by zone."""
+        return {
+            zone: listing_scan(self.spark, f"{self.crawl.rstrip('/')}/{table}.parquet")
+            for zone, table in LISTING_TABLES.items()
+        }
+
+
+def source(spark: SparkSession, folder: str) -> Inputs:
     """The input tables of a job: one ``<table>.parquet`` per table in ``folder``."""
-    return TableFolder(spark, folder)
+    return Inputs(spark, seed=folder)
 
 
 def warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """Where a job publishes: ``root``, or the session's warehouse root."""
     return Warehouse(spark, root or default_root(spark))
+
+
+__all__ = ["DEFAULT_RUN_TS", "Inputs", "SCHEMAS", "source", "warehouse"]

@@ -9,7 +9,9 @@ commit always become visible together.
 
 Append-only report histories are stored the same way, one folder per run
 time; a rerun with the same run time replaces that run's entry instead of
-adding rows.
+adding rows.  Rows appended to a table (new caption versions) are also one
+folder per commit, read together with the table's newest full version, so an
+append never rewrites the table.
 
 Layout under ``root``::
 
@@ -37,7 +39,8 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-CURRENT = ""  # run_key of a table's current version
+CURRENT = ""  # run_key of a table's current full version
+APPENDED = "+"  # run_key prefix of rows appended to a table
 
 
 def run_key(run_ts: datetime) -> str:
@@ -91,16 +94,23 @@ class Warehouse:
         tables: dict[str, DataFrame] | None = None,
         history: dict[str, DataFrame] | None = None,
         run_ts: datetime | None = None,
+        appends: dict[str, DataFrame] | None = None,
+        commit: str | None = None,
+        staged: list[tuple[str, str, str]] | None = None,
     ) -> dict[str, str]:
-        """Write the next version of each table in ``tables`` and one run of each
-        report in ``history`` (keyed by ``run_ts``), then commit them together.
+        """Write the next version of each table in ``tables``, the rows to append
+        to each table in ``appends`` and one run of each report in ``history``
+        (keyed by ``run_ts``), then commit them together with any ``staged``
+        entries already written under ``commit``.
 
         Returns the folder written for each name.
         """
-        commit = self.new_commit()
-        entries: list[tuple[str, str, str]] = []
+        commit = commit or self.new_commit()
+        entries: list[tuple[str, str, str]] = list(staged or [])
         for name, df in (tables or {}).items():
             entries.append((name, CURRENT, self.stage(name, df, commit)))
+        for name, df in (appends or {}).items():
+            entries.append((name, APPENDED + commit, self.stage(name, df, commit)))
         if history:
             if run_ts is None:
                 raise ValueError("report history needs a run time")
@@ -111,35 +121,44 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------------
 
-    def _entries(self) -> list[tuple[str, str, str]]:
-        """Newest committed folder per (name, run_key)."""
+    def _entries(self) -> list[tuple[str, str, str, str]]:
+        """Newest committed ``(name, run_key, path, commit)`` per (name, run_key)."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        latest = commits.groupBy("name", "run_key").agg(F.max_by("path", "commit").alias("path"))
-        return [(r["name"], r["run_key"], r["path"]) for r in latest.collect()]
-
-    def table_path(self, name: str) -> str | None:
-        for n, key, path in self._entries():
-            if n == name and key == CURRENT:
-                return path
-        return None
+        latest = commits.groupBy("name", "run_key").agg(
+            F.max_by(F.struct("path", "commit"), "commit").alias("e")
+        )
+        return [(r["name"], r["run_key"], r["e"]["path"], r["e"]["commit"]) for r in latest.collect()]
+
+    def table_paths(self, name: str) -> list[str]:
+        """Folders of the current version of ``name``: its newest full version and
+        the rows appended after it."""
+        entries = [e for e in self._entries() if e[0] == name]
+        full = [e for e in entries if e[1] == CURRENT]
+        base_commit = full[0][3] if full else ""
+        appended = sorted(
+            (e for e in entries if e[1].startswith(APPENDED) and e[3] > base_commit), key=lambda e: e[3]
+        )
+        return [e[2] for e in full] + [e[2] for e in appended]
 
     def table(self, name: str) -> DataFrame:
         """Current version of ``name``."""
-        path = self.table_path(name)
-        if path is None:
+        paths = self.table_paths(name)
+        if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
         if name in SCHEMAS:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return self.spark.read.parquet(path)
+            return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return self.spark.read.parquet(*paths)
 
     def history(self, name: str) -> DataFrame:
         """Every committed run of report ``name``, one entry per run time."""
-        paths = sorted(p for n, key, p in self._entries() if n == name and key != CURRENT)
+        paths = sorted(
+            p for n, key, p, _ in self._entries() if n == name and key not in (CURRENT,) and not key.startswith(APPENDED)
+        )
         if not paths:
             raise LookupError(f"report {name} has no committed run under {self.root}")
         return self.spark.read.parquet(*paths)
