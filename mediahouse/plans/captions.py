@@ -147,7 +147,7 @@ def caption_update(
 ) -> DataFrame:
     """Caption the whole backlog with the offline describing captioner; returns
     the caption rows added."""
-    paths = run_caption_update(source(spark, folder), warehouse(spark, root), run_ts)
+    paths = run_caption_update(source(spark, folder), warehouse(spark, root, "captions", folder), run_ts)
     return spark.read.parquet(paths["caption_new_rows"])
 
 
@@ -156,5 +156,5 @@ def caption_backlog_drain(
 ) -> DataFrame:
     """Work the caption backlog page by page (5 hashes, ascending); returns the
     round and outcome of every hash of the starting backlog."""
-    paths = run_caption_update(source(spark, folder), warehouse(spark, root), run_ts, rounds=True)
+    paths = run_caption_update(source(spark, folder), warehouse(spark, root, "captions", folder), run_ts, rounds=True)
     return spark.read.parquet(paths["caption_rounds"])

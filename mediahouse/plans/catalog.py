@@ -118,7 +118,7 @@ def catalog_sync(
 ) -> DataFrame:
     """Reconcile the catalog with the crawl and publish catalog, metadata, log and
     deletion log together; returns the next catalog."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root), run_ts)
+    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts)
     return spark.read.parquet(paths["media_tree"])
 
 
@@ -126,7 +126,7 @@ def catalog_delete(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Apply only the deletions of a sync; returns the rows added to the deletion log."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root), run_ts, insert=False)
+    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts, insert=False)
     return spark.read.parquet(paths["sync_archived"])
 
 
@@ -134,5 +134,5 @@ def catalog_insert(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Apply only the insertions of a sync; returns the catalog rows added."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root), run_ts, delete=False)
+    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts, delete=False)
     return spark.read.parquet(paths["sync_inserted"])

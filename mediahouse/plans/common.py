@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +59,17 @@ def source(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, seed=folder)
 
 
-def warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
-    """Where a job publishes: ``root``, or the session's warehouse root."""
-    return Warehouse(spark, root or default_root(spark))
+def namespace(folder: str) -> str:
+    """A stable folder name for the tables read from ``folder``."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+    return f"{os.path.basename(folder.rstrip('/')) or 'root'}-{digest}"
+
+
+def warehouse(spark: SparkSession, root: str | None, job: str, folder: str) -> Warehouse:
+    """Where a job publishes: ``root`` when given, else a folder of the session's
+    warehouse root per job and input folder, so that jobs over different inputs
+    never read each other's state."""
+    return Warehouse(spark, root or f"{default_root(spark)}/{job}/{namespace(folder)}")
 
 
 __all__ = ["DEFAULT_RUN_TS", "Inputs", "SCHEMAS", "source", "warehouse"]

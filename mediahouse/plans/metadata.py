@@ -61,6 +61,7 @@ def run_metadata_update(
     run_ts: datetime,
     replies: DataFrame | None = None,
     rounds: bool = False,
+    markers: list[tuple[str, str, str]] | None = None,
 ) -> dict[str, str]:
     """Enrich the whole backlog from ``replies`` (default: the reply log).
 
@@ -68,7 +69,8 @@ def run_metadata_update(
     backlog.  Publishes, in one commit, the next metadata table, the log with
     ``metadata_add_ts`` and ``hash`` stamped, the run summary and, with
     ``rounds``, the page round of every attempted path.  The stored rows are
-    written once and reused by all of them.
+    written once and reused by all of them.  ``markers`` are extra commit
+    entries (a stream records its batch id this way).
     """
     commit = wh.new_commit()
     tree, metadata, log = t["media_tree"], t["media_metadata"], t["file_log"]
@@ -93,7 +95,7 @@ def run_metadata_update(
         history=history,
         run_ts=run_ts,
         commit=commit,
-        staged=[("metadata_stored", "", stored_path)],
+        staged=[("metadata_stored", "", stored_path)] + list(markers or []),
     )
 
 
@@ -101,7 +103,7 @@ def metadata_update(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Enrich the whole backlog from the reply log; returns the next metadata table."""
-    paths = run_metadata_update(source(spark, folder), warehouse(spark, root), run_ts)
+    paths = run_metadata_update(source(spark, folder), warehouse(spark, root, "metadata", folder), run_ts)
     return spark.read.parquet(paths["media_metadata"])
 
 
@@ -110,5 +112,5 @@ def metadata_backlog_drain(
 ) -> DataFrame:
     """Work the backlog page by page (100 paths, descending); returns the round
     and outcome of every path of the starting backlog."""
-    paths = run_metadata_update(source(spark, folder), warehouse(spark, root), run_ts, rounds=True)
+    paths = run_metadata_update(source(spark, folder), warehouse(spark, root, "metadata", folder), run_ts, rounds=True)
     return spark.read.parquet(paths["metadata_rounds"])

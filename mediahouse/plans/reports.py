@@ -52,7 +52,7 @@ def run_reports(t: Inputs, wh: Warehouse, run_ts: datetime, names: tuple[str, ..
 
 
 def _published(spark: SparkSession, folder: str, name: str, run_ts: datetime, root: str | None) -> DataFrame:
-    paths = run_reports(source(spark, folder), warehouse(spark, root), run_ts, (name,))
+    paths = run_reports(source(spark, folder), warehouse(spark, root, "reports", folder), run_ts, (name,))
     return spark.read.parquet(paths[name])
 
 
@@ -96,7 +96,7 @@ def run_mart_refresh(t: Inputs, wh: Warehouse, run_ts: datetime) -> dict[str, st
 
 def mart_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
     """Refresh all six reports together; returns the rows each one produced."""
-    paths = run_mart_refresh(source(spark, folder), warehouse(spark, root), run_ts)
+    paths = run_mart_refresh(source(spark, folder), warehouse(spark, root, "reports", folder), run_ts)
     counts = [
         spark.read.parquet(paths[name]).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
         for name in HISTORY_REPORTS + (DUPLICATES_REPORT,)

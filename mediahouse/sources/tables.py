@@ -155,3 +155,12 @@ class TableFolder:
     def listings(self) -> dict[str, DataFrame]:
         """The three zone listings, keyed by zone."""
         return {zone: self[table] for zone, table in LISTING_TABLES.items()}
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` as they arrive in ``folder``
+    (``<name>.parquet`` and any later ``<name>*.parquet``), with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
