@@ -107,8 +107,6 @@ def run_caption_update(
         "caption",
         F.lit(run_ts).cast("timestamp").alias("create_ts"),
     )
-    new_path = wh.stage("caption_new_rows", new_rows, commit)
-    new_rows = wh.spark.read.parquet(new_path)
     captioned_paths = backlog.join(ok.select("hash"), "hash", "left_semi").select("abs_filename")
     summary = results.agg(
         F.count(F.lit(1)).alias("total"),
@@ -125,7 +123,10 @@ def run_caption_update(
             (F.floor((F.col("position") - 1) / CAPTION_PAGE) + 1).cast("int").alias("round"),
             F.coalesce("captioned", F.lit(False)).alias("captioned"),
         )
-    tables = {"file_log": cap.caption_log_stamps(log, captioned_paths, run_ts)}
+    tables = {
+        "file_log": cap.caption_log_stamps(log, captioned_paths, run_ts),
+        "caption_new_rows": new_rows,
+    }
     appends = {}
     if t.published("image_captions"):
         appends["image_captions"] = new_rows
@@ -137,7 +138,7 @@ def run_caption_update(
         history=history,
         run_ts=run_ts,
         commit=commit,
-        staged=[("caption_results", "", results_path), ("caption_new_rows", "", new_path)],
+        staged=[("caption_results", "", results_path)],
     )
     return paths
 

@@ -107,10 +107,7 @@ def run_catalog_sync(
         outputs["sync_archived"] = nxt.archived
     if insert:
         outputs["sync_inserted"] = nxt.inserted
-    entries = [(name, "", wh.stage(name, df, commit)) for name, df in outputs.items()]
-    entries.append(("sync_delta", "", delta_path))
-    wh.commit(commit, entries)
-    return {name: path for name, _, path in entries}
+    return wh.publish(tables=outputs, commit=commit, staged=[("sync_delta", "", delta_path)])
 
 
 def catalog_sync(

@@ -22,6 +22,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[tuple[str, str, str, str]] | None = None
 
     # -- writing -----------------------------------------------------------------
 
@@ -88,6 +90,19 @@ class Warehouse:
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/c={commit}")
         )
+        self._cached = None
+
+    def stage_all(self, frames: list[tuple[str, str, DataFrame]], commit: str) -> list[tuple[str, str, str]]:
+        """Stage ``(name, run_key, df)`` frames concurrently; returns commit entries.
+
+        The writes are independent jobs, so they are submitted from separate
+        threads and share the cluster instead of queueing one after another.
+        """
+        if not frames:
+            return []
+        with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
+            paths = list(pool.map(lambda f: self.stage(f[0], f[2], commit), frames))
+        return [(name, key, path) for (name, key, _), path in zip(frames, paths)]
 
     def publish(
         self,
@@ -106,23 +121,28 @@ class Warehouse:
         Returns the folder written for each name.
         """
         commit = commit or self.new_commit()
-        entries: list[tuple[str, str, str]] = list(staged or [])
-        for name, df in (tables or {}).items():
-            entries.append((name, CURRENT, self.stage(name, df, commit)))
-        for name, df in (appends or {}).items():
-            entries.append((name, APPENDED + commit, self.stage(name, df, commit)))
+        frames = [(name, CURRENT, df) for name, df in (tables or {}).items()]
+        frames += [(name, APPENDED + commit, df) for name, df in (appends or {}).items()]
         if history:
             if run_ts is None:
                 raise ValueError("report history needs a run time")
-            for name, df in history.items():
-                entries.append((name, run_key(run_ts), self.stage(name, df, commit)))
+            frames += [(name, run_key(run_ts), df) for name, df in history.items()]
+        entries = list(staged or []) + self.stage_all(frames, commit)
         self.commit(commit, entries)
         return {name: path for name, _, path in entries}
 
     # -- reading -----------------------------------------------------------------
 
     def _entries(self) -> list[tuple[str, str, str, str]]:
-        """Newest committed ``(name, run_key, path, commit)`` per (name, run_key)."""
+        """Newest committed ``(name, run_key, path, commit)`` per (name, run_key).
+
+        Read once and kept until this object commits (one writer per root).
+        """
+        if self._cached is None:
+            self._cached = self._read_entries()
+        return self._cached
+
+    def _read_entries(self) -> list[tuple[str, str, str, str]]:
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except Exception as exc:  # no commit yet
