@@ -75,10 +75,13 @@ def admitted_listing(
     """Distinct zone-tagged rows that pass the admission rule.
 
     The rule is applied before the de-duplication so that the scan is filtered
-    before any row is shuffled.  Rows of one path that differ in any column
-    (an older snapshot, another size) stay separate.
+    before any row is shuffled.  The rows are hash-partitioned by path, which
+    also satisfies the de-duplication, so every later join on the path (new and
+    vanished files, conflicts) reuses this one shuffle of the crawl.  Rows of one
+    path that differ in any column (an older snapshot, another size) stay
+    separate.
     """
-    return media_filter(tag_zones(listings), extensions).distinct()
+    return media_filter(tag_zones(listings), extensions).repartition("abs_filename").distinct()
 
 
 def listing_conflicts(admitted: DataFrame, tree: DataFrame) -> DataFrame:
