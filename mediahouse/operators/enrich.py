@@ -56,26 +56,47 @@ def _http(url: str, payload: dict, method: str, timeout: float) -> tuple[int, st
 
 # -- metadata extractor ----------------------------------------------------------
 
+# An extractor maps a batch of paths (column abs_filename) to one
+# (status, body) reply per row, in order; status 0 marks a failed call.
+Extractor = Callable[[pd.DataFrame], list[tuple[int, str | None]]]
+
+
+def http_extractor(url: str, timeout: float = DEFAULT_TIMEOUT) -> Extractor:
+    """An extractor that sends a GET with JSON body ``{path}`` to the metadata
+    service and keeps its status and reply text."""
+
+    def run(batch: pd.DataFrame) -> list[tuple[int, str | None]]:
+        return [_http(url, {"path": path}, "GET", timeout) for path in batch["abs_filename"]]
+
+    return run
+
 
 def call_extractor(
     paths: DataFrame,
-    url: str,
+    extractor: Extractor,
     partitions: int = DEFAULT_PARTITIONS,
-    timeout: float = DEFAULT_TIMEOUT,
 ) -> DataFrame:
-    """Ask the metadata service about each path (a GET with JSON body ``{path}``).
+    """Ask the extractor about each path, in ``partitions`` parallel tasks.
 
     Returns raw replies with the schema of the reply log (``abs_filename, status,
-    body, received_ts``); status 0 marks a connection failure or timeout.
+    body, received_ts``), to be decoded like logged replies.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for path in batch["abs_filename"]:
-                status, body = _http(url, {"path": path}, "GET", timeout)
-                rows.append((path, status, body, datetime.now(timezone.utc)))
-            yield pd.DataFrame(rows, columns=["abs_filename", "status", "body", "received_ts"])
+            try:
+                replies = extractor(batch)
+            except Exception as err:  # a broken backend fails its rows, not the job
+                replies = [(0, f"error {type(err).__name__}")] * len(batch)
+            now = datetime.now(timezone.utc)
+            yield pd.DataFrame(
+                {
+                    "abs_filename": batch["abs_filename"].to_numpy(),
+                    "status": pd.array([s for s, _ in replies], dtype="int32"),
+                    "body": [b for _, b in replies],
+                    "received_ts": [now] * len(batch),
+                }
+            )
 
     return paths.select("abs_filename").repartition(partitions).mapInPandas(fetch, EXTRACTOR_REPLIES)
 

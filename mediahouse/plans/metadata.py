@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediahouse.operators import enrich, reports
 from mediahouse.operators import metadata as md
-from mediahouse.operators import reports
 from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
@@ -62,8 +62,11 @@ def run_metadata_update(
     replies: DataFrame | None = None,
     rounds: bool = False,
     markers: list[tuple[str, str, str]] | None = None,
+    extractor: enrich.Extractor | None = None,
+    partitions: int = enrich.DEFAULT_PARTITIONS,
 ) -> dict[str, str]:
-    """Enrich the whole backlog from ``replies`` (default: the reply log).
+    """Enrich the whole backlog from ``replies`` (default: the reply log), or by
+    calling ``extractor`` once per backlog path in ``partitions`` parallel tasks.
 
     Each backlog path takes its earliest usable reply; the others stay in the
     backlog.  Publishes, in one commit, the next metadata table, the log with
@@ -75,7 +78,14 @@ def run_metadata_update(
     commit = wh.new_commit()
     tree, metadata, log = t["media_tree"], t["media_metadata"], t["file_log"]
     backlog = md.metadata_backlog(tree, metadata)
-    replies = t["extractor_replies"] if replies is None else replies
+    staged = []
+    if extractor is not None:
+        # Call the service once per path; the replies are written before use.
+        replies_path = wh.stage("metadata_replies", enrich.call_extractor(backlog, extractor, partitions), commit)
+        staged.append(("metadata_replies", "", replies_path))
+        replies = wh.spark.read.parquet(replies_path)
+    elif replies is None:
+        replies = t["extractor_replies"]
     stored_path = wh.stage("metadata_stored", md.stored_from_replies(backlog, replies), commit)
     stored = wh.spark.read.parquet(stored_path)
     tables = {
@@ -95,7 +105,7 @@ def run_metadata_update(
         history=history,
         run_ts=run_ts,
         commit=commit,
-        staged=[("metadata_stored", "", stored_path)] + list(markers or []),
+        staged=staged + [("metadata_stored", "", stored_path)] + list(markers or []),
     )
 
 

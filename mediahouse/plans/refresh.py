@@ -41,9 +41,10 @@ def run_full_refresh(
     captioner: enrich.Captioner = enrich.describe_captioner,
     partitions: int = enrich.DEFAULT_PARTITIONS,
     markers: list[tuple[str, str, str]] | None = None,
+    extractor: enrich.Extractor | None = None,
 ) -> DataFrame:
-    """Sync the catalog with ``crawl``, enrich the metadata backlog from the reply
-    log, caption new content, refresh the six reports, and publish a one-row
+    """Sync the catalog with ``crawl``, enrich the metadata backlog (from the reply
+    log, or by calling ``extractor``), caption new content, refresh the six reports, and publish a one-row
     summary of the run (plus any ``markers``) last.  Tables not yet in the
     warehouse are read from ``seed``.  Returns the summary row."""
 
@@ -51,7 +52,7 @@ def run_full_refresh(
         return Inputs(spark, seed=seed, wh=wh, crawl=crawl)
 
     synced = run_catalog_sync(state(), wh, run_ts)
-    enriched = run_metadata_update(state(), wh, run_ts)
+    enriched = run_metadata_update(state(), wh, run_ts, extractor=extractor, partitions=partitions)
     captioned = run_caption_update(state(), wh, run_ts, captioner, partitions)
     run_mart_refresh(state(), wh, run_ts)
 

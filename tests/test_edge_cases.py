@@ -365,3 +365,36 @@ def test_global_position_matches_brute_force(spark):
     got = sorted((r["k"], r["position"]) for r in global_position(df, F.desc("k")).collect())
     keys = sorted((r["k"] for r in df.collect()), reverse=True)
     assert got == sorted((k, i + 1) for i, k in enumerate(keys))
+
+
+def test_extractor_called_once_per_backlog_path(spark, root):
+    from mediahouse.plans.metadata import run_metadata_update
+
+    def extractor(batch):
+        # Made-up service replies for the test.
+        out = []
+        for path in batch["abs_filename"]:
+            if "fail" in path:
+                out.append((503, None))
+            else:
+                out.append((200, json.dumps({"hash": "h-" + path[-5:], "exif": {"Image Make": "X"}, "preview": "AAE="})))
+        return out
+
+    folder = write_folder(
+        spark,
+        tempfile.mkdtemp(dir=root),
+        media_tree=[tree_row(f"{C}/x/{n}.jpg") for n in ("ok1", "ok2", "fail", "done")] + [tree_row(f"{C}/x/big.jpg", size=10**9)],
+        media_metadata=[(f"{C}/x/done.jpg", "hd", None, None)],
+        file_log=[(f"{C}/x/{n}.jpg", T0, None, None, None) for n in ("ok1", "ok2", "fail", "done")],
+    )
+    wh = Warehouse(spark, f"{root}/wh")
+    out = run_metadata_update(Inputs(spark, seed=folder, wh=wh), wh, RUN, extractor=extractor, partitions=3)
+    calls = spark.read.parquet(out["metadata_replies"])
+    assert sorted(paths(calls)) == sorted(f"{C}/x/{n}.jpg" for n in ("ok1", "ok2", "fail"))
+    stored = {r["abs_filename"]: r for r in wh.table("media_metadata").collect()}
+    assert set(stored) == {f"{C}/x/ok1.jpg", f"{C}/x/ok2.jpg", f"{C}/x/done.jpg"}
+    assert bytes(stored[f"{C}/x/ok1.jpg"]["preview"]) == b"\x00\x01"
+    summary = spark.read.parquet(out["enrich_summary"]).first()
+    assert (summary["total"], summary["failed"], summary["failed_paths"]) == (3, 1, [f"{C}/x/fail.jpg"])
+    log = {r["abs_filename"]: r for r in wh.table("file_log").collect()}
+    assert log[f"{C}/x/ok1.jpg"]["hash"] == "h-1.jpg" and log[f"{C}/x/fail.jpg"]["metadata_add_ts"] is None
