@@ -63,8 +63,9 @@ def test_backlog_rounds_avoid_single_partition_window(spark):
 
     t = source(spark, data_dir("sf0.01"))
     plan = plan_of(backlog_rounds(metadata_backlog(t["media_tree"], t["media_metadata"])))
-    # the only window runs over per-partition counts, after an aggregate
-    assert "rangepartitioning" in plan
+    # rows are numbered after a range-partitioned sort (checkpointed when the
+    # session has a checkpoint folder); the only window runs over per-partition counts
+    assert "rangepartitioning" in plan or "ExistingRDD" in plan
     assert plan.count("Window") <= 2
 
 
