@@ -12,8 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Standard base64 with padding and no line breaks (the empty text included).
-BASE64_STANDARD = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+# The standard base64 alphabet (padding '=' aside).
+BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+
+
+def is_standard_base64(text: Column) -> Column:
+    """Standard base64 with padding and no line breaks (the empty text included).
+
+    Checked with linear string functions rather than a regular expression, so a
+    large preview costs one pass and no backtracking: the length is a multiple
+    of 4, nothing but ``=`` is outside the alphabet, and the ``=`` (at most two)
+    sit at the end.
+    """
+    rest = F.translate(text, BASE64_ALPHABET, "")
+    pad = F.length(rest)
+    return (
+        (F.length(text) % 4 == 0)
+        & (F.translate(rest, "=", "") == "")
+        & (pad <= 2)
+        & ((pad == 0) | text.endswith(F.repeat(F.lit("="), pad)))
+    )
+
 
 
 def _kind(v: Column) -> Column:
@@ -45,7 +64,7 @@ def decoded_reply(status: Column, body: Column) -> Column:
         & (_kind(h) == "STRING")
         & (F.length(hash_text) > 0)
         & (exif_null | _kind(e).startswith("OBJECT"))
-        & (preview_null | ((_kind(p) == "STRING") & preview_text.rlike(BASE64_STANDARD)))
+        & (preview_null | ((_kind(p) == "STRING") & is_standard_base64(preview_text)))
     )
     usable = F.coalesce(usable, F.lit(False))
     exif_text = F.when(~exif_null, F.get_json_object(body, "$.exif"))
@@ -61,8 +80,10 @@ def decoded_reply(status: Column, body: Column) -> Column:
     )
 
 
-# Whitespace between JSON tokens, or a string literal (kept as group 1).
-_JSON_TOKEN_GAP = r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+'
+# A JSON string literal (kept as group 1), or whitespace between tokens.  The
+# literal is written as an unrolled loop with possessive quantifiers so long
+# values are matched iteratively, without backtracking or deep recursion.
+_JSON_TOKEN_GAP = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\n\r]++'
 
 
 def compact_json(text: Column) -> Column:
