@@ -181,3 +181,39 @@ def sync_delta(admitted: DataFrame, tree: DataFrame) -> DataFrame:
         joined.select(*admitted.columns, change.alias("change"))
         .where(F.col("change").isNotNull())
     )
+
+
+def moved_files(new: DataFrame, vanished_rows: DataFrame) -> DataFrame:
+    """Files that moved between zones: a vanished catalog row and a new listing row
+    with the same relative path in another zone.
+
+    ``vanished_rows`` are catalog rows (with ``type``, ``relative_path`` and
+    ``size``).  A relative path names at most one file per zone, so each path
+    pairs with at most two others.  ``same_size`` tells whether the listed size
+    equals the stored one, as expected of a plain move.
+    """
+    old = vanished_rows.select(
+        "relative_path",
+        F.col("abs_filename").alias("from_path"),
+        F.col("type").alias("from_type"),
+        F.col("size").alias("_old_size"),
+    )
+    arrived = new.select(
+        "relative_path",
+        F.col("abs_filename").alias("to_path"),
+        F.col("type").alias("to_type"),
+        F.col("size").alias("_new_size"),
+    )
+    return (
+        old.join(arrived, "relative_path")
+        .where(F.col("from_type") != F.col("to_type"))
+        .select(
+            "relative_path",
+            "from_path",
+            "from_type",
+            "to_path",
+            "to_type",
+            (F.col("_old_size") == F.col("_new_size")).alias("same_size"),
+        )
+        .distinct()
+    )

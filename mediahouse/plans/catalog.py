@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediahouse.operators import listing, reports, sync
+from mediahouse.operators import lifecycle, listing, reports, sync
 from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
@@ -61,6 +61,21 @@ def file_extension(spark: SparkSession, folder: str) -> DataFrame:
     return reports.file_types(source(spark, folder)["media_tree"])
 
 
+def moved_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files the crawl shows moved between zones (same relative path, other zone)."""
+    t = source(spark, folder)
+    admitted = listing.admitted_listing(t.listings())
+    tree = t["media_tree"]
+    vanished_rows = tree.join(sync.vanished_files(tree, admitted), "abs_filename", "left_semi")
+    return sync.moved_files(sync.new_files(admitted, tree), vanished_rows)
+
+
+def log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths where the lifecycle log disagrees with the catalog or the metadata."""
+    t = source(spark, folder)
+    return lifecycle.log_audit(t["media_tree"], t["file_log"], t["media_metadata"])
+
+
 # -- jobs that publish ---------------------------------------------------------------
 
 
