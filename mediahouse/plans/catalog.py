@@ -98,8 +98,9 @@ def run_catalog_sync(
     Vanished paths leave the catalog, their metadata and their log rows (moved to
     the deletion log with ``tree_del_ts = run_ts``); new paths enter the catalog
     with a fresh log row.  A new path with more than one distinct listed row or
-    an existing log row fails the job before anything is published.  All changed
-    tables are published in one commit.
+    an existing log row fails the job before anything is published (the check
+    runs while the tables are written, and a failed check skips the commit).
+    All changed tables are published in one commit.
     """
     commit = wh.new_commit()
     new, vanished, delta_path = _staged_delta(wh, commit, t)
@@ -113,8 +114,7 @@ def run_catalog_sync(
         vanished = vanished.limit(0)
     if not insert:
         new = new.limit(0)
-    if insert:
-        sync.check_no_conflicts(sync.insert_conflicts(new, log))
+    check = (lambda: sync.check_no_conflicts(sync.insert_conflicts(new, log))) if insert else None
     nxt = sync.sync_tables(tree, metadata, log, deleted, new, vanished, run_ts)
     outputs = {"media_tree": nxt.media_tree, "file_log": nxt.file_log}
     if delete:
@@ -122,7 +122,7 @@ def run_catalog_sync(
         outputs["sync_archived"] = nxt.archived
     if insert:
         outputs["sync_inserted"] = nxt.inserted
-    return wh.publish(tables=outputs, commit=commit, staged=[("sync_delta", "", delta_path)])
+    return wh.publish(tables=outputs, commit=commit, staged=[("sync_delta", "", delta_path)], check=check)
 
 
 def catalog_sync(

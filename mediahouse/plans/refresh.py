@@ -44,8 +44,9 @@ def run_full_refresh(
     extractor: enrich.Extractor | None = None,
 ) -> DataFrame:
     """Sync the catalog with ``crawl``, enrich the metadata backlog (from the reply
-    log, or by calling ``extractor``), caption new content, refresh the six reports, and publish a one-row
-    summary of the run (plus any ``markers``) last.  Tables not yet in the
+    log, or by calling ``extractor``), caption new content, then refresh the six
+    reports and publish them with a one-row summary of the run (plus any
+    ``markers``) in the last commit.  Tables not yet in the
     warehouse are read from ``seed``.  Returns the summary row."""
 
     def state() -> Inputs:
@@ -54,7 +55,6 @@ def run_full_refresh(
     synced = run_catalog_sync(state(), wh, run_ts)
     enriched = run_metadata_update(state(), wh, run_ts, extractor=extractor, partitions=partitions)
     captioned = run_caption_update(state(), wh, run_ts, captioner, partitions)
-    run_mart_refresh(state(), wh, run_ts)
 
     read = spark.read.parquet
     delta = read(synced["sync_delta"])
@@ -73,7 +73,8 @@ def run_full_refresh(
     for f in figures[1:]:
         summary = summary.crossJoin(f)  # one-row frames
     summary = summary.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), *SUMMARY_COLUMNS)
-    paths = wh.publish(history={"refresh_summary": summary}, run_ts=run_ts, staged=markers)
+    # The reports, the run summary and any markers are committed last, together.
+    paths = run_mart_refresh(state(), wh, run_ts, {"refresh_summary": summary}, markers)
     return spark.read.parquet(paths["refresh_summary"])
 
 

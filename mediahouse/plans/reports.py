@@ -43,12 +43,21 @@ def report_frames(t: Inputs, run_ts: datetime) -> dict[str, DataFrame]:
     }
 
 
-def run_reports(t: Inputs, wh: Warehouse, run_ts: datetime, names: tuple[str, ...]) -> dict[str, str]:
-    """Publish the named reports of one state in one commit."""
+def run_reports(
+    t: Inputs,
+    wh: Warehouse,
+    run_ts: datetime,
+    names: tuple[str, ...],
+    extra_history: dict[str, DataFrame] | None = None,
+    markers: list[tuple[str, str, str]] | None = None,
+) -> dict[str, str]:
+    """Publish the named reports of one state in one commit, with any
+    ``extra_history`` runs and commit ``markers``."""
     frames = report_frames(t, run_ts)
     history = {n: frames[n] for n in names if n in HISTORY_REPORTS}
+    history.update(extra_history or {})
     tables = {n: frames[n] for n in names if n == DUPLICATES_REPORT}
-    return wh.publish(tables=tables, history=history, run_ts=run_ts)
+    return wh.publish(tables=tables, history=history, run_ts=run_ts, staged=markers)
 
 
 def _published(spark: SparkSession, folder: str, name: str, run_ts: datetime, root: str | None) -> DataFrame:
@@ -89,9 +98,15 @@ def collection_duplicates(spark: SparkSession, folder: str, root: str | None = N
     return df.orderBy(F.desc("cnt"), "hash", "abs_filename")
 
 
-def run_mart_refresh(t: Inputs, wh: Warehouse, run_ts: datetime) -> dict[str, str]:
+def run_mart_refresh(
+    t: Inputs,
+    wh: Warehouse,
+    run_ts: datetime,
+    extra_history: dict[str, DataFrame] | None = None,
+    markers: list[tuple[str, str, str]] | None = None,
+) -> dict[str, str]:
     """All six reports from one state and run time, published together."""
-    return run_reports(t, wh, run_ts, HISTORY_REPORTS + (DUPLICATES_REPORT,))
+    return run_reports(t, wh, run_ts, HISTORY_REPORTS + (DUPLICATES_REPORT,), extra_history, markers)
 
 
 def mart_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:

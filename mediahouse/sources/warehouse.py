@@ -22,6 +22,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -90,18 +91,32 @@ class Warehouse:
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/c={commit}")
         )
-        self._cached = None
+        if self._cached is not None:
+            # This object is the only writer: fold the new entries in.
+            newer = {(name, key): (name, key, path, commit) for name, key, path in entries}
+            kept = [e for e in self._cached if (e[0], e[1]) not in newer]
+            self._cached = kept + list(newer.values())
 
-    def stage_all(self, frames: list[tuple[str, str, DataFrame]], commit: str) -> list[tuple[str, str, str]]:
+    def stage_all(
+        self,
+        frames: list[tuple[str, str, DataFrame]],
+        commit: str,
+        check: Callable[[], None] | None = None,
+    ) -> list[tuple[str, str, str]]:
         """Stage ``(name, run_key, df)`` frames concurrently; returns commit entries.
 
         The writes are independent jobs, so they are submitted from separate
         threads and share the cluster instead of queueing one after another.
+        ``check`` runs alongside them; if it raises, the error propagates and
+        the staged folders are never committed.
         """
-        if not frames:
+        if not frames and check is None:
             return []
-        with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
+        with ThreadPoolExecutor(max_workers=min(len(frames) + 1, 8)) as pool:
+            checked = pool.submit(check) if check is not None else None
             paths = list(pool.map(lambda f: self.stage(f[0], f[2], commit), frames))
+            if checked is not None:
+                checked.result()
         return [(name, key, path) for (name, key, _), path in zip(frames, paths)]
 
     def publish(
@@ -112,11 +127,13 @@ class Warehouse:
         appends: dict[str, DataFrame] | None = None,
         commit: str | None = None,
         staged: list[tuple[str, str, str]] | None = None,
+        check: Callable[[], None] | None = None,
     ) -> dict[str, str]:
         """Write the next version of each table in ``tables``, the rows to append
         to each table in ``appends`` and one run of each report in ``history``
         (keyed by ``run_ts``), then commit them together with any ``staged``
-        entries already written under ``commit``.
+        entries already written under ``commit``.  ``check`` runs while the
+        tables are written and stops the commit if it raises.
 
         Returns the folder written for each name.
         """
@@ -127,7 +144,7 @@ class Warehouse:
             if run_ts is None:
                 raise ValueError("report history needs a run time")
             frames += [(name, run_key(run_ts), df) for name, df in history.items()]
-        entries = list(staged or []) + self.stage_all(frames, commit)
+        entries = list(staged or []) + self.stage_all(frames, commit, check)
         self.commit(commit, entries)
         return {name: path for name, _, path in entries}
 
