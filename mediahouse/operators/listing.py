@@ -96,13 +96,7 @@ def listing_conflicts(admitted: DataFrame, tree: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("snapshot_time").alias("snapshots"))
         .where(F.col("rows") > 1)
     )
-    # Probe the catalog with the (normally tiny) conflict set rather than
-    # outer-joining the whole catalog, so the small side can be broadcast.
-    known = (
-        tree.select("abs_filename")
-        .join(per_path.select("abs_filename"), "abs_filename", "left_semi")
-        .select("abs_filename", F.lit(True).alias("known"))
-    )
+    known = tree.select("abs_filename", F.lit(True).alias("known"))
     return per_path.join(known, "abs_filename", "left").select(
         "abs_filename", "rows", "snapshots", F.coalesce("known", F.lit(False)).alias("known")
     )
