@@ -101,6 +101,18 @@ def caption_backlog_page(metadata: DataFrame, captions: DataFrame, n: int = 5) -
     return page.crossJoin(F.broadcast(flag))
 
 
+def caption_append(captions: DataFrame, generated: DataFrame, conf_id: int, run_ts) -> tuple[DataFrame, DataFrame]:
+    """New caption versions for ``generated`` (``hash, caption``) under configuration
+    ``conf_id`` stamped ``run_ts``; returns the next caption table and the new rows."""
+    rows = generated.select(
+        "hash",
+        F.lit(conf_id).cast("long").alias("caption_conf_id"),
+        "caption",
+        F.lit(run_ts).cast("timestamp").alias("create_ts"),
+    )
+    return captions.unionByName(rows), rows
+
+
 def caption_log_stamps(log: DataFrame, captioned: DataFrame, run_ts) -> DataFrame:
     """Set ``caption_add_ts = run_ts`` on the log row of each captioned hash's
     representative path (``captioned`` holds ``abs_filename``); other rows unchanged."""

@@ -110,6 +110,32 @@ class SyncTables:
     inserted: DataFrame
 
 
+def tree_insert(tree: DataFrame, new: DataFrame) -> DataFrame:
+    """The catalog with the new listing rows added (without ``snapshot_time``)."""
+    return tree.unionByName(catalog_rows(new))
+
+
+def tree_delete(tree: DataFrame, vanished: DataFrame) -> DataFrame:
+    """The catalog without the vanished paths."""
+    return tree.join(vanished, "abs_filename", "left_anti")
+
+
+def metadata_cascade(metadata: DataFrame, vanished: DataFrame) -> DataFrame:
+    """Metadata without the rows of deleted files; captions, keyed by content, stay."""
+    return metadata.join(vanished, "abs_filename", "left_anti")
+
+
+def log_archive(
+    log: DataFrame, deleted_log: DataFrame, vanished: DataFrame, run_ts: datetime
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Move the log rows of vanished paths to the deletion log, stamped ``run_ts``.
+
+    Returns the next log, the next deletion log and the archived rows.
+    """
+    archived = log_archive_rows(log, vanished, run_ts)
+    return log.join(vanished, "abs_filename", "left_anti"), deleted_log.unionByName(archived), archived
+
+
 def delete_tables(
     tree: DataFrame,
     metadata: DataFrame,
@@ -120,17 +146,10 @@ def delete_tables(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
     """Remove vanished paths from catalog, metadata and log and archive their log rows.
 
-    Captions hang off content hashes and stay.  Returns the next tree, metadata,
-    log and deletion log, and the archived rows.
+    Returns the next tree, metadata, log and deletion log, and the archived rows.
     """
-    archived = log_archive_rows(log, vanished, run_ts)
-    return (
-        tree.join(vanished, "abs_filename", "left_anti"),
-        metadata.join(vanished, "abs_filename", "left_anti"),
-        log.join(vanished, "abs_filename", "left_anti"),
-        deleted_log.unionByName(archived),
-        archived,
-    )
+    log1, deleted1, archived = log_archive(log, deleted_log, vanished, run_ts)
+    return tree_delete(tree, vanished), metadata_cascade(metadata, vanished), log1, deleted1, archived
 
 
 def sync_tables(
@@ -152,7 +171,7 @@ def sync_tables(
     )
     inserted = catalog_rows(new)
     return SyncTables(
-        media_tree=tree1.unionByName(inserted),
+        media_tree=tree_insert(tree1, new),
         media_metadata=metadata1,
         file_log=log1.unionByName(log_register(new.select("abs_filename"), run_ts)),
         file_deleted_log=deleted1,

@@ -101,12 +101,7 @@ def run_caption_update(
     results_path = wh.stage("caption_results", enrich.call_captioner(requests, captioner, partitions), commit)
     results = wh.spark.read.parquet(results_path)
     ok = results.where(F.col("caption").isNotNull())
-    new_rows = ok.select(
-        "hash",
-        F.lit(conf_id).cast("long").alias("caption_conf_id"),
-        "caption",
-        F.lit(run_ts).cast("timestamp").alias("create_ts"),
-    )
+    next_captions, new_rows = cap.caption_append(captions, ok, conf_id, run_ts)
     captioned_paths = backlog.join(ok.select("hash"), "hash", "left_semi").select("abs_filename")
     summary = results.agg(
         F.count(F.lit(1)).alias("total"),
@@ -131,7 +126,7 @@ def run_caption_update(
     if t.published("image_captions"):
         appends["image_captions"] = new_rows
     else:
-        tables["image_captions"] = captions.unionByName(new_rows)
+        tables["image_captions"] = next_captions
     paths = wh.publish(
         tables=tables,
         appends=appends,

@@ -148,6 +148,15 @@ class Warehouse:
         self.commit(commit, entries)
         return {name: path for name, _, path in entries}
 
+    def append_snapshot(self, name: str, df: DataFrame, run_ts: datetime) -> str:
+        """Publish ``df`` as the run ``run_ts`` of report history ``name``; a rerun
+        with the same run time replaces it.  Returns the folder written."""
+        return self.publish(history={name: df}, run_ts=run_ts)[name]
+
+    def replace(self, name: str, df: DataFrame) -> str:
+        """Publish ``df`` as the whole next version of table ``name``."""
+        return self.publish(tables={name: df})[name]
+
     # -- reading -----------------------------------------------------------------
 
     def _entries(self) -> list[tuple[str, str, str, str]]:
