@@ -1,0 +1,35 @@
+"""Joining a large table to per-key rows when a few keys are very hot.
+
+A content hash can be held by a large share of all files (a placeholder hash,
+a popular copy).  In a plain hash join every row of that hash lands in one
+task.  Here each row of the large side gets a salt derived from a column that
+is unique per row (so a retried task salts identically), and each per-key row
+of the other side is replicated once per salt value; the join runs on
+(key, salt), which spreads a hot key over ``buckets`` tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tasks a single key is spread over.
+DEFAULT_BUCKETS = 32
+
+
+def spread_join(
+    large: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    salt_from: str,
+    how: str = "inner",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``large.join(per_key, key, how)`` for a ``per_key`` side with at most one row
+    per key, with every key spread over ``buckets`` tasks.  ``how`` is ``inner``
+    or ``left``."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how}")
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).cast("int"))
+    replicated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")

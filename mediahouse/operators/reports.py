@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediahouse.functions.exif import shutter_count, with_camera_tags
+from mediahouse.functions.joins import spread_join
 from mediahouse.functions.paths import (
     directory,
     dot_suffixes,
@@ -102,7 +103,8 @@ def collection_images(
     latest = captions_view if captions_view is not None else latest_caption(captions)
     latest = latest.select("hash", F.col("caption").alias("latest_caption"))
     joined = images.join(metadata.select("abs_filename", "hash", "preview", "exif"), "abs_filename", "left")
-    joined = joined.join(latest, "hash", "left")
+    # A hash can be shared by a large share of the files: spread each hash.
+    joined = spread_join(joined, latest, "hash", salt_from="abs_filename", how="left")
     return with_camera_tags(
         joined, names=("exif_body_sn", "exif_body_maker", "exif_body_model", "_shutter")
     ).select(
@@ -262,12 +264,13 @@ def collection_duplicates(tree: DataFrame, metadata: DataFrame, zone: str = COLL
     """Every stored file, in any zone, whose hash is duplicated within the zone.
 
     ``cnt`` is the zone count of the hash and ``delete`` starts out false.  The
-    rows are ordered by ``cnt`` descending, then hash and path.
+    rows are ordered by ``cnt`` descending, then hash and path.  The most
+    duplicated hash is by definition the hottest key, so the join back to the
+    files spreads every hash over several tasks.
     """
     dups = duplicate_hashes(tree, metadata, zone)
     return (
-        metadata.select("abs_filename", "hash", "preview")
-        .join(dups, "hash")
+        spread_join(metadata.select("abs_filename", "hash", "preview"), dups, "hash", salt_from="abs_filename")
         .select("abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete"))
         .orderBy(F.desc("cnt"), "hash", "abs_filename")
     )
