@@ -43,6 +43,7 @@ COMMIT_SCHEMA = T.StructType(
 
 CURRENT = ""  # run_key of a table's current full version
 APPENDED = "+"  # run_key prefix of rows appended to a table
+MAX_APPENDS = 64  # appended folders after which a table is rewritten whole
 
 
 def run_key(run_ts: datetime) -> str:
@@ -139,7 +140,12 @@ class Warehouse:
         """
         commit = commit or self.new_commit()
         frames = [(name, CURRENT, df) for name, df in (tables or {}).items()]
-        frames += [(name, APPENDED + commit, df) for name, df in (appends or {}).items()]
+        for name, df in (appends or {}).items():
+            if self.appended_count(name) >= MAX_APPENDS:
+                # Fold the appended folders back into one full version.
+                frames.append((name, CURRENT, self.table(name).unionByName(df)))
+            else:
+                frames.append((name, APPENDED + commit, df))
         if history:
             if run_ts is None:
                 raise ValueError("report history needs a run time")
@@ -159,26 +165,54 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------------
 
-    def _entries(self) -> list[tuple[str, str, str, str]]:
-        """Newest committed ``(name, run_key, path, commit)`` per (name, run_key).
+    def _commits(self) -> DataFrame | None:
+        """Every committed entry, or None before the first commit."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
 
-        Read once and kept until this object commits (one writer per root).
+    def _latest(self, commits: DataFrame) -> DataFrame:
+        """Newest committed ``name, run_key, path, commit`` per (name, run_key)."""
+        return commits.groupBy("name", "run_key").agg(
+            F.max_by(F.struct("path", "commit"), "commit").alias("e")
+        ).select("name", "run_key", "e.path", "e.commit")
+
+    def _entries(self) -> list[tuple[str, str, str, str]]:
+        """The entries needed to read tables: each table's newest full version and
+        the rows appended after it.  Report runs and markers stay in the commit
+        log and are queried there, so what reaches the driver is bounded by the
+        number of tables.  Read once and kept current by this object's own
+        commits (one writer per root).
         """
         if self._cached is None:
             self._cached = self._read_entries()
         return self._cached
 
     def _read_entries(self) -> list[tuple[str, str, str, str]]:
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        latest = commits.groupBy("name", "run_key").agg(
-            F.max_by(F.struct("path", "commit"), "commit").alias("e")
+        commits = self._commits()
+        if commits is None:
+            return []
+        latest = self._latest(commits.where((F.col("run_key") == CURRENT) | F.col("run_key").startswith(APPENDED)))
+        base = latest.where(F.col("run_key") == CURRENT).select("name", F.col("commit").alias("_base"))
+        wanted = latest.join(base, "name", "left").where(
+            (F.col("run_key") == CURRENT) | F.col("_base").isNull() | (F.col("commit") > F.col("_base"))
         )
-        return [(r["name"], r["run_key"], r["e"]["path"], r["e"]["commit"]) for r in latest.collect()]
+        return [(r["name"], r["run_key"], r["path"], r["commit"]) for r in wanted.collect()]
+
+    def has_entry(self, name: str, run_key: str) -> bool:
+        """Whether some commit holds the entry ``(name, run_key)`` (a marker)."""
+        commits = self._commits()
+        if commits is None:
+            return False
+        hit = commits.where((F.col("name") == name) & (F.col("run_key") == run_key)).limit(1)
+        return bool(hit.collect())
+
+    def appended_count(self, name: str) -> int:
+        """Folders appended to ``name`` since its newest full version."""
+        return sum(1 for e in self._entries() if e[0] == name and e[1].startswith(APPENDED))
 
     def table_paths(self, name: str) -> list[str]:
         """Folders of the current version of ``name``: its newest full version and
@@ -201,10 +235,27 @@ class Warehouse:
         return self.spark.read.parquet(*paths)
 
     def history(self, name: str) -> DataFrame:
-        """Every committed run of report ``name``, one entry per run time."""
-        paths = sorted(
-            p for n, key, p, _ in self._entries() if n == name and key not in (CURRENT,) and not key.startswith(APPENDED)
-        )
-        if not paths:
+        """Every committed run of report ``name``, one entry per run time.
+
+        All run folders of the report are read as one partitioned table and kept
+        when their commit is the newest for their run time; the commit log is
+        joined, never collected.
+        """
+        commits = self._commits()
+        runs = None
+        if commits is not None:
+            runs = self._latest(
+                commits.where(
+                    (F.col("name") == name)
+                    & (F.col("run_key") != CURRENT)
+                    & ~F.col("run_key").startswith(APPENDED)
+                )
+            ).select(F.col("commit").cast("decimal(20,0)").alias("_commit"))
+        if runs is None or not runs.limit(1).collect():
             raise LookupError(f"report {name} has no committed run under {self.root}")
-        return self.spark.read.parquet(*paths)
+        folders = self.spark.read.parquet(f"{self.root}/{name}")
+        return (
+            folders.withColumn("_commit", F.col("c").cast("decimal(20,0)"))
+            .join(runs, "_commit", "left_semi")
+            .drop("c", "_commit")
+        )

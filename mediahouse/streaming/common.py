@@ -22,4 +22,4 @@ def stream_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 def already_applied(wh: Warehouse, marker: str, key: str) -> bool:
     """Whether a commit of ``wh`` carries the marker entry ``(marker, key)``."""
-    return any(name == marker and run_key == key for name, run_key, _, _ in wh._entries())
+    return wh.has_entry(marker, key)

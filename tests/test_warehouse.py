@@ -59,3 +59,25 @@ def test_report_jobs_rerun_adds_no_rows(spark, root):
     zones = wh.history("files_by_zone")
     assert zones.select("ts").distinct().count() == 2
     assert zones.count() == 2 * zones.select("type").distinct().count()
+
+
+def test_appends_fold_into_a_full_version(spark, root):
+    from mediahouse.sources import warehouse as w
+
+    wh = Warehouse(spark, root)
+    wh.publish(tables={"t": rows(spark, 1, "base")})
+    for i in range(w.MAX_APPENDS + 2):
+        wh.publish(appends={"t": rows(spark, 1, f"a{i}")})
+    fresh = Warehouse(spark, root)
+    assert fresh.table("t").count() == w.MAX_APPENDS + 3
+    assert fresh.appended_count("t") < w.MAX_APPENDS
+    assert len(fresh.table_paths("t")) <= w.MAX_APPENDS
+
+
+def test_markers_and_history_are_not_collected(spark, root):
+    wh = Warehouse(spark, root)
+    wh.publish(history={"r": rows(spark, 1, "x")}, run_ts=R1, staged=[("_mark", "7", "")])
+    fresh = Warehouse(spark, root)
+    assert fresh._entries() == []
+    assert fresh.has_entry("_mark", "7") and not fresh.has_entry("_mark", "8")
+    assert fresh.history("r").count() == 1
