@@ -130,8 +130,9 @@ def catalog_sync(
 ) -> DataFrame:
     """Reconcile the catalog with the crawl and publish catalog, metadata, log and
     deletion log together; returns the next catalog."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts)
-    return spark.read.parquet(paths["media_tree"])
+    wh = warehouse(spark, root, "catalog", folder)
+    paths = run_catalog_sync(source(spark, folder), wh, run_ts)
+    return wh.read("media_tree", paths["media_tree"])
 
 
 def catalog_delete(

@@ -45,6 +45,10 @@ CURRENT = ""  # run_key of a table's current full version
 APPENDED = "+"  # run_key prefix of rows appended to a table
 MAX_APPENDS = 64  # appended folders after which a table is rewritten whole
 
+# Tables written in one folder per value of these columns, so filters on them
+# (the zone of a catalog file) skip whole folders.
+PARTITION_COLUMNS = {"media_tree": ["type"]}
+
 
 def run_key(run_ts: datetime) -> str:
     """Stable text key of a run time, used to make report appends idempotent."""
@@ -77,9 +81,19 @@ class Warehouse:
     def stage(self, name: str, df: DataFrame, commit: str) -> str:
         """Write ``df`` as a new, not yet visible version of ``name``; returns its folder."""
         path = f"{self.root}/{name}/c={commit}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if name in PARTITION_COLUMNS:
+            writer = writer.partitionBy(*PARTITION_COLUMNS[name])
+        writer.parquet(path)
         return path
 
+    def read(self, name: str, *paths: str) -> DataFrame:
+        """Read folders of table ``name`` with its declared schema and column order."""
+        if name in SCHEMAS:
+            schema = SCHEMAS[name]
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        return self.spark.read.parquet(*paths)
+
     def commit(self, commit: str, entries: list[tuple[str, str, str]]) -> None:
         """Make staged folders visible: ``entries`` holds ``(name, run_key, path)``.
 
@@ -230,9 +244,7 @@ class Warehouse:
         paths = self.table_paths(name)
         if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
-        if name in SCHEMAS:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
-        return self.spark.read.parquet(*paths)
+        return self.read(name, *paths)
 
     def history(self, name: str) -> DataFrame:
         """Every committed run of report ``name``, one entry per run time.
