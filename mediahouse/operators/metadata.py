@@ -111,6 +111,23 @@ def log_metadata_stamps(log: DataFrame, stored: DataFrame, run_ts: datetime) ->
     )
 
 
+def enrich_failures(backlog: DataFrame, stored: DataFrame, replies: DataFrame) -> DataFrame:
+    """Backlog paths that got no usable reply, with the error of their latest
+    reply (``no reply`` when there was none) and its time: ``abs_filename,
+    error, received_ts``.  Kept as a table, so any number of failures stays
+    distributed."""
+    failed = backlog.select("abs_filename").join(stored.select("abs_filename"), "abs_filename", "left_anti")
+    last = (
+        decode_replies(replies.join(failed, "abs_filename", "left_semi"))
+        .groupBy("abs_filename")
+        .agg(F.max_by(F.struct("error", "received_ts"), "received_ts").alias("r"))
+        .select("abs_filename", "r.error", "r.received_ts")
+    )
+    return failed.join(last, "abs_filename", "left").select(
+        "abs_filename", F.coalesce("error", F.lit("no reply")).alias("error"), "received_ts"
+    )
+
+
 def enrich_summary(backlog: DataFrame, stored: DataFrame) -> DataFrame:
     """One row: ``total`` backlog paths attempted, ``failed`` without a usable
     reply, and ``failed_paths`` sorted by code point."""

@@ -70,7 +70,8 @@ def run_metadata_update(
 
     Each backlog path takes its earliest usable reply; the others stay in the
     backlog.  Publishes, in one commit, the next metadata table, the log with
-    ``metadata_add_ts`` and ``hash`` stamped, the run summary and, with
+    ``metadata_add_ts`` and ``hash`` stamped, the run summary, the failed paths
+    with their last error and, with
     ``rounds``, the page round of every attempted path.  The stored rows are
     written once and reused by all of them.  ``markers`` are extra commit
     entries (a stream records its batch id this way).
@@ -92,7 +93,10 @@ def run_metadata_update(
         "media_metadata": metadata.unionByName(stored.select(*md.METADATA_COLUMNS)),
         "file_log": md.log_metadata_stamps(log, stored, run_ts),
     }
-    history = {"enrich_summary": md.enrich_summary(backlog, stored)}
+    history = {
+        "enrich_summary": md.enrich_summary(backlog, stored),
+        "enrich_failures": md.enrich_failures(backlog, stored, replies),
+    }
     if rounds:
         ok = stored.select("abs_filename", F.lit(True).alias("stored"))
         history["metadata_rounds"] = (

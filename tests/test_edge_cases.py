@@ -396,6 +396,8 @@ def test_extractor_called_once_per_backlog_path(spark, root):
     assert bytes(stored[f"{C}/x/ok1.jpg"]["preview"]) == b"\x00\x01"
     summary = spark.read.parquet(out["enrich_summary"]).first()
     assert (summary["total"], summary["failed"], summary["failed_paths"]) == (3, 1, [f"{C}/x/fail.jpg"])
+    failures = [tuple(r)[:2] for r in spark.read.parquet(out["enrich_failures"]).collect()]
+    assert failures == [(f"{C}/x/fail.jpg", "status 503")]
     log = {r["abs_filename"]: r for r in wh.table("file_log").collect()}
     assert log[f"{C}/x/ok1.jpg"]["hash"] == "h-1.jpg" and log[f"{C}/x/fail.jpg"]["metadata_add_ts"] is None
 
