@@ -47,6 +47,14 @@ def enrich_summary(spark: SparkSession, folder: str) -> DataFrame:
     return md.enrich_summary(backlog, md.stored_from_replies(backlog, t["extractor_replies"]))
 
 
+def enrich_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog paths an enrichment run leaves unresolved, with their last error."""
+    t = source(spark, folder)
+    backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"])
+    replies = t["extractor_replies"]
+    return md.enrich_failures(backlog, md.stored_from_replies(backlog, replies), replies)
+
+
 def metadata_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert of the stored rows (EXIF text compacted) plus the replies for
     paths without metadata, with the action taken per path."""
