@@ -99,7 +99,7 @@ def run_caption_update(
     backlog = cap.caption_backlog(metadata, captions)
     requests = enrich.caption_requests(backlog, conf)
     results_path = wh.stage("caption_results", enrich.call_captioner(requests, captioner, partitions), commit)
-    results = wh.spark.read.parquet(results_path)
+    results = wh.read_path(results_path)
     ok = results.where(F.col("caption").isNotNull())
     next_captions, new_rows = cap.caption_append(captions, ok, conf_id, run_ts)
     captioned_paths = backlog.join(ok.select("hash"), "hash", "left_semi").select("abs_filename")
@@ -143,8 +143,9 @@ def caption_update(
 ) -> DataFrame:
     """Caption the whole backlog with the offline describing captioner; returns
     the caption rows added."""
-    paths = run_caption_update(source(spark, folder), warehouse(spark, root, "captions", folder), run_ts)
-    return spark.read.parquet(paths["caption_new_rows"])
+    wh = warehouse(spark, root, "captions", folder)
+    paths = run_caption_update(source(spark, folder), wh, run_ts)
+    return wh.read_path(paths["caption_new_rows"])
 
 
 def caption_backlog_drain(
@@ -152,5 +153,6 @@ def caption_backlog_drain(
 ) -> DataFrame:
     """Work the caption backlog page by page (5 hashes, ascending); returns the
     round and outcome of every hash of the starting backlog."""
-    paths = run_caption_update(source(spark, folder), warehouse(spark, root, "captions", folder), run_ts, rounds=True)
-    return spark.read.parquet(paths["caption_rounds"])
+    wh = warehouse(spark, root, "captions", folder)
+    paths = run_caption_update(source(spark, folder), wh, run_ts, rounds=True)
+    return wh.read_path(paths["caption_rounds"])

@@ -83,7 +83,7 @@ def _staged_delta(wh: Warehouse, commit: str, t: Inputs) -> tuple[DataFrame, Dat
     """Compute and write the sync delta once; returns (new rows, vanished paths, folder)."""
     admitted = listing.admitted_listing(t.listings())
     path = wh.stage("sync_delta", sync.sync_delta(admitted, t["media_tree"]), commit)
-    delta = wh.spark.read.parquet(path)
+    delta = wh.read_path(path)
     new = delta.where(F.col("change") == "new").drop("change")
     vanished = delta.where(F.col("change") == "vanished").select("abs_filename")
     return new, vanished, path
@@ -139,13 +139,15 @@ def catalog_delete(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Apply only the deletions of a sync; returns the rows added to the deletion log."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts, insert=False)
-    return spark.read.parquet(paths["sync_archived"])
+    wh = warehouse(spark, root, "catalog", folder)
+    paths = run_catalog_sync(source(spark, folder), wh, run_ts, insert=False)
+    return wh.read_path(paths["sync_archived"])
 
 
 def catalog_insert(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Apply only the insertions of a sync; returns the catalog rows added."""
-    paths = run_catalog_sync(source(spark, folder), warehouse(spark, root, "catalog", folder), run_ts, delete=False)
-    return spark.read.parquet(paths["sync_inserted"])
+    wh = warehouse(spark, root, "catalog", folder)
+    paths = run_catalog_sync(source(spark, folder), wh, run_ts, delete=False)
+    return wh.read_path(paths["sync_inserted"])

@@ -92,11 +92,11 @@ def run_metadata_update(
         # Call the service once per path; the replies are written before use.
         replies_path = wh.stage("metadata_replies", enrich.call_extractor(backlog, extractor, partitions), commit)
         staged.append(("metadata_replies", "", replies_path))
-        replies = wh.spark.read.parquet(replies_path)
+        replies = wh.read_path(replies_path)
     elif replies is None:
         replies = t["extractor_replies"]
     stored_path = wh.stage("metadata_stored", md.stored_from_replies(backlog, replies), commit)
-    stored = wh.spark.read.parquet(stored_path)
+    stored = wh.read_path(stored_path)
     tables = {
         "media_metadata": metadata.unionByName(stored.select(*md.METADATA_COLUMNS)),
         "file_log": md.log_metadata_stamps(log, stored, run_ts),
@@ -125,8 +125,9 @@ def metadata_update(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """Enrich the whole backlog from the reply log; returns the next metadata table."""
-    paths = run_metadata_update(source(spark, folder), warehouse(spark, root, "metadata", folder), run_ts)
-    return spark.read.parquet(paths["media_metadata"])
+    wh = warehouse(spark, root, "metadata", folder)
+    paths = run_metadata_update(source(spark, folder), wh, run_ts)
+    return wh.read_path(paths["media_metadata"])
 
 
 def metadata_backlog_drain(
@@ -134,5 +135,6 @@ def metadata_backlog_drain(
 ) -> DataFrame:
     """Work the backlog page by page (100 paths, descending); returns the round
     and outcome of every path of the starting backlog."""
-    paths = run_metadata_update(source(spark, folder), warehouse(spark, root, "metadata", folder), run_ts, rounds=True)
-    return spark.read.parquet(paths["metadata_rounds"])
+    wh = warehouse(spark, root, "metadata", folder)
+    paths = run_metadata_update(source(spark, folder), wh, run_ts, rounds=True)
+    return wh.read_path(paths["metadata_rounds"])

@@ -56,7 +56,7 @@ def run_full_refresh(
     enriched = run_metadata_update(state(), wh, run_ts, extractor=extractor, partitions=partitions)
     captioned = run_caption_update(state(), wh, run_ts, captioner, partitions)
 
-    read = spark.read.parquet
+    read = wh.read_path
     delta = read(synced["sync_delta"])
     figures = [
         delta.agg(
@@ -75,7 +75,7 @@ def run_full_refresh(
     summary = summary.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), *SUMMARY_COLUMNS)
     # The reports, the run summary and any markers are committed last, together.
     paths = run_mart_refresh(state(), wh, run_ts, {"refresh_summary": summary}, markers)
-    return spark.read.parquet(paths["refresh_summary"])
+    return wh.read_path(paths["refresh_summary"])
 
 
 def full_refresh(

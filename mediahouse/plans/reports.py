@@ -61,8 +61,9 @@ def run_reports(
 
 
 def _published(spark: SparkSession, folder: str, name: str, run_ts: datetime, root: str | None) -> DataFrame:
-    paths = run_reports(source(spark, folder), warehouse(spark, root, "reports", folder), run_ts, (name,))
-    return spark.read.parquet(paths[name])
+    wh = warehouse(spark, root, "reports", folder)
+    paths = run_reports(source(spark, folder), wh, run_ts, (name,))
+    return wh.read_path(paths[name])
 
 
 def library_counts(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
@@ -111,9 +112,10 @@ def run_mart_refresh(
 
 def mart_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
     """Refresh all six reports together; returns the rows each one produced."""
-    paths = run_mart_refresh(source(spark, folder), warehouse(spark, root, "reports", folder), run_ts)
+    wh = warehouse(spark, root, "reports", folder)
+    paths = run_mart_refresh(source(spark, folder), wh, run_ts)
     counts = [
-        spark.read.parquet(paths[name]).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+        wh.read_path(paths[name]).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
         for name in HISTORY_REPORTS + (DUPLICATES_REPORT,)
     ]
     out = counts[0]

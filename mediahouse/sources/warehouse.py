@@ -71,6 +71,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: list[tuple[str, str, str, str]] | None = None
+        self._staged: dict[str, tuple[str, T.StructType]] = {}
 
     # -- writing -----------------------------------------------------------------
 
@@ -85,8 +86,17 @@ class Warehouse:
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(*PARTITION_COLUMNS[name])
         writer.parquet(path)
+        self._staged[path] = (name, df.schema)
         return path
 
+    def read_path(self, path: str) -> DataFrame:
+        """Read back a folder this object staged, with the schema it was written
+        with (an empty or partitioned output has no file to infer one from)."""
+        name, schema = self._staged[path]
+        if name in SCHEMAS:
+            return self.read(name, path)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read(self, name: str, *paths: str) -> DataFrame:
         """Read folders of table ``name`` with its declared schema and column order."""
         if name in SCHEMAS:
