@@ -429,3 +429,13 @@ def test_spread_join_equals_plain_join_and_splits_hot_keys(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(tasks) > 1
+
+
+def test_csv_listing_keeps_newlines_and_declared_types(spark, root):
+    from mediahouse.sources.tables import LISTING, listing_scan
+
+    rows = [listed(f"{C}/x/line\nbreak.jpg"), listed(f"{C}/x/comma, \"quoted\".JPG", size=7)]
+    frame(spark, "listing_collection", rows).coalesce(1).write.option("header", True).csv(f"{root}/csv")
+    got = listing_scan(spark, f"{root}/csv", fmt="csv")
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in LISTING]
+    assert sorted(r["abs_filename"] for r in got.collect()) == sorted(r[0] for r in rows)
