@@ -8,7 +8,7 @@ so a hash held by many rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,28 +48,38 @@ def current_caption_conf(configs: DataFrame, selections: DataFrame) -> DataFrame
     return configs.join(selected, "id").select("id", "model", "prompt")
 
 
-def captioned_hashes(captions: DataFrame) -> DataFrame:
-    """Distinct hashes with a caption under any configuration, known or not."""
-    return captions.select("hash").distinct()
-
-
 def pending_by_hash(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Uncaptioned previewed content, one row per hash.
 
     Columns ``hash, abs_filename`` (greatest path by code point), ``preview`` (its
-    preview) and ``files`` (previewed rows of the hash).  Rows are reduced per hash
-    before the anti-join, so a hash shared by many files costs one row there.
+    preview) and ``files`` (previewed rows of the hash).  Previewed files and
+    caption hashes are grouped together by hash and a group is kept when it
+    holds no caption: one shuffle whose rows are combined per hash on the map
+    side, so a hash shared by many files or captions never lands whole in one
+    task (an anti-join would shuffle every file row by hash).
     """
-    per_hash = (
-        metadata.where(F.col("preview").isNotNull())
+    files = metadata.where(F.col("preview").isNotNull()).select(
+        "hash", "abs_filename", "preview", F.lit(1).alias("file"), F.lit(False).alias("captioned")
+    )
+    captioned = captions.select(
+        "hash",
+        F.lit(None).cast("string").alias("abs_filename"),
+        F.lit(None).cast("binary").alias("preview"),
+        F.lit(0).alias("file"),
+        F.lit(True).alias("captioned"),
+    )
+    return (
+        files.unionByName(captioned)
         .groupBy("hash")
         .agg(
             F.max("abs_filename").alias("abs_filename"),
             F.max_by("preview", "abs_filename").alias("preview"),
-            F.count(F.lit(1)).alias("files"),
+            F.sum("file").cast("long").alias("files"),
+            F.max("captioned").alias("captioned"),
         )
+        .where(~F.col("captioned") & (F.col("files") > 0))
+        .drop("captioned")
     )
-    return per_hash.join(captioned_hashes(captions), "hash", "left_anti")
 
 
 def caption_backlog(metadata: DataFrame, captions: DataFrame) -> DataFrame:
@@ -90,15 +100,16 @@ def caption_backlog_page(metadata: DataFrame, captions: DataFrame, n: int = 5) -
     """First ``n`` backlog hashes in ascending order, with ``has_more_pages``.
 
     The flag counts pending *files* (before one row is kept per hash) and is true
-    when there are ``n`` or more.  The page is a distributed top-n; the flag is a
-    one-row aggregate joined to it.
+    when there are ``n`` or more.  The page is a distributed top-n, and the flag
+    follows from the page alone: a full page means at least ``n`` files, and a
+    short page is the whole backlog, whose files it sums.  So the backlog is
+    computed once and the flag is counted over at most ``n`` rows.
     """
-    pending = pending_by_hash(metadata, captions)
-    page = pending.orderBy("hash").limit(n).select("hash", "preview", "abs_filename")
-    flag = pending.agg(
-        (F.coalesce(F.sum("files"), F.lit(0)) >= n).alias("has_more_pages")
-    )
-    return page.crossJoin(F.broadcast(flag))
+    page = pending_by_hash(metadata, captions).orderBy("hash").limit(n)
+    whole_page = Window.partitionBy()
+    full = F.count(F.lit(1)).over(whole_page) >= n
+    enough_files = F.sum("files").over(whole_page) >= n
+    return page.select("hash", "preview", "abs_filename", (full | enough_files).alias("has_more_pages"))
 
 
 def caption_append(captions: DataFrame, generated: DataFrame, conf_id: int, run_ts) -> tuple[DataFrame, DataFrame]:

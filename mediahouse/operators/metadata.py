@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediahouse.functions.ranking import global_position
@@ -60,12 +60,15 @@ def metadata_backlog_page(backlog: DataFrame, n: int = METADATA_PAGE) -> DataFra
     """First ``n`` backlog paths in descending code-point order, with
     ``has_more_pages`` (the backlog holds ``n`` or more paths).
 
-    The page is a distributed top-n and the flag a one-row count, so no step
-    gathers the backlog into one partition.
+    The page is a distributed top-n.  The backlog holds ``n`` or more paths
+    exactly when the page is full, so the flag is counted over the page (at
+    most ``n`` rows) and the backlog is computed once.
     """
     page = backlog.orderBy(F.desc("abs_filename")).limit(n)
-    flag = backlog.agg((F.count(F.lit(1)) >= n).alias("has_more_pages"))
-    return page.crossJoin(F.broadcast(flag)).select("abs_filename", "has_more_pages")
+    whole_page = Window.partitionBy()
+    return page.select(
+        "abs_filename", (F.count(F.lit(1)).over(whole_page) >= n).alias("has_more_pages")
+    )
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:

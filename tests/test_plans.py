@@ -11,7 +11,7 @@ from mediahouse.plans import captions, catalog, metadata, reports
 from test_reference_sql import READ_ONLY
 
 # Queries whose only nested-loop join is against a one-row frame.
-ONE_ROW_CROSS = {"metadata_backlog_page", "caption_backlog_page", "caption_requests", "library_counts"}
+ONE_ROW_CROSS = {"caption_requests", "library_counts"}
 
 
 def plan_of(df) -> str:
