@@ -12,27 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The standard base64 alphabet (padding '=' aside).
-BASE64_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Standard base64: alphabet characters, then at most two '=' of padding.  One
+# character class with a possessive quantifier is matched iteratively, so a
+# large preview costs one pass with no backtracking or recursion.
+BASE64_STANDARD = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 
 def is_standard_base64(text: Column) -> Column:
-    """Standard base64 with padding and no line breaks (the empty text included).
-
-    Checked with linear string functions rather than a regular expression, so a
-    large preview costs one pass and no backtracking: the length is a multiple
-    of 4, nothing but ``=`` is outside the alphabet, and the ``=`` (at most two)
-    sit at the end.
-    """
-    rest = F.translate(text, BASE64_ALPHABET, "")
-    pad = F.length(rest)
-    return (
-        (F.length(text) % 4 == 0)
-        & (F.translate(rest, "=", "") == "")
-        & (pad <= 2)
-        & ((pad == 0) | text.endswith(F.repeat(F.lit("="), pad)))
-    )
-
+    """Standard base64 with padding and no line breaks (the empty text included):
+    only alphabet characters, at most two ``=`` at the end, and a length that
+    is a multiple of 4."""
+    return (F.length(text) % 4 == 0) & text.rlike(BASE64_STANDARD)
 
 
 def _kind(v: Column) -> Column:

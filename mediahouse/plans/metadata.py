@@ -44,7 +44,9 @@ def enrich_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Attempted and failed paths of an enrichment run over the whole backlog."""
     t = source(spark, folder)
     backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"])
-    return md.enrich_summary(backlog, md.stored_from_replies(backlog, t["extractor_replies"]))
+    # The summary joins from the backlog, so replies for other paths drop out
+    # there; the backlog is computed once.
+    return md.enrich_summary(backlog, md.earliest_usable(md.decode_replies(t["extractor_replies"])))
 
 
 def enrich_failures(spark: SparkSession, folder: str) -> DataFrame:
