@@ -56,11 +56,15 @@ def run_key(run_ts: datetime) -> str:
 
 
 def default_root(spark: SparkSession) -> str:
-    """Warehouse root of the session: ``spark.mediahouse.warehouse`` when set,
-    else a ``mediahouse`` folder under ``spark.sql.warehouse.dir``."""
+    """Warehouse root of the session: ``spark.mediahouse.warehouse`` when set;
+    else a ``mediahouse`` folder in the shared folder the cluster names in
+    ``spark.checkpoint.dir``; else one under ``spark.sql.warehouse.dir``."""
     root = spark.conf.get("spark.mediahouse.warehouse", None)
     if root:
         return root.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/mediahouse"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/mediahouse"
 
 
