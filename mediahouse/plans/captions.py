@@ -55,10 +55,10 @@ def collection_caption_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return cap.collection_caption_backlog(t["media_tree"], t["media_metadata"], t["image_captions"])
 
 
-def caption_backlog_page(spark: SparkSession, folder: str) -> DataFrame:
-    """First page of the caption backlog with the more-pages flag."""
+def caption_backlog_page(spark: SparkSession, folder: str, n: int = CAPTION_PAGE) -> DataFrame:
+    """First ``n`` hashes of the caption backlog with the more-pages flag."""
     t = source(spark, folder)
-    return cap.caption_backlog_page(t["media_metadata"], t["image_captions"])
+    return cap.caption_backlog_page(t["media_metadata"], t["image_captions"], n)
 
 
 def caption_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ calls made by :func:`mediahouse.operators.enrich.call_extractor`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,19 @@ from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
 
-def metadata_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog files still waiting for a hash, EXIF and preview."""
+def metadata_backlog(spark: SparkSession, folder: str, skip: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """Catalog files still waiting for a hash, EXIF and preview, minus ``skip``."""
     t = source(spark, folder)
-    return md.metadata_backlog(t["media_tree"], t["media_metadata"])
+    return md.metadata_backlog(t["media_tree"], t["media_metadata"], md.skip_frame(spark, skip))
 
 
-def metadata_backlog_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The first page of the metadata backlog, with the more-pages flag."""
+def metadata_backlog_page(
+    spark: SparkSession, folder: str, n: int = md.METADATA_PAGE, skip: Iterable[str] | DataFrame | None = None
+) -> DataFrame:
+    """The first ``n`` paths of the metadata backlog, with the more-pages flag."""
     t = source(spark, folder)
-    return md.metadata_backlog_page(md.metadata_backlog(t["media_tree"], t["media_metadata"]))
+    backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"], md.skip_frame(spark, skip))
+    return md.metadata_backlog_page(backlog, n)
 
 
 def metadata_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,9 +144,10 @@ def collection_camera_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.collection_camera_stats(t["media_tree"], t["media_metadata"])
 
 
-def directory_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Collection files per top folder with the sorted file list."""
-    return reports.directory_counts(source(spark, folder)["media_tree"])
+def directory_counts(spark: SparkSession, folder: str, index: int = 5) -> DataFrame:
+    """Collection files per path element ``index`` (the top folder under the zone
+    root by default) with the sorted file list."""
+    return reports.directory_counts(source(spark, folder)["media_tree"], index)
 
 
 def collection_videos(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,11 +161,16 @@ def collection_images(spark: SparkSession, folder: str) -> DataFrame:
     return reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"])
 
 
-def image_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Collection images about birds, by caption or by Russian folder name."""
+def image_search(
+    spark: SparkSession, folder: str, caption_term: str = "bird", path_term: str = "птиц"
+) -> DataFrame:
+    """Collection images whose latest caption or relative path mentions a subject;
+    by default birds, in English captions or Russian folder names."""
     t = source(spark, folder)
     return reports.image_search(
-        reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"])
+        reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"]),
+        caption_term,
+        path_term,
     )
 
 

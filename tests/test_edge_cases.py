@@ -439,3 +439,15 @@ def test_csv_listing_keeps_newlines_and_declared_types(spark, root):
     got = listing_scan(spark, f"{root}/csv", fmt="csv")
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in LISTING]
     assert sorted(r["abs_filename"] for r in got.collect()) == sorted(r[0] for r in rows)
+
+
+def test_backlog_skip_list(spark):
+    from conftest import data_dir
+    from mediahouse.plans import metadata as pm
+
+    folder = data_dir("sf0.001")
+    full = paths(pm.metadata_backlog(spark, folder))
+    skipped = full[:3]
+    assert paths(pm.metadata_backlog(spark, folder, skip=skipped)) == full[3:]
+    page = pm.metadata_backlog_page(spark, folder, n=2, skip=skipped).collect()
+    assert [r["abs_filename"] for r in page] == sorted(full[3:], reverse=True)[:2]
