@@ -24,7 +24,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,13 @@ PARTITION_COLUMNS = {"media_tree": ["type"]}
 
 
 def run_key(run_ts: datetime) -> str:
-    """Stable text key of a run time, used to make report appends idempotent."""
+    """Stable text key of a run time, used to make report appends idempotent.
+
+    An aware time is keyed by its UTC instant, so one run time written in two
+    zones is one run; a naive time is taken as UTC.
+    """
+    if run_ts.tzinfo is not None:
+        run_ts = run_ts.astimezone(timezone.utc)
     return run_ts.strftime("%Y%m%dT%H%M%S%fZ")
 
 

@@ -81,3 +81,12 @@ def test_markers_and_history_are_not_collected(spark, root):
     assert fresh._entries() == []
     assert fresh.has_entry("_mark", "7") and not fresh.has_entry("_mark", "8")
     assert fresh.history("r").count() == 1
+
+
+def test_run_key_names_the_instant():
+    from datetime import timedelta
+
+    from mediahouse.sources.warehouse import run_key
+
+    berlin = timezone(timedelta(hours=1))
+    assert run_key(R1) == run_key(R1.astimezone(berlin)) == "20261201T030000000000Z"
