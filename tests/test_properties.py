@@ -106,3 +106,88 @@ def test_sync_reaches_the_admitted_listing_and_is_stable(spark, known, listed_no
     again = {r[0] for r in wh.read_path(second["media_tree"]).select("abs_filename").collect()}
     assert again == catalog
     assert wh.read_path(second["sync_delta"]).where(F.col("change").isNotNull()).count() == 0
+
+
+def decode_in_python(status, body):
+    """Plain-Python statement of when a reply is usable, and what it yields."""
+    import base64
+    import binascii
+    import json
+
+    if status != 200:
+        return None, None, None, f"status {status}"
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return None, None, None, "malformed"
+    h, e, p = doc.get("hash"), doc.get("exif"), doc.get("preview")
+    if not isinstance(h, str) or not h or not (e is None or isinstance(e, dict)):
+        return None, None, None, "malformed"
+    if p is not None:
+        if not isinstance(p, str) or len(p) % 4:
+            return None, None, None, "malformed"
+        try:
+            data = base64.b64decode(p, validate=True)
+        except (binascii.Error, ValueError):
+            return None, None, None, "malformed"
+    else:
+        data = None
+    return h, e, data, None
+
+
+# Made-up reply bodies for the test: valid ones, truncated ones and wrong types.
+FIELD_VALUES = {
+    "hash": st.sampled_from(["abc", "", 12, None, ["x"]]),
+    "exif": st.sampled_from([None, {}, {"Image Make": "X", "n": 1}, "text", [1]]),
+    "preview": st.sampled_from([None, "", "AAE=", "AAEC", "AA==", "A===", "AAE", "AA\nAA", "!!!!", 5]),
+}
+
+
+@st.composite
+def bodies(draw):
+    import json
+
+    doc = {k: draw(v) for k, v in FIELD_VALUES.items() if draw(st.booleans()) or k == "hash"}
+    text = json.dumps(doc)
+    cut = draw(st.sampled_from([None, None, None, 1, len(text) // 2]))
+    return text if cut is None else text[:cut]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(replies=st.lists(st.tuples(st.sampled_from([200, 200, 200, 404, 503]), bodies()), min_size=1, max_size=40))
+def test_reply_decoding_matches_python(spark, replies):
+    import json
+
+    from mediahouse.operators.metadata import decode_replies
+    from tables import T0
+
+    rows = [(f"/p{i}", s, b, T0) for i, (s, b) in enumerate(replies)]
+    df = spark.createDataFrame(rows, "abs_filename string, status int, body string, received_ts timestamp")
+    got = {r["abs_filename"]: r for r in decode_replies(df).collect()}
+    for path, status, body, _ in rows:
+        h, e, p, err = decode_in_python(status, body)
+        r = got[path]
+        assert (r["hash"], r["error"]) == (h, err), (body, r)
+        assert (json.loads(r["exif"]) if r["exif"] is not None else None) == e, body
+        assert (bytes(r["preview"]) if r["preview"] is not None else None) == p, body
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    stored=st.lists(st.tuples(st.sampled_from("abcdef"), st.sampled_from(["h1", "h2"]), st.sampled_from([None, "{}", '{"a": 1}']),
+                              st.sampled_from([None, b"", b"x"])), max_size=6, unique_by=lambda r: r[0]),
+    incoming=st.lists(st.tuples(st.sampled_from("abcdefgh"), st.sampled_from(["h1", "h2"]), st.sampled_from([None, "{}", '{"a":1}']),
+                                st.sampled_from([None, b"", b"x"])), max_size=6, unique_by=lambda r: r[0]),
+)
+def test_upsert_is_idempotent(spark, stored, incoming):
+    from mediahouse.operators.metadata import metadata_upsert
+    from tables import frame
+
+    once = metadata_upsert(frame(spark, "media_metadata", stored), frame(spark, "media_metadata", incoming))
+    rows = [tuple(r)[:4] for r in once.collect()]
+    twice = metadata_upsert(frame(spark, "media_metadata", rows), frame(spark, "media_metadata", incoming)).collect()
+    assert {r["action"] for r in twice} <= {"keep"}
+    assert sorted(tuple(r)[:4] for r in twice) == sorted(rows)
+    assert {r[0] for r in rows} == {r[0] for r in stored} | {r[0] for r in incoming}
