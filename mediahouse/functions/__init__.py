@@ -1,0 +1 @@
+"""Column expressions and helpers used by the operators."""

@@ -1,0 +1 @@
+"""The warehouse jobs: read tables, run operators, publish."""

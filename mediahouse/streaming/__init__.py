@@ -1,0 +1 @@
+"""Structured Streaming versions of change detection, enrichment and refresh."""
