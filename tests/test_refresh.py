@@ -61,3 +61,39 @@ def test_crawl_stream_equals_batch_refresh_and_resumes(spark, root):
     assert again.count() == 1
     tree = stream_warehouse(spark, f"{root}/stream").table("media_tree")
     assert_same_rows(tree, folder, reference_sql("catalog_sync"))
+
+
+def test_crawl_stream_applies_crawls_in_order(spark, root):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from mediahouse.plans.catalog import run_catalog_sync
+
+    folder = data_dir("sf0.001")
+    stage = f"{root}/stage"
+    stage_crawl(spark, folder, stage, "crawl-1")
+    # the second crawl lists collection and archive again but finds the trash empty
+    tables = TableFolder(spark, folder)
+    crawl2 = f"{stage}/crawls/crawl-2"
+    for table in LISTING_TABLES.values():
+        df = tables[table]
+        if table == "listing_trash":
+            df = df.limit(0)
+        df.write.parquet(f"{crawl2}/{table}.parquet")
+    later = DEFAULT_RUN_TS + timedelta(hours=1)
+    spark.createDataFrame([("crawl-2", later, crawl2)], CRAWL_MARKER).coalesce(1).write.json(f"{stage}/markers/crawl-2")
+
+    summaries = stream_catalog_refresh(spark, f"{stage}/markers/*", folder, root=f"{root}/stream")
+    assert summaries.count() == 2
+    tree = stream_warehouse(spark, f"{root}/stream").table("media_tree")
+    assert tree.where(F.col("type") == "trash").count() == 0
+
+    # the same two syncs as batch jobs give the same catalog
+    wh = Warehouse(spark, f"{root}/batch")
+    run_catalog_sync(Inputs(spark, seed=folder, wh=wh, crawl=f"{stage}/crawls/crawl-1"), wh, DEFAULT_RUN_TS)
+    run_catalog_sync(Inputs(spark, seed=folder, wh=wh, crawl=crawl2), wh, later)
+    batch = sorted(r[0] for r in wh.table("media_tree").select("abs_filename").collect())
+    assert sorted(r[0] for r in tree.select("abs_filename").collect()) == batch
+    deleted = stream_warehouse(spark, f"{root}/stream").table("file_deleted_log")
+    assert deleted.where(F.col("tree_del_ts") == F.lit(later)).count() > 0
