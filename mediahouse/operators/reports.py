@@ -102,9 +102,12 @@ def collection_images(
     )
     latest = captions_view if captions_view is not None else latest_caption(captions)
     latest = latest.select("hash", F.col("caption").alias("latest_caption"))
-    joined = images.join(metadata.select("abs_filename", "hash", "preview", "exif"), "abs_filename", "left")
-    # A hash can be shared by a large share of the files: spread each hash.
+    # Keys first: the caption lookup by hash moves no preview bytes, and a hash
+    # shared by a large share of the files is spread over several tasks.
+    joined = images.join(metadata.select("abs_filename", "hash", "exif"), "abs_filename", "left")
     joined = spread_join(joined, latest, "hash", salt_from="abs_filename", how="left")
+    # Previews, the only blobs, are attached last, in one join by path.
+    joined = joined.join(metadata.select("abs_filename", "preview"), "abs_filename", "left")
     return with_camera_tags(
         joined, names=("exif_body_sn", "exif_body_maker", "exif_body_model", "_shutter")
     ).select(
