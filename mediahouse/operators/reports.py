@@ -263,20 +263,28 @@ def duplicate_hashes(tree: DataFrame, metadata: DataFrame, zone: str = COLLECTIO
     )
 
 
-def collection_duplicates(tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION) -> DataFrame:
+def collection_duplicates(
+    tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION, ordered: bool = True
+) -> DataFrame:
     """Every stored file, in any zone, whose hash is duplicated within the zone.
 
     ``cnt`` is the zone count of the hash and ``delete`` starts out false.  The
     rows are ordered by ``cnt`` descending, then hash and path.  The most
     duplicated hash is by definition the hottest key, so the join back to the
-    files spreads every hash over several tasks.
+    files spreads every hash over several tasks.  ``ordered=False`` skips the
+    presentation sort (a shuffle of every preview) when the rows are stored
+    and sorted by their reader.
     """
     dups = duplicate_hashes(tree, metadata, zone)
-    return (
-        spread_join(metadata.select("abs_filename", "hash", "preview"), dups, "hash", salt_from="abs_filename")
-        .select("abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete"))
-        .orderBy(F.desc("cnt"), "hash", "abs_filename")
-    )
+    rows = spread_join(
+        metadata.select("abs_filename", "hash", "preview"), dups, "hash", salt_from="abs_filename"
+    ).select("abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete"))
+    return rows.orderBy(*duplicates_order()) if ordered else rows
+
+
+def duplicates_order() -> tuple:
+    """Presentation order of the duplicates report."""
+    return (F.desc("cnt"), F.asc("hash"), F.asc("abs_filename"))
 
 
 def camera_stats(metadata: DataFrame) -> DataFrame:

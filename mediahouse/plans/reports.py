@@ -39,7 +39,8 @@ def report_frames(t: Inputs, run_ts: datetime) -> dict[str, DataFrame]:
         "captions_by_zone_model": reports.captions_by_zone_model(
             tree, metadata, t["image_captions"], t["caption_configs"], run_ts
         ),
-        DUPLICATES_REPORT: reports.collection_duplicates(tree, metadata),
+        # stored unsorted; readers apply the presentation order
+        DUPLICATES_REPORT: reports.collection_duplicates(tree, metadata, ordered=False),
     }
 
 
@@ -96,7 +97,7 @@ def captions_by_zone_model(
 def collection_duplicates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replace the duplicates report; returns it in presentation order."""
     df = _published(spark, folder, DUPLICATES_REPORT, DEFAULT_RUN_TS, root)
-    return df.orderBy(F.desc("cnt"), "hash", "abs_filename")
+    return df.orderBy(*reports.duplicates_order())
 
 
 def run_mart_refresh(
