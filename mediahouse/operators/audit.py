@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediahouse.sources.tables import KEYS, SCHEMAS
@@ -39,22 +39,31 @@ def _row(table: str, rule: str, counted: DataFrame) -> DataFrame:
     )
 
 
-def key_violations(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows whose key occurs in more than one row or has a NULL part."""
-    any_null = F.lit(False)
-    for k in key:
-        any_null = any_null | F.col(k).isNull()
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    bad = (F.col("n") > 1) | any_null
-    return per_key.agg(F.sum(F.when(bad, F.col("n"))).alias("violations"))
+def _any_null(columns) -> Column:
+    out = F.lit(False)
+    for c in columns:
+        out = out | F.col(c).isNull()
+    return out
+
+
+def key_and_null_violations(df: DataFrame, key: tuple[str, ...], required: list[str]) -> DataFrame:
+    """One pass per table: ``key_violations`` (rows whose key occurs more than once
+    or has a NULL part) and ``null_violations`` (rows with a NULL in a required
+    column).  Rows are first counted per key value, so a key held by many rows
+    is combined map-side."""
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_any_null(required)).alias("nulls")
+    )
+    bad_key = (F.col("n") > 1) | _any_null(key)
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(bad_key, F.col("n"))), F.lit(0)).alias("key_violations"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_violations"),
+    )
 
 
 def not_null_violations(df: DataFrame, required: list[str]) -> DataFrame:
     """Rows with a NULL in any required column."""
-    any_null = F.lit(False)
-    for c in required:
-        any_null = any_null | F.col(c).isNull()
-    return df.agg(F.count_if(any_null).alias("violations"))
+    return df.agg(F.count_if(_any_null(required)).alias("violations"))
 
 
 def reference_violations(df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
@@ -73,10 +82,23 @@ def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts: list[DataFrame] = []
     for name in AUDITED:
         df = tables[name]
-        if name in KEYS:
-            parts.append(_row(name, "key", key_violations(df, KEYS[name])))
         required = [f.name for f in SCHEMAS[name].fields if not f.nullable]
-        parts.append(_row(name, "not_null", not_null_violations(df, required)))
+        if name in KEYS:
+            counts = key_and_null_violations(df, KEYS[name], required)
+            # both rules come out of the one aggregate, so the table is read once
+            rules = F.explode(
+                F.array(
+                    F.struct(F.lit("key").alias("rule"), F.col("key_violations").alias("violations")),
+                    F.struct(F.lit("not_null").alias("rule"), F.col("null_violations").alias("violations")),
+                )
+            )
+            parts.append(
+                counts.select(rules.alias("r")).select(
+                    F.lit(name).alias("table_name"), "r.rule", F.col("r.violations").cast("long").alias("violations")
+                )
+            )
+        else:
+            parts.append(_row(name, "not_null", not_null_violations(df, required)))
     for (name, column), (target, target_column) in REFERENCES.items():
         parts.append(_row(name, "reference", reference_violations(tables[name], column, tables[target], target_column)))
     out = parts[0]
