@@ -208,12 +208,23 @@ def files_by_zone(tree: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-def previews_by_zone(tree: DataFrame, metadata: DataFrame, run_ts: datetime) -> DataFrame:
-    """Catalog files with a stored preview (any length, empty included) per zone."""
-    previewed = metadata.where(F.col("preview").isNotNull()).select("abs_filename")
+def catalog_files(tree: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Each catalog file with the metadata facts the reports count:
+    ``abs_filename, type, hash`` (NULL without a metadata row) and
+    ``has_preview``.  Several reports share this one join; previews are reduced
+    to a flag before it, so no blob is shuffled."""
+    facts = metadata.select("abs_filename", "hash", F.col("preview").isNotNull().alias("has_preview"))
+    return tree.select("abs_filename", "type").join(facts, "abs_filename", "left")
+
+
+def previews_by_zone(
+    tree: DataFrame, metadata: DataFrame, run_ts: datetime, files: DataFrame | None = None
+) -> DataFrame:
+    """Catalog files with a stored preview (any length, empty included) per zone.
+    ``files`` is :func:`catalog_files` when the caller already has it."""
+    files = files if files is not None else catalog_files(tree, metadata)
     return (
-        tree.select("abs_filename", "type")
-        .join(previewed, "abs_filename", "left_semi")
+        files.where(F.col("has_preview"))
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(_ts(run_ts).alias("ts"), "type", "count")
@@ -221,7 +232,12 @@ def previews_by_zone(tree: DataFrame, metadata: DataFrame, run_ts: datetime) ->
 
 
 def captions_by_zone_model(
-    tree: DataFrame, metadata: DataFrame, captions: DataFrame, configs: DataFrame, run_ts: datetime
+    tree: DataFrame,
+    metadata: DataFrame,
+    captions: DataFrame,
+    configs: DataFrame,
+    run_ts: datetime,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Number of (file, caption) pairs per zone and known configuration.
 
@@ -230,12 +246,8 @@ def captions_by_zone_model(
     and configuration) and the counts multiplied after the join, so a hash held
     by many files never expands into its pairs.
     """
-    files = (
-        tree.select("abs_filename", "type")
-        .join(metadata.select("abs_filename", "hash"), "abs_filename")
-        .groupBy("hash", "type")
-        .agg(F.count(F.lit(1)).alias("files"))
-    )
+    files = files if files is not None else catalog_files(tree, metadata)
+    files = files.where(F.col("hash").isNotNull()).groupBy("hash", "type").agg(F.count(F.lit(1)).alias("files"))
     known = configs.select(F.col("id").alias("caption_conf_id"), "model")
     caps = (
         captions.groupBy("hash", "caption_conf_id")
@@ -252,11 +264,13 @@ def captions_by_zone_model(
     )
 
 
-def duplicate_hashes(tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION) -> DataFrame:
+def duplicate_hashes(
+    tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION, files: DataFrame | None = None
+) -> DataFrame:
     """Hashes held by two or more files of a zone, with that number as ``cnt``."""
+    files = files if files is not None else catalog_files(tree, metadata)
     return (
-        metadata.select("abs_filename", "hash")
-        .join(zone_files(tree, zone), "abs_filename", "left_semi")
+        files.where((F.col("type") == zone) & F.col("hash").isNotNull())
         .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") > 1)
@@ -264,7 +278,11 @@ def duplicate_hashes(tree: DataFrame, metadata: DataFrame, zone: str = COLLECTIO
 
 
 def collection_duplicates(
-    tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION, ordered: bool = True
+    tree: DataFrame,
+    metadata: DataFrame,
+    zone: str = COLLECTION,
+    ordered: bool = True,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Every stored file, in any zone, whose hash is duplicated within the zone.
 
@@ -275,7 +293,7 @@ def collection_duplicates(
     presentation sort (a shuffle of every preview) when the rows are stored
     and sorted by their reader.
     """
-    dups = duplicate_hashes(tree, metadata, zone)
+    dups = duplicate_hashes(tree, metadata, zone, files)
     rows = spread_join(
         metadata.select("abs_filename", "hash", "preview"), dups, "hash", salt_from="abs_filename"
     ).select("abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete"))

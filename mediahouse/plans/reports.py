@@ -28,19 +28,20 @@ HISTORY_REPORTS = (
 DUPLICATES_REPORT = "collection_duplicates"
 
 
-def report_frames(t: Inputs, run_ts: datetime) -> dict[str, DataFrame]:
-    """The six reports of one state and run time, as lazy DataFrames."""
+def report_frames(t: Inputs, run_ts: datetime, files: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six reports of one state and run time, as lazy DataFrames; ``files``
+    is the shared catalog-and-metadata join when the caller keeps one."""
     tree, metadata = t["media_tree"], t["media_metadata"]
     return {
         "library_counts": reports.library_counts(tree, metadata, run_ts),
         "files_by_extension": reports.files_by_extension(tree, run_ts),
         "files_by_zone": reports.files_by_zone(tree, run_ts),
-        "previews_by_zone": reports.previews_by_zone(tree, metadata, run_ts),
+        "previews_by_zone": reports.previews_by_zone(tree, metadata, run_ts, files),
         "captions_by_zone_model": reports.captions_by_zone_model(
-            tree, metadata, t["image_captions"], t["caption_configs"], run_ts
+            tree, metadata, t["image_captions"], t["caption_configs"], run_ts, files
         ),
         # stored unsorted; readers apply the presentation order
-        DUPLICATES_REPORT: reports.collection_duplicates(tree, metadata, ordered=False),
+        DUPLICATES_REPORT: reports.collection_duplicates(tree, metadata, ordered=False, files=files),
     }
 
 
@@ -53,12 +54,23 @@ def run_reports(
     markers: list[tuple[str, str, str]] | None = None,
 ) -> dict[str, str]:
     """Publish the named reports of one state in one commit, with any
-    ``extra_history`` runs and commit ``markers``."""
-    frames = report_frames(t, run_ts)
-    history = {n: frames[n] for n in names if n in HISTORY_REPORTS}
-    history.update(extra_history or {})
-    tables = {n: frames[n] for n in names if n == DUPLICATES_REPORT}
-    return wh.publish(tables=tables, history=history, run_ts=run_ts, staged=markers)
+    ``extra_history`` runs and commit ``markers``.
+
+    When several reports are written, the catalog-and-metadata join they share
+    is computed once and kept (memory, then disk) until the commit; a lost
+    executor's share of it is recomputed from its inputs.
+    """
+    shared = len(names) > 1
+    files = reports.catalog_files(t["media_tree"], t["media_metadata"]).persist() if shared else None
+    try:
+        frames = report_frames(t, run_ts, files)
+        history = {n: frames[n] for n in names if n in HISTORY_REPORTS}
+        history.update(extra_history or {})
+        tables = {n: frames[n] for n in names if n == DUPLICATES_REPORT}
+        return wh.publish(tables=tables, history=history, run_ts=run_ts, staged=markers)
+    finally:
+        if files is not None:
+            files.unpersist()
 
 
 def _published(spark: SparkSession, folder: str, name: str, run_ts: datetime, root: str | None) -> DataFrame:
