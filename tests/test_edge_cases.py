@@ -451,3 +451,29 @@ def test_backlog_skip_list(spark):
     assert paths(pm.metadata_backlog(spark, folder, skip=skipped)) == full[3:]
     page = pm.metadata_backlog_page(spark, folder, n=2, skip=skipped).collect()
     assert [r["abs_filename"] for r in page] == sorted(full[3:], reverse=True)[:2]
+
+
+def test_unreachable_services_fail_rows_not_jobs(spark, root):
+    from mediahouse.operators.enrich import http_captioner, http_extractor
+    from mediahouse.plans.metadata import run_metadata_update
+
+    # Nothing listens on this port: every call is refused.
+    url = "http://127.0.0.1:9/"
+    folder = write_folder(
+        spark,
+        tempfile.mkdtemp(dir=root),
+        media_tree=[tree_row(f"{C}/x/a.jpg"), tree_row(f"{C}/x/b.jpg")],
+        media_metadata=[(f"{C}/x/b.jpg", "hb", None, b"x")],
+        caption_configs=[(1, "m", "p")],
+        caption_selections=[(T0, 1)],
+        file_log=[(f"{C}/x/a.jpg", T0, None, None, None), (f"{C}/x/b.jpg", T0, None, None, "hb")],
+    )
+    wh = Warehouse(spark, f"{root}/wh")
+    out = run_metadata_update(Inputs(spark, seed=folder, wh=wh), wh, RUN, extractor=http_extractor(url, timeout=2), partitions=2)
+    failures = [tuple(r)[:2] for r in spark.read.parquet(out["enrich_failures"]).collect()]
+    assert failures == [(f"{C}/x/a.jpg", "status 0")]
+    assert paths(wh.table("media_metadata")) == [f"{C}/x/b.jpg"]
+    caps = run_caption_update(Inputs(spark, seed=folder, wh=wh), wh, RUN, captioner=http_captioner(url, timeout=2), partitions=2)
+    summary = spark.read.parquet(caps["caption_summary"]).first()
+    assert (summary["total"], summary["failed"], summary["failed_hashes"]) == (1, 1, ["hb"])
+    assert wh.read_path(caps["caption_new_rows"]).count() == 0
