@@ -72,3 +72,25 @@ def test_backlog_rounds_avoid_single_partition_window(spark):
 def test_backlog_is_an_anti_join(spark):
     plan = plan_of(metadata.metadata_backlog(spark, data_dir("sf0.01")))
     assert "left anti" in plan.lower() or "LeftAnti" in plan
+
+
+def test_previews_cross_one_shuffle_in_the_images_report(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(reports.collection_images(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert exchanges
+    assert sum("preview" in cols for cols in exchanges) == 1
+
+
+def test_uncaptioned_hashes_need_no_join(spark):
+    from mediahouse.operators.captions import caption_backlog
+    from mediahouse.plans.common import source
+
+    t = source(spark, data_dir("sf0.01"))
+    plan = plan_of(caption_backlog(t["media_metadata"], t["image_captions"]))
+    assert "Join" not in plan
