@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mediahouse.functions.checkpoints import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
@@ -18,17 +20,16 @@ def global_position(df: DataFrame, *order: Column | str, name: str = "position")
     """Add ``name``, the 1-based position of each row in the order ``order``.
 
     The order must be total (unique keys).  The numbered rows feed both the
-    per-partition counts and the final join, so when the session names a
-    checkpoint folder (``spark.checkpoint.dir``) they are checkpointed there once;
-    a lost executor then cannot renumber them differently.
+    per-partition counts and the final join, so they are checkpointed once; a lost
+    executor then cannot renumber them differently.
     """
-    ordered = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
+    ordered = checkpointed(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
     )
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total is over a handful of rows.
     offsets = counts.select(
