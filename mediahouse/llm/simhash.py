@@ -194,9 +194,12 @@ def _range_links(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
     yield from finish()
 
 
-def near_links(codes: DataFrame, limit: int, range_size: int = 100_000) -> DataFrame:
+def near_links(codes: DataFrame, limit: int, range_size: int = 500_000) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``limit``
-    bits of each other, directly or through others of ``codes``."""
+    bits of each other, directly or through others of ``codes``.
+
+    The more ranges, the more of them a fingerprint must be sent to, so there are only
+    as many as keep all cores busy or hold each range to about ``range_size``."""
     spark = codes.sparkSession
     number = max(spark.sparkContext.defaultParallelism, -(-codes.count() // range_size))
 
@@ -205,12 +208,15 @@ def near_links(codes: DataFrame, limit: int, range_size: int = 100_000) -> DataF
         # Spark sorts signed numbers, so the sign bit is turned around.
         return pa.array((gray_rank(values.to_numpy(zero_copy_only=False).view(np.uint64)) ^ _SIGN).view(np.int64))
 
-    dealt = checkpointed(
-        codes.select("fingerprint", ranked("fingerprint").alias("rank"))
-        .repartitionByRange(number, "rank")
-        .sortWithinPartitions("rank")
-        .select(F.spark_partition_id().alias("range"), "fingerprint", "rank")
-    )
+    ranks = codes.select("fingerprint", ranked("fingerprint").alias("rank"))
+    shares = [i / number for i in range(1, number)]
+    bounds = np.array(ranks.approxQuantile("rank", shares, 0.1 / number), dtype=float)
+
+    @F.arrow_udf("int")
+    def range_of(values: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, values.to_numpy(zero_copy_only=False).astype(float)).astype(np.int32))
+
+    dealt = ranks.select(range_of("rank").alias("range"), "fingerprint", "rank")
     # One row per range, whatever the number of documents.
     tops = (
         dealt.groupBy("range")
@@ -245,7 +251,7 @@ def near_links(codes: DataFrame, limit: int, range_size: int = 100_000) -> DataF
         sent.select("range", F.lit(1).alias("sent"), "fingerprint", F.lit(0).cast("long").alias("rank"))
     )
     return (
-        rows.repartition(number, "range")
+        rows.repartition("range")
         .sortWithinPartitions("range", "sent", "rank")
         .select("range", "sent", "fingerprint")
         .mapInArrow(partial(_range_links, limit=limit), "a bigint, b bigint")
