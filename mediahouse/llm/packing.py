@@ -40,8 +40,9 @@ def encoding(ranks: str) -> tiktoken.Encoding:
 def tokens(text: str, ranks: str, end: int) -> np.ndarray:
     """Ids of a text as unsigned 32-bit numbers, closed by ``end``.  Strings that look
     like special tokens are ordinary text."""
-    ids = encoding(ranks).encode_to_numpy(text, disallowed_special=())
-    return np.append(ids.astype("<u4", copy=False), np.uint32(end))
+    ids = encoding(ranks).encode_ordinary(text)
+    ids.append(end)
+    return np.array(ids, dtype="<u4")
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
