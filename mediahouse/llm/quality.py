@@ -155,7 +155,7 @@ def quality(text: Column | str, model: QualityModel) -> Column:
 
 
 def learn_quality(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_length: int = 20_000
+    documents: DataFrame, labels: DataFrame, max_documents: int = 6000, max_length: int = 20_000
 ) -> QualityModel:
     """Learn from ``labels.quality`` on a bounded sample of the labelled documents."""
     return fit_quality(training_sample(documents, labels, "quality", max_documents, max_length))

@@ -39,28 +39,32 @@ class ToxicityModel:
 def training_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_documents: int, max_length: int
 ) -> list[tuple[str, int]]:
-    """At most ``max_documents`` labelled texts of up to ``max_length`` characters.
+    """Distinct labelled texts of up to ``max_length`` characters, at most
+    ``max_documents`` of them.
 
-    The sample is drawn by a hash of the text, so it is the same on every run and
-    holds each distinct text once.  Rows without a text or a label are left out.
+    Labels are drawn by a hash of their document's id, so the sample is the same on
+    every run, and only the texts drawn leave their place.  Rows without a text or a
+    label are left out.
     """
+    known = labels.select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    drawn = known.orderBy(F.xxhash64("of"), "of", "label").limit(max_documents)
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_length)
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col(label).isin(0, 1))
-    rows = (
-        texts.join(known, "doc_id")
-        .select(F.xxhash64(F.lit(label), "text").alias("draw"), "text", "label")
-        .orderBy("draw", "label")
-        .limit(max_documents)
-        .collect()
-    )
-    return list({row.draw: (row.text, row.label) for row in rows}.values())
+    rows = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["of"]).select("doc_id", "text", "label").collect()
+    return list({row.text: (row.text, row.label) for row in sorted(rows)}.values())
+
+
+def _sentence_words(text: str) -> list[set[str]]:
+    return [set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)]
 
 
-def _informative(bags: list[set[str]], labels: np.ndarray, least: int, most: int) -> list[str]:
+def _informative(sample: list[tuple[str, int]], share: float, least: int, most: int) -> list[str]:
     """Words that lean to toxic documents by more than chance, the clearest first."""
-    inside = Counter(w for bag, y in zip(bags, labels) if y for w in bag)
-    overall = Counter(w for bag in bags for w in bag)
-    share = labels.mean()
+    inside, overall = Counter(), Counter()
+    for text, y in sample:
+        words = set(WORD.findall(text.lower()))
+        overall.update(words)
+        if y:
+            inside.update(words)
     lean = {
         w: (k - share * overall[w]) / np.sqrt(share * (1 - share) * overall[w])
         for w, k in inside.items()
@@ -85,12 +89,15 @@ def fit_toxicity(
     labels = np.array([y for _, y in sample], dtype=float)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(-12.0 if not len(labels) or labels[0] == 0 else 12.0, {})
-    split = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)] for text, _ in sample]
-    words = _informative([set().union(*s) for s in split], labels, min_documents, vocabulary)
+    words = _informative(sample, labels.mean(), min_documents, vocabulary)
     index = {w: i for i, w in enumerate(words)}
-    counts = np.array([len(s) for s in split])
-    document = np.repeat(np.arange(len(split)), counts)
-    found = [(n, index[w]) for n, s in enumerate(s for d in split for s in d) for w in s if w in index]
+    # Numbers of the document of each sentence, and of each known word in a sentence.
+    of, found = [], []
+    for number, (text, _) in enumerate(sample):
+        for held in _sentence_words(text):
+            found += [(len(of), index[w]) for w in held & index.keys()]
+            of.append(number)
+    document = np.array(of, dtype=np.int64)
     sentence, word = np.array(found, dtype=np.int64).reshape(-1, 2).T
 
     parameters = np.zeros(len(words) + 1)
@@ -99,9 +106,9 @@ def fit_toxicity(
     for step in range(1, steps + 1):
         z = parameters[-1] + np.bincount(sentence, parameters[word], minlength=len(document))
         p = 1 / (1 + np.exp(-z))
-        harmless = np.bincount(document, np.logaddexp(0, z), minlength=len(split))
+        harmless = np.bincount(document, np.logaddexp(0, z), minlength=len(sample))
         pull = np.where(labels == 1, -1 / np.expm1(np.maximum(harmless, 1e-9)), 1.0)
-        slope = pull[document] * p / len(split)
+        slope = pull[document] * p / len(sample)
         gradient = np.append(np.bincount(word, slope[sentence], minlength=len(words)), slope.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
@@ -144,7 +151,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_length: int = 20_000
+    documents: DataFrame, labels: DataFrame, max_documents: int = 6000, max_length: int = 20_000
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` on a bounded sample of the labelled documents."""
     return fit_toxicity(training_sample(documents, labels, "toxic", max_documents, max_length))
