@@ -1,10 +1,9 @@
 """Decoding metadata-service replies into typed values, JVM-side.
 
 A reply body is ``{"hash": ..., "exif": {...} or null, "preview": base64 or null}``.
-Validation parses the body once into a VARIANT (``try_parse_json`` gives NULL
-for non-JSON, truncated or duplicate-key bodies) and checks the JSON type of
-each field; the EXIF object is then taken as compact JSON text in its
-original key order.
+The body is parsed once, with no limit on the length of a preview, and the JSON
+type of each field is checked; the EXIF object is then taken as compact JSON
+text in its original key order.
 """
 
 from __future__ import annotations
@@ -18,6 +17,9 @@ from pyspark.sql import functions as F
 BASE64_STANDARD = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 
+_REPLY = "array<struct<hash variant, exif variant, preview string>>"
+
+
 def is_standard_base64(text: Column) -> Column:
     """Standard base64 with padding and no line breaks (the empty text included):
     only alphabet characters, at most two ``=`` at the end, and a length that
@@ -39,26 +41,29 @@ def decoded_reply(status: Column, body: Column) -> Column:
     are NULL and ``error`` is ``status <code>`` for a status other than 200, else
     ``malformed``.
     """
-    v = F.try_parse_json(body)
-    h = F.variant_get(v, "$.hash", "variant")
-    e = F.variant_get(v, "$.exif", "variant")
-    p = F.variant_get(v, "$.preview", "variant")
-    hash_text = F.try_variant_get(v, "$.hash", "string")
-    preview_text = F.try_variant_get(v, "$.preview", "string")
-    exif_null = e.isNull() | F.is_variant_null(e)
-    preview_null = p.isNull() | F.is_variant_null(p)
+    # The null after the body shows that nothing but one value was in it.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), _REPLY, {"maxStringLen": str(2**31 - 1)})
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull() & F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    reply = F.get(parsed, F.lit(0))
+    h, e, preview_text = reply["hash"], reply["exif"], reply["preview"]
+    hash_text = F.try_variant_get(h, "$", "string")
+    exif_text = F.get_json_object(body, "$.exif")
+    # An object with repeated keys has a text but no value.
+    exif_null = exif_text.isNull() & (e.isNull() | F.is_variant_null(e))
+    preview_null = preview_text.isNull()
+    # Numbers and true are read as text too; only they can look like such a preview.
+    preview_kind = _kind(F.variant_get(F.try_parse_json(body), "$.preview", "variant"))
+    preview_string = F.when(preview_text.rlike(r"^(true|[0-9][0-9eE+]*+)\z"), preview_kind == "STRING").otherwise(True)
     usable = (
         (status == 200)
-        & v.isNotNull()
-        & _kind(v).startswith("OBJECT")
+        & whole
         & (_kind(h) == "STRING")
         & (F.length(hash_text) > 0)
         & (exif_null | _kind(e).startswith("OBJECT"))
-        & (preview_null | ((_kind(p) == "STRING") & is_standard_base64(preview_text)))
+        & (preview_null | (is_standard_base64(preview_text) & preview_string))
     )
     usable = F.coalesce(usable, F.lit(False))
-    exif_text = F.when(~exif_null, F.get_json_object(body, "$.exif"))
-    preview_bytes = F.when(~preview_null, F.unbase64(preview_text))
+    preview_bytes = F.unbase64(preview_text)
     error = F.when(status != 200, F.concat(F.lit("status "), status.cast("string"))).otherwise(
         F.lit("malformed")
     )

@@ -123,7 +123,7 @@ def enrich_failures(backlog: DataFrame, stored: DataFrame, replies: DataFrame) -
     last = (
         decode_replies(replies.join(failed, "abs_filename", "left_semi"))
         .groupBy("abs_filename")
-        .agg(F.max_by(F.struct("error", "received_ts"), "received_ts").alias("r"))
+        .agg(F.max(F.struct("received_ts", "error")).alias("r"))
         .select("abs_filename", "r.error", "r.received_ts")
     )
     return failed.join(last, "abs_filename", "left").select(

@@ -125,8 +125,15 @@ def collection_images(
 
 
 def _literal_ilike(c, term: str):
-    """``c`` contains ``term``, ignoring case per character; ``%`` and ``_`` are literal."""
-    return F.lower(c).contains(term.lower())
+    """``c`` contains ``term``, ignoring case per character; ``%`` and ``_`` are literal.
+
+    ``lower`` maps two capitals by more than the character itself: a dotted I becomes
+    two characters, and a Sigma depends on its place in the word."""
+
+    def folded(text):
+        return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+    return folded(c).contains(folded(F.lit(term)))
 
 
 def image_search(

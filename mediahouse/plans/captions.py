@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mediahouse.functions.ranking import global_position
 from mediahouse.operators import captions as cap
 from mediahouse.operators import enrich
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
+from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
 # Hashes handed to the captioner per round.
@@ -81,7 +81,7 @@ def run_caption_update(
     t: Inputs,
     wh: Warehouse,
     run_ts: datetime,
-    captioner: enrich.Captioner = enrich.describe_captioner,
+    captioner: enrich.Captioner,
     partitions: int = enrich.DEFAULT_PARTITIONS,
     rounds: bool = False,
 ) -> dict[str, str]:
@@ -144,7 +144,7 @@ def caption_update(
     """Caption the whole backlog with the offline describing captioner; returns
     the caption rows added."""
     wh = warehouse(spark, root, "captions", folder)
-    paths = run_caption_update(source(spark, folder), wh, run_ts)
+    paths = run_caption_update(state(spark, folder, wh, root), wh, run_ts, enrich.describe_captioner)
     return wh.read_path(paths["caption_new_rows"])
 
 
@@ -154,5 +154,5 @@ def caption_backlog_drain(
     """Work the caption backlog page by page (5 hashes, ascending); returns the
     round and outcome of every hash of the starting backlog."""
     wh = warehouse(spark, root, "captions", folder)
-    paths = run_caption_update(source(spark, folder), wh, run_ts, rounds=True)
+    paths = run_caption_update(state(spark, folder, wh, root), wh, run_ts, enrich.describe_captioner, rounds=True)
     return wh.read_path(paths["caption_rounds"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediahouse.operators import lifecycle, listing, reports, sync
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
+from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
 
@@ -118,7 +118,10 @@ def run_catalog_sync(
     nxt = sync.sync_tables(tree, metadata, log, deleted, new, vanished, run_ts)
     outputs = {"media_tree": nxt.media_tree, "file_log": nxt.file_log}
     if delete:
-        outputs.update(media_metadata=nxt.media_metadata, file_deleted_log=nxt.file_deleted_log)
+        outputs["file_deleted_log"] = nxt.file_deleted_log
+        # Metadata holds the previews; it is only written anew when rows leave it.
+        if not t.published("media_metadata") or not vanished.isEmpty():
+            outputs["media_metadata"] = nxt.media_metadata
         outputs["sync_archived"] = nxt.archived
     if insert:
         outputs["sync_inserted"] = nxt.inserted
@@ -131,7 +134,7 @@ def catalog_sync(
     """Reconcile the catalog with the crawl and publish catalog, metadata, log and
     deletion log together; returns the next catalog."""
     wh = warehouse(spark, root, "catalog", folder)
-    paths = run_catalog_sync(source(spark, folder), wh, run_ts)
+    paths = run_catalog_sync(state(spark, folder, wh, root), wh, run_ts)
     return wh.read("media_tree", paths["media_tree"])
 
 
@@ -140,7 +143,7 @@ def catalog_delete(
 ) -> DataFrame:
     """Apply only the deletions of a sync; returns the rows added to the deletion log."""
     wh = warehouse(spark, root, "catalog", folder)
-    paths = run_catalog_sync(source(spark, folder), wh, run_ts, insert=False)
+    paths = run_catalog_sync(state(spark, folder, wh, root), wh, run_ts, insert=False)
     return wh.read_path(paths["sync_archived"])
 
 
@@ -149,5 +152,5 @@ def catalog_insert(
 ) -> DataFrame:
     """Apply only the insertions of a sync; returns the catalog rows added."""
     wh = warehouse(spark, root, "catalog", folder)
-    paths = run_catalog_sync(source(spark, folder), wh, run_ts, delete=False)
+    paths = run_catalog_sync(state(spark, folder, wh, root), wh, run_ts, delete=False)
     return wh.read_path(paths["sync_inserted"])

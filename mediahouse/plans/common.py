@@ -59,6 +59,14 @@ def source(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, seed=folder)
 
 
+def state(spark: SparkSession, folder: str, wh: Warehouse, root: str | None) -> Inputs:
+    """The input tables of a job that publishes to ``wh``.
+
+    Jobs given the same ``root`` build on each other: tables published there come
+    first.  Without one, every run starts from ``folder``."""
+    return Inputs(spark, seed=folder, wh=wh if root else None)
+
+
 def namespace(folder: str) -> str:
     """A stable folder name for the tables read from ``folder``."""
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
@@ -72,4 +80,4 @@ def warehouse(spark: SparkSession, root: str | None, job: str, folder: str) -> W
     return Warehouse(spark, root or f"{default_root(spark)}/{job}/{namespace(folder)}")
 
 
-__all__ = ["DEFAULT_RUN_TS", "Inputs", "SCHEMAS", "source", "warehouse"]
+__all__ = ["DEFAULT_RUN_TS", "Inputs", "SCHEMAS", "source", "state", "warehouse"]

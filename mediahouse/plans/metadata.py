@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mediahouse.operators import enrich, reports
 from mediahouse.operators import metadata as md
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, warehouse
+from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
 from mediahouse.sources.warehouse import Warehouse
 
 
@@ -103,10 +103,14 @@ def run_metadata_update(
         replies = t["extractor_replies"]
     stored_path = wh.stage("metadata_stored", md.stored_from_replies(backlog, replies), commit)
     stored = wh.read_path(stored_path)
-    tables = {
-        "media_metadata": metadata.unionByName(stored.select(*md.METADATA_COLUMNS)),
-        "file_log": md.log_metadata_stamps(log, stored, run_ts),
-    }
+    tables = {"file_log": md.log_metadata_stamps(log, stored, run_ts)}
+    appends = {}
+    # Paths of the backlog have no row yet, so a published table only grows.
+    added = stored.select(*md.METADATA_COLUMNS)
+    if t.published("media_metadata"):
+        appends["media_metadata"] = added
+    else:
+        tables["media_metadata"] = metadata.unionByName(added)
     history = {
         "enrich_summary": md.enrich_summary(backlog, stored),
         "enrich_failures": md.enrich_failures(backlog, stored, replies),
@@ -120,6 +124,7 @@ def run_metadata_update(
         )
     return wh.publish(
         tables=tables,
+        appends=appends,
         history=history,
         run_ts=run_ts,
         commit=commit,
@@ -132,8 +137,8 @@ def metadata_update(
 ) -> DataFrame:
     """Enrich the whole backlog from the reply log; returns the next metadata table."""
     wh = warehouse(spark, root, "metadata", folder)
-    paths = run_metadata_update(source(spark, folder), wh, run_ts)
-    return wh.read_path(paths["media_metadata"])
+    run_metadata_update(state(spark, folder, wh, root), wh, run_ts)
+    return wh.table("media_metadata")
 
 
 def metadata_backlog_drain(
@@ -142,5 +147,5 @@ def metadata_backlog_drain(
     """Work the backlog page by page (100 paths, descending); returns the round
     and outcome of every path of the starting backlog."""
     wh = warehouse(spark, root, "metadata", folder)
-    paths = run_metadata_update(source(spark, folder), wh, run_ts, rounds=True)
+    paths = run_metadata_update(state(spark, folder, wh, root), wh, run_ts, rounds=True)
     return wh.read_path(paths["metadata_rounds"])

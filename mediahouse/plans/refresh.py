@@ -37,8 +37,8 @@ def run_full_refresh(
     seed: str | None,
     wh: Warehouse,
     run_ts: datetime,
+    captioner: enrich.Captioner,
     crawl: str | None = None,
-    captioner: enrich.Captioner = enrich.describe_captioner,
     partitions: int = enrich.DEFAULT_PARTITIONS,
     markers: list[tuple[str, str, str]] | None = None,
     extractor: enrich.Extractor | None = None,
@@ -82,5 +82,7 @@ def full_refresh(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
     """One end-to-end run from the tables in ``folder`` (first run) or the state
-    published by earlier runs under the same warehouse; returns its summary."""
-    return run_full_refresh(spark, folder, warehouse(spark, root, "full_refresh", folder), run_ts)
+    published by earlier runs under the same warehouse, with the offline describing
+    captioner; returns its summary."""
+    wh = warehouse(spark, root, "full_refresh", folder)
+    return run_full_refresh(spark, folder, wh, run_ts, enrich.describe_captioner)

@@ -158,9 +158,11 @@ class TableFolder:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` as they arrive in ``folder``
-    (``<name>.parquet`` and any later ``<name>*.parquet``), with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` as its files arrive in ``folder``, with its declared schema.
+
+    The table is ``<name>.parquet`` and any later ``<name>*.parquet``, each a single
+    file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -43,7 +43,8 @@ COMMIT_SCHEMA = T.StructType(
 
 CURRENT = ""  # run_key of a table's current full version
 APPENDED = "+"  # run_key prefix of rows appended to a table
-MAX_APPENDS = 64  # appended folders after which a table is rewritten whole
+MERGED = APPENDED + "merged"  # run_key of rows that replace all earlier appended ones
+MAX_APPENDS = 64  # appended folders after which they are merged with each other
 
 # Tables written in one folder per value of these columns, so filters on them
 # (the zone of a catalog file) skip whole folders.
@@ -175,9 +176,9 @@ class Warehouse:
         commit = commit or self.new_commit()
         frames = [(name, CURRENT, df) for name, df in (tables or {}).items()]
         for name, df in (appends or {}).items():
-            if self.appended_count(name) >= MAX_APPENDS:
-                # Fold the appended folders back into one full version.
-                frames.append((name, CURRENT, self.table(name).unionByName(df)))
+            appended = [e[2] for e in self._appended(name)]
+            if len(appended) >= MAX_APPENDS:
+                frames.append((name, MERGED, self.read(name, *appended).unionByName(df)))
             else:
                 frames.append((name, APPENDED + commit, df))
         if history:
@@ -188,15 +189,6 @@ class Warehouse:
         self.commit(commit, entries)
         return {name: path for name, _, path in entries}
 
-    def append_snapshot(self, name: str, df: DataFrame, run_ts: datetime) -> str:
-        """Publish ``df`` as the run ``run_ts`` of report history ``name``; a rerun
-        with the same run time replaces it.  Returns the folder written."""
-        return self.publish(history={name: df}, run_ts=run_ts)[name]
-
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Publish ``df`` as the whole next version of table ``name``."""
-        return self.publish(tables={name: df})[name]
-
     # -- reading -----------------------------------------------------------------
 
     def _commits(self) -> DataFrame | None:
@@ -244,20 +236,22 @@ class Warehouse:
         hit = commits.where((F.col("name") == name) & (F.col("run_key") == run_key)).limit(1)
         return bool(hit.collect())
 
+    def _appended(self, name: str) -> list[tuple[str, str, str, str]]:
+        """Entries appended to ``name`` since its newest full version, in order."""
+        entries = sorted((e for e in self._entries() if e[0] == name), key=lambda e: e[3])
+        since = max((e[3] for e in entries if e[1] == CURRENT), default="")
+        merged = max((e[3] for e in entries if e[1] == MERGED and e[3] > since), default=since)
+        return [e for e in entries if e[1].startswith(APPENDED) and (e[3] > merged or e[1] == MERGED and e[3] > since)]
+
     def appended_count(self, name: str) -> int:
         """Folders appended to ``name`` since its newest full version."""
-        return sum(1 for e in self._entries() if e[0] == name and e[1].startswith(APPENDED))
+        return len(self._appended(name))
 
     def table_paths(self, name: str) -> list[str]:
         """Folders of the current version of ``name``: its newest full version and
         the rows appended after it."""
-        entries = [e for e in self._entries() if e[0] == name]
-        full = [e for e in entries if e[1] == CURRENT]
-        base_commit = full[0][3] if full else ""
-        appended = sorted(
-            (e for e in entries if e[1].startswith(APPENDED) and e[3] > base_commit), key=lambda e: e[3]
-        )
-        return [e[2] for e in full] + [e[2] for e in appended]
+        full = [e for e in self._entries() if e[0] == name and e[1] == CURRENT]
+        return [e[2] for e in full + self._appended(name)]
 
     def table(self, name: str) -> DataFrame:
         """Current version of ``name``."""

@@ -34,10 +34,14 @@ def start_crawl_stream(
     markers_folder: str,
     seed: str | None,
     location: str,
-    captioner: enrich.Captioner = enrich.describe_captioner,
+    captioner: enrich.Captioner,
+    extractor: enrich.Extractor | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run a full refresh for every crawl marker arriving in ``markers_folder``."""
+    """Run a full refresh for every crawl marker arriving in ``markers_folder``.
+
+    ``captioner`` captions new content.  ``extractor`` is asked about every file still
+    without metadata; without one, the reply log of ``seed`` is used."""
     wh = stream_warehouse(spark, location)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -52,6 +56,7 @@ def start_crawl_stream(
                 m["run_ts"],
                 crawl=m["listing_folder"],
                 captioner=captioner,
+                extractor=extractor,
                 markers=[(DONE_MARKER, m["crawl_id"], m["listing_folder"])],
             )
 
@@ -67,10 +72,15 @@ def start_crawl_stream(
 
 
 def stream_catalog_refresh(
-    spark: SparkSession, markers_folder: str, seed: str | None, root: str | None = None
+    spark: SparkSession,
+    markers_folder: str,
+    seed: str | None,
+    root: str | None = None,
+    captioner: enrich.Captioner = enrich.describe_captioner,
+    extractor: enrich.Extractor | None = None,
 ) -> DataFrame:
-    """Process every crawl marker available now; returns the summary of every
-    refresh the stream has run so far."""
+    """Process every crawl marker available now, by default as a dry run that only
+    describes previews; returns the summary of every refresh the stream has run so far."""
     location = stream_root(spark, root, "catalog_refresh", markers_folder)
-    start_crawl_stream(spark, markers_folder, seed, location).awaitTermination()
+    start_crawl_stream(spark, markers_folder, seed, location, captioner, extractor).awaitTermination()
     return stream_warehouse(spark, location).history("refresh_summary")

@@ -12,11 +12,6 @@ os.environ.setdefault("TZ", "UTC")
 os.environ["PYTHONPATH"] = os.pathsep.join([str(REPO), os.environ.get("PYTHONPATH", "")])
 
 
-def data_dir(scale: str) -> str:
-    """Folder of the test tables at one scale (``sf0.001``, ``sf0.01``, ``odd``...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mediahouse.functions.ranking import global_position
 from mediahouse.operators import captions as cap
 from mediahouse.operators import enrich, listing, metadata, reports, sync
+from mediahouse.operators.enrich import describe_captioner
 from mediahouse.plans.captions import run_caption_update
 from mediahouse.plans.catalog import run_catalog_sync
 from mediahouse.plans.common import Inputs
@@ -354,7 +355,7 @@ def test_no_selection_fails(spark, root):
     folder = write_folder(spark, tempfile.mkdtemp(dir=root), caption_configs=[(1, "m", "p")])
     wh = Warehouse(spark, f"{root}/wh")
     with pytest.raises(NoCaptionConfiguration):
-        run_caption_update(Inputs(spark, seed=folder, wh=wh), wh, RUN)
+        run_caption_update(Inputs(spark, seed=folder, wh=wh), wh, RUN, describe_captioner)
 
 
 # -- distributed positions ----------------------------------------------------------------
@@ -442,7 +443,7 @@ def test_csv_listing_keeps_newlines_and_declared_types(spark, root):
 
 
 def test_backlog_skip_list(spark):
-    from conftest import data_dir
+    from datasets import data_dir
     from mediahouse.plans import metadata as pm
 
     folder = data_dir("sf0.001")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from mediahouse.plans import captions, catalog, metadata, reports
 from test_reference_sql import READ_ONLY
 

@@ -2,7 +2,7 @@
 against the batch refresh."""
 
 from compare import assert_same_rows
-from conftest import data_dir
+from datasets import data_dir
 from mediahouse.operators import captions as cap
 from mediahouse.operators import metadata as md
 from mediahouse.plans import catalog, refresh

@@ -47,7 +47,7 @@ def test_report_run_is_replaced_not_added(spark, root):
 
 
 def test_report_jobs_rerun_adds_no_rows(spark, root):
-    from conftest import data_dir
+    from datasets import data_dir
     from mediahouse.plans import reports
 
     folder = data_dir("sf0.001")
