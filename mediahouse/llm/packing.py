@@ -19,22 +19,25 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import registry
 
 from mediahouse.functions.checkpoints import checkpointed
 
 # How the byte-level vocabularies split a text into words before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encodings: dict[str, tiktoken.Encoding] = {}
-
 
 def encoding(ranks: str) -> tiktoken.Encoding:
-    """Tokenizer of a rank file (base64 token and rank per line), loaded once per process."""
-    if ranks not in _encodings:
+    """Tokenizer of a rank file (base64 token and rank per line).
+
+    It is kept in the tokenizer library's own table, which lives as long as the Python
+    process, so a worker loads the file once for all its tasks."""
+    loaded = registry.ENCODINGS
+    if ranks not in loaded:
         with open(ranks, "rb") as lines:
             merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[ranks] = tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-    return _encodings[ranks]
+        loaded[ranks] = tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return loaded[ranks]
 
 
 def tokens(text: str, ranks: str, end: int) -> np.ndarray:
