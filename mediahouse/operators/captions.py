@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mediahouse.operators.metadata import with_previews
+
 
 def latest_caption(captions: DataFrame) -> DataFrame:
     """Newest caption per hash: greatest ``create_ts``, then ``caption_conf_id``,
@@ -51,29 +53,24 @@ def current_caption_conf(configs: DataFrame, selections: DataFrame) -> DataFrame
 def pending_by_hash(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Uncaptioned previewed content, one row per hash.
 
-    Columns ``hash, abs_filename`` (greatest path by code point), ``preview`` (its
-    preview) and ``files`` (previewed rows of the hash).  Previewed files and
-    caption hashes are grouped together by hash and a group is kept when it
-    holds no caption: one shuffle whose rows are combined per hash on the map
-    side, so a hash shared by many files or captions never lands whole in one
-    task (an anti-join would shuffle every file row by hash).
+    Columns ``hash, abs_filename`` (greatest path by code point) and ``files``
+    (previewed rows of the hash).  Previewed files and caption hashes are grouped
+    together by hash and a group is kept when it holds no caption: one shuffle
+    whose rows are combined per hash on the map side, so a hash shared by many
+    files or captions never lands whole in one task (an anti-join would shuffle
+    every file row by hash).
     """
     files = metadata.where(F.col("preview").isNotNull()).select(
-        "hash", "abs_filename", "preview", F.lit(1).alias("file"), F.lit(False).alias("captioned")
+        "hash", "abs_filename", F.lit(1).alias("file"), F.lit(False).alias("captioned")
     )
     captioned = captions.select(
-        "hash",
-        F.lit(None).cast("string").alias("abs_filename"),
-        F.lit(None).cast("binary").alias("preview"),
-        F.lit(0).alias("file"),
-        F.lit(True).alias("captioned"),
+        "hash", F.lit(None).cast("string").alias("abs_filename"), F.lit(0).alias("file"), F.lit(True).alias("captioned")
     )
     return (
         files.unionByName(captioned)
         .groupBy("hash")
         .agg(
             F.max("abs_filename").alias("abs_filename"),
-            F.max_by("preview", "abs_filename").alias("preview"),
             F.sum("file").cast("long").alias("files"),
             F.max("captioned").alias("captioned"),
         )
@@ -83,8 +80,9 @@ def pending_by_hash(metadata: DataFrame, captions: DataFrame) -> DataFrame:
 
 
 def caption_backlog(metadata: DataFrame, captions: DataFrame) -> DataFrame:
-    """Hashes with a preview and no caption, with their representative file."""
-    return pending_by_hash(metadata, captions).select("hash", "preview", "abs_filename")
+    """Hashes with a preview and no caption, with their representative file.  Previews
+    are fetched by path once the files are chosen."""
+    return with_previews(pending_by_hash(metadata, captions), metadata).select("hash", "preview", "abs_filename")
 
 
 def collection_caption_backlog(
@@ -109,7 +107,10 @@ def caption_backlog_page(metadata: DataFrame, captions: DataFrame, n: int = 5) -
     whole_page = Window.partitionBy()
     full = F.count(F.lit(1)).over(whole_page) >= n
     enough_files = F.sum("files").over(whole_page) >= n
-    return page.select("hash", "preview", "abs_filename", (full | enough_files).alias("has_more_pages"))
+    page = page.withColumn("has_more_pages", full | enough_files)
+    # The page is at most n rows, so it goes to the previews.
+    found = with_previews(F.broadcast(page), metadata)
+    return found.select("hash", "preview", "abs_filename", "has_more_pages").orderBy("hash").limit(n)
 
 
 def caption_append(captions: DataFrame, generated: DataFrame, conf_id: int, run_ts) -> tuple[DataFrame, DataFrame]:

@@ -42,3 +42,17 @@ def log_audit(tree: DataFrame, log: DataFrame, metadata: DataFrame) -> DataFrame
         joined.select("abs_filename", F.explode(issues).alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def file_standings(tree: DataFrame, metadata: DataFrame, captions: DataFrame, log: DataFrame) -> DataFrame:
+    """Where every catalog file stands: ``abs_filename, type, hash`` (NULL before
+    enrichment), ``captioned`` (its content has a caption) and the log's time stamps."""
+    captioned = captions.select("hash").distinct().withColumn("captioned", F.lit(True))
+    stamps = ["tree_add_ts", "metadata_add_ts", "caption_add_ts"]
+    return (
+        tree.select("abs_filename", "type")
+        .join(metadata.select("abs_filename", "hash"), "abs_filename", "left")
+        .join(log.select("abs_filename", *stamps), "abs_filename", "left")
+        .join(captioned, "hash", "left")
+        .select("abs_filename", "type", "hash", F.coalesce("captioned", F.lit(False)).alias("captioned"), *stamps)
+    )

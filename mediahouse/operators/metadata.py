@@ -71,6 +71,14 @@ def metadata_backlog_page(backlog: DataFrame, n: int = METADATA_PAGE) -> DataFra
     )
 
 
+def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``files`` that have metadata (``abs_filename``), with their stored ``preview``.
+
+    Previews are by far the largest values, so jobs choose their files by keys first
+    and join previews last, by path."""
+    return files.join(metadata.select("abs_filename", "preview"), "abs_filename")
+
+
 def decode_replies(replies: DataFrame) -> DataFrame:
     """One row per reply: ``abs_filename, received_ts, hash, exif, preview, error``."""
     d = decoded_reply(F.col("status"), F.col("body")).alias("d")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediahouse.functions.exif import shutter_count, with_camera_tags
-from mediahouse.functions.joins import spread_join
 from mediahouse.functions.paths import (
     directory,
     dot_suffixes,
@@ -25,6 +24,7 @@ from mediahouse.functions.paths import (
     upper_kind,
 )
 from mediahouse.operators.captions import latest_caption
+from mediahouse.operators.metadata import with_previews
 
 COLLECTION = "collection"
 
@@ -83,15 +83,14 @@ def collection_videos(tree: DataFrame, zone: str = COLLECTION) -> DataFrame:
     )
 
 
-def collection_images(
+def image_facts(
     tree: DataFrame,
     metadata: DataFrame,
     captions: DataFrame,
     zone: str = COLLECTION,
     captions_view: DataFrame | None = None,
 ) -> DataFrame:
-    """Still images of a zone with preview, latest caption, EXIF and camera tags,
-    enriched or not.
+    """Still images of a zone with latest caption, EXIF and camera tags, enriched or not.
 
     ``captions_view`` replaces the latest-caption view (one ``hash, caption`` per
     hash by default); pass :func:`caption_versions` output for the historical
@@ -102,12 +101,10 @@ def collection_images(
     )
     latest = captions_view if captions_view is not None else latest_caption(captions)
     latest = latest.select("hash", F.col("caption").alias("latest_caption"))
-    # Keys first: the caption lookup by hash moves no preview bytes, and a hash
-    # shared by a large share of the files is spread over several tasks.
+    # A hash shared by a large share of the files is a skewed partition, which
+    # adaptive execution splits.
     joined = images.join(metadata.select("abs_filename", "hash", "exif"), "abs_filename", "left")
-    joined = spread_join(joined, latest, "hash", salt_from="abs_filename", how="left")
-    # Previews, the only blobs, are attached last, in one join by path.
-    joined = joined.join(metadata.select("abs_filename", "preview"), "abs_filename", "left")
+    joined = joined.join(latest, "hash", "left")
     return with_camera_tags(
         joined, names=("exif_body_sn", "exif_body_maker", "exif_body_model", "_shutter")
     ).select(
@@ -115,7 +112,6 @@ def collection_images(
         F.col("relative_path").alias("rel_filename"),
         short_filename("abs_filename").alias("short_filename"),
         directory("abs_filename").alias("directory"),
-        "preview",
         "latest_caption",
         "exif",
         "exif_body_sn",
@@ -124,6 +120,20 @@ def collection_images(
     )
 
 
+def collection_images(
+    tree: DataFrame,
+    metadata: DataFrame,
+    captions: DataFrame,
+    zone: str = COLLECTION,
+    captions_view: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`image_facts` with the preview of each image, attached last and by path."""
+    facts = image_facts(tree, metadata, captions, zone, captions_view)
+    return facts.join(metadata.select("abs_filename", "preview"), "abs_filename", "left").select(
+        *facts.columns[:4], "preview", *facts.columns[4:]
+    )
+
+
 def _literal_ilike(c, term: str):
     """``c`` contains ``term``, ignoring case per character; ``%`` and ``_`` are literal.
 
@@ -144,9 +154,7 @@ def image_search(
     still match by path."""
     by_caption = F.coalesce(_literal_ilike(F.col("latest_caption"), caption_term), F.lit(False))
     by_path = _literal_ilike(F.col("rel_filename"), path_term)
-    return images.where(by_caption | by_path).select(
-        "abs_filename", "rel_filename", "short_filename", "directory", "preview", "latest_caption", "exif"
-    )
+    return images.where(by_caption | by_path)
 
 
 def collection_no_preview(tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION) -> DataFrame:
@@ -295,15 +303,16 @@ def collection_duplicates(
 
     ``cnt`` is the zone count of the hash and ``delete`` starts out false.  The
     rows are ordered by ``cnt`` descending, then hash and path.  The most
-    duplicated hash is by definition the hottest key, so the join back to the
-    files spreads every hash over several tasks.  ``ordered=False`` skips the
+    duplicated hash is by definition the hottest key; only paths are joined by it,
+    and adaptive execution splits its partition.  ``ordered=False`` skips the
     presentation sort (a shuffle of every preview) when the rows are stored
     and sorted by their reader.
     """
     dups = duplicate_hashes(tree, metadata, zone, files)
-    rows = spread_join(
-        metadata.select("abs_filename", "hash", "preview"), dups, "hash", salt_from="abs_filename"
-    ).select("abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete"))
+    copies = metadata.select("abs_filename", "hash").join(dups, "hash")
+    rows = with_previews(copies, metadata).select(
+        "abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete")
+    )
     return rows.orderBy(*duplicates_order()) if ordered else rows
 
 

@@ -89,15 +89,15 @@ def run_caption_update(
 
     Each hash is requested once, in ``partitions`` parallel tasks; the results are
     written once and feed the new caption rows (``create_ts = run_ts``), the log
-    stamp on each captioned hash's representative path, the run summary and,
+    stamp on each captioned hash's representative path, the run's counts and,
     with ``rounds``, the page round of every hash.  Failed hashes get no caption
-    and stay in the backlog.  Everything is published in one commit.
+    and stay in the backlog; ``caption_results`` keeps their errors.  Everything is published in one commit.
     """
     conf_id, conf = selected_conf(t)
     metadata, captions, log = t["media_metadata"], t["image_captions"], t["file_log"]
     commit = wh.new_commit()
-    backlog = cap.caption_backlog(metadata, captions)
-    requests = enrich.caption_requests(backlog, conf)
+    backlog = cap.pending_by_hash(metadata, captions)
+    requests = enrich.caption_requests(cap.caption_backlog(metadata, captions), conf)
     results_path = wh.stage("caption_results", enrich.call_captioner(requests, captioner, partitions), commit)
     results = wh.read_path(results_path)
     ok = results.where(F.col("caption").isNotNull())
@@ -106,7 +106,6 @@ def run_caption_update(
     summary = results.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("caption").isNull()).alias("failed"),
-        F.sort_array(F.collect_list(F.when(F.col("caption").isNull(), F.col("hash")))).alias("failed_hashes"),
     )
     history = {"caption_summary": summary}
     if rounds:

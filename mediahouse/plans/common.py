@@ -20,7 +20,8 @@ class Inputs:
 
     A table comes from the warehouse when it has been published there, else from
     the ``seed`` folder (one ``<table>.parquet`` each).  The zone listings come
-    from ``crawl`` (same layout), defaulting to the seed folder.
+    from ``crawl``, a folder of the same layout (by default the seed folder) or
+    DataFrames by zone.
     """
 
     def __init__(
@@ -28,7 +29,7 @@ class Inputs:
         spark: SparkSession,
         seed: str | None = None,
         wh: Warehouse | None = None,
-        crawl: str | None = None,
+        crawl: str | dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.seed = TableFolder(spark, seed) if seed else None
@@ -48,6 +49,8 @@ class Inputs:
 
     def listings(self) -> dict[str, DataFrame]:
         """The three zone listings of the crawl, keyed by zone."""
+        if isinstance(self.crawl, dict):
+            return self.crawl
         return {
             zone: listing_scan(self.spark, f"{self.crawl.rstrip('/')}/{table}.parquet")
             for zone, table in LISTING_TABLES.items()

@@ -112,7 +112,8 @@ def run_metadata_update(
     else:
         tables["media_metadata"] = metadata.unionByName(added)
     history = {
-        "enrich_summary": md.enrich_summary(backlog, stored),
+        # The failed paths are a table of their own, never one array.
+        "enrich_summary": md.enrich_summary(backlog, stored).select("total", "failed"),
         "enrich_failures": md.enrich_failures(backlog, stored, replies),
     }
     if rounds:

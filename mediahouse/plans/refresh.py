@@ -8,18 +8,20 @@ failed before, and the reports replace their rows for that run time.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediahouse.operators import enrich
-from mediahouse.plans.captions import run_caption_update
-from mediahouse.plans.catalog import run_catalog_sync
+from mediahouse.operators import enrich, lifecycle
+from mediahouse.operators.sync import SyncConflict
+from mediahouse.plans.captions import caption_update, run_caption_update
+from mediahouse.plans.catalog import catalog_sync, run_catalog_sync
 from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, warehouse
-from mediahouse.plans.metadata import run_metadata_update
+from mediahouse.plans.metadata import metadata_update, run_metadata_update
 from mediahouse.plans.reports import run_mart_refresh
-from mediahouse.sources.warehouse import Warehouse
+from mediahouse.sources.tables import ZONES
+from mediahouse.sources.warehouse import Warehouse, run_key
 
 SUMMARY_COLUMNS = (
     "new_files",
@@ -31,6 +33,10 @@ SUMMARY_COLUMNS = (
     "captions_failed",
 )
 
+HISTORY_SCHEMA = (
+    "crawl_ts timestamp, refused boolean, new_files long, vanished_files long, stored long, failed long, captioned long"
+)
+
 
 def run_full_refresh(
     spark: SparkSession,
@@ -38,13 +44,14 @@ def run_full_refresh(
     wh: Warehouse,
     run_ts: datetime,
     captioner: enrich.Captioner,
-    crawl: str | None = None,
+    crawl: str | dict[str, DataFrame] | None = None,
     partitions: int = enrich.DEFAULT_PARTITIONS,
     markers: list[tuple[str, str, str]] | None = None,
     extractor: enrich.Extractor | None = None,
+    replies: DataFrame | None = None,
 ) -> DataFrame:
-    """Sync the catalog with ``crawl``, enrich the metadata backlog (from the reply
-    log, or by calling ``extractor``), caption new content, then refresh the six
+    """Sync the catalog with ``crawl``, enrich the metadata backlog (from
+    ``replies``, by default the reply log, or by calling ``extractor``), caption new content, then refresh the six
     reports and publish them with a one-row summary of the run (plus any
     ``markers``) in the last commit.  Tables not yet in the
     warehouse are read from ``seed``.  Returns the summary row."""
@@ -53,7 +60,7 @@ def run_full_refresh(
         return Inputs(spark, seed=seed, wh=wh, crawl=crawl)
 
     synced = run_catalog_sync(state(), wh, run_ts)
-    enriched = run_metadata_update(state(), wh, run_ts, extractor=extractor, partitions=partitions)
+    enriched = run_metadata_update(state(), wh, run_ts, replies, extractor=extractor, partitions=partitions)
     captioned = run_caption_update(state(), wh, run_ts, captioner, partitions)
 
     read = wh.read_path
@@ -86,3 +93,58 @@ def full_refresh(
     captioner; returns its summary."""
     wh = warehouse(spark, root, "full_refresh", folder)
     return run_full_refresh(spark, folder, wh, run_ts, enrich.describe_captioner)
+
+
+def staged_refresh(
+    spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
+) -> DataFrame:
+    """Sync, enrich, caption and report as separate jobs, each on the tables the earlier
+    ones published; returns where every file of the final catalog stands.  A job that
+    fails stops the ones after it."""
+    place = warehouse(spark, root, "staged_refresh", folder).root
+    for job in (catalog_sync, metadata_update, caption_update):
+        job(spark, folder, run_ts, root=place)
+    wh = Warehouse(spark, place)
+    t = Inputs(spark, seed=folder, wh=wh)
+    run_mart_refresh(t, wh, run_ts)
+    return lifecycle.file_standings(t["media_tree"], t["media_metadata"], t["image_captions"], t["file_log"])
+
+
+def refresh_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the library once per complete crawl, oldest first, and return the history
+    of what each refresh did.
+
+    A crawl that would break the catalog's key is refused: it changes nothing, its
+    counts are NULL, and later crawls still run.  Crawls already in the history are
+    not run again.
+    """
+    wh = warehouse(spark, root, "refresh_summary", folder)
+    t = Inputs(spark, seed=folder)
+    # One row per crawl, each of which is a whole refresh below.
+    times = [r[0] for r in t["crawls"].select(F.unix_micros("crawl_ts")).distinct().collect()]
+    for micros in sorted(times):
+        run_ts = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+        if wh.has_entry("refresh_summary", run_key(run_ts)):
+            continue
+        listed = t["crawl_listings"].where(F.col("crawl_ts") == F.lit(run_ts))
+        crawl = {zone: listed.where(F.col("type") == zone) for zone in ZONES}
+        replies = t["extractor_replies"].where(F.col("received_ts") <= F.lit(run_ts))
+        try:
+            run_full_refresh(spark, folder, wh, run_ts, enrich.describe_captioner, crawl, replies=replies)
+        except SyncConflict:
+            refused = spark.range(1).select(
+                F.lit(run_ts).cast("timestamp").alias("run_ts"),
+                *(F.lit(None).cast("long").alias(c) for c in SUMMARY_COLUMNS),
+            )
+            wh.publish(history={"refresh_summary": refused}, run_ts=run_ts)
+    if not times:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return wh.history("refresh_summary").select(
+        F.col("run_ts").alias("crawl_ts"),
+        F.col("catalog_files").isNull().alias("refused"),
+        "new_files",
+        "vanished_files",
+        F.col("metadata_stored").alias("stored"),
+        F.col("metadata_failed").alias("failed"),
+        F.col("captions_added").alias("captioned"),
+    )

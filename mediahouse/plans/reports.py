@@ -180,10 +180,14 @@ def image_search(
     """Collection images whose latest caption or relative path mentions a subject;
     by default birds, in English captions or Russian folder names."""
     t = source(spark, folder)
-    return reports.image_search(
-        reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"]),
-        caption_term,
-        path_term,
+    metadata = t["media_metadata"]
+    found = reports.image_search(
+        reports.image_facts(t["media_tree"], metadata, t["image_captions"]), caption_term, path_term
+    )
+    # Few images match, so the previews are cut down to theirs before the outer join.
+    previews = metadata.select("abs_filename", "preview").join(found.select("abs_filename"), "abs_filename", "left_semi")
+    return found.join(previews, "abs_filename", "left").select(
+        "abs_filename", "rel_filename", "short_filename", "directory", "preview", "latest_caption", "exif"
     )
 
 

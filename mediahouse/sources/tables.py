@@ -90,6 +90,12 @@ EXTRACTOR_REPLIES = _schema(
     ("received_ts", TS, False),
 )
 
+# Crawls that ended, and what each crawl listed in all zones together.
+CRAWLS = _schema(("crawl_ts", TS, False))
+CRAWL_LISTINGS = _schema(
+    *[(f.name, f.dataType, f.nullable) for f in LISTING.fields], ("type", S, False), ("crawl_ts", TS, False)
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "listing_collection": LISTING,
     "listing_archive": LISTING,
@@ -103,6 +109,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "file_deleted_log": FILE_DELETED_LOG,
     "extension_history": EXTENSION_HISTORY,
     "extractor_replies": EXTRACTOR_REPLIES,
+    "crawls": CRAWLS,
+    "crawl_listings": CRAWL_LISTINGS,
 }
 
 # Declared keys (used by the constraint audit).

@@ -396,42 +396,13 @@ def test_extractor_called_once_per_backlog_path(spark, root):
     assert set(stored) == {f"{C}/x/ok1.jpg", f"{C}/x/ok2.jpg", f"{C}/x/done.jpg"}
     assert bytes(stored[f"{C}/x/ok1.jpg"]["preview"]) == b"\x00\x01"
     summary = spark.read.parquet(out["enrich_summary"]).first()
-    assert (summary["total"], summary["failed"], summary["failed_paths"]) == (3, 1, [f"{C}/x/fail.jpg"])
+    assert (summary["total"], summary["failed"]) == (3, 1)
     failures = [tuple(r)[:2] for r in spark.read.parquet(out["enrich_failures"]).collect()]
     assert failures == [(f"{C}/x/fail.jpg", "status 503")]
     log = {r["abs_filename"]: r for r in wh.table("file_log").collect()}
     assert log[f"{C}/x/ok1.jpg"]["hash"] == "h-1.jpg" and log[f"{C}/x/fail.jpg"]["metadata_add_ts"] is None
 
 
-def test_spread_join_equals_plain_join_and_splits_hot_keys(spark):
-    from mediahouse.functions.joins import spread_join
-
-    large = spark.range(0, 20000).select(
-        F.concat(F.lit("/p"), F.col("id").cast("string")).alias("abs_filename"),
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("hash"),
-    )
-    per_key = spark.createDataFrame([("hot", 1), ("1", 2), ("2", 3), ("nowhere", 4)], "hash string, v int")
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, spread_join(large, per_key, "hash", "abs_filename", how).select("abs_filename", "hash", "v").collect()))
-        want = sorted(map(tuple, large.join(per_key, "hash", how).select("abs_filename", "hash", "v").collect()))
-        assert got == want, how
-    # measure the shuffled join itself: no broadcast, no adaptive re-planning
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        tasks = (
-            spread_join(large, per_key, "hash", "abs_filename")
-            .where(F.col("hash") == "hot")
-            .groupBy(F.spark_partition_id().alias("task"))
-            .count()
-            .collect()
-        )
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert len(tasks) > 1
-
-
 def test_csv_listing_keeps_newlines_and_declared_types(spark, root):
     from mediahouse.sources.tables import LISTING, listing_scan
 
@@ -476,5 +447,6 @@ def test_unreachable_services_fail_rows_not_jobs(spark, root):
     assert paths(wh.table("media_metadata")) == [f"{C}/x/b.jpg"]
     caps = run_caption_update(Inputs(spark, seed=folder, wh=wh), wh, RUN, captioner=http_captioner(url, timeout=2), partitions=2)
     summary = spark.read.parquet(caps["caption_summary"]).first()
-    assert (summary["total"], summary["failed"], summary["failed_hashes"]) == (1, 1, ["hb"])
+    assert (summary["total"], summary["failed"]) == (1, 1)
+    assert [r["hash"] for r in spark.read.parquet(caps["caption_results"]).collect()] == ["hb"]
     assert wh.read_path(caps["caption_new_rows"]).count() == 0

@@ -7,9 +7,18 @@ import re
 import pytest
 
 from datasets import data_dir
+from mediahouse.operators.captions import pending_by_hash
+from mediahouse.operators.reports import collection_duplicates
 from mediahouse.plans import captions, catalog, metadata, reports
+from mediahouse.plans.common import source
 from test_reference_sql import READ_ONLY
 
+
+def duplicates_unsorted(spark, folder):
+    t = source(spark, folder)
+    return collection_duplicates(t["media_tree"], t["media_metadata"], ordered=False)
+
+
 # Queries whose only nested-loop join is against a one-row frame.
 ONE_ROW_CROSS = {"caption_requests", "library_counts"}
 
@@ -59,7 +68,6 @@ def test_latest_caption_combines_before_shuffle(spark):
 
 def test_backlog_rounds_avoid_single_partition_window(spark):
     from mediahouse.operators.metadata import backlog_rounds, metadata_backlog
-    from mediahouse.plans.common import source
 
     t = source(spark, data_dir("sf0.01"))
     plan = plan_of(backlog_rounds(metadata_backlog(t["media_tree"], t["media_metadata"])))
@@ -74,23 +82,34 @@ def test_backlog_is_an_anti_join(spark):
     assert "left anti" in plan.lower() or "LeftAnti" in plan
 
 
-def test_previews_cross_one_shuffle_in_the_images_report(spark):
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.collection_images,
+        reports.image_search,
+        captions.caption_backlog,
+        captions.collection_caption_backlog,
+        captions.caption_backlog_page,
+        captions.caption_requests,
+        duplicates_unsorted,
+    ],
+)
+def test_previews_are_shuffled_by_path_only(spark, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_of(reports.collection_images(spark, data_dir("sf0.01")))
+        plan = plan_of(job(spark, data_dir("sf0.01")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: ([^\n]*)", plan)
     assert exchanges
-    assert sum("preview" in cols for cols in exchanges) == 1
+    moved = [how for columns, how in exchanges if re.search(r"\bpreview#", columns)]
+    assert len(moved) <= 1
+    assert all(how.startswith("hashpartitioning(abs_filename#") for how in moved)
 
 
 def test_uncaptioned_hashes_need_no_join(spark):
-    from mediahouse.operators.captions import caption_backlog
-    from mediahouse.plans.common import source
-
     t = source(spark, data_dir("sf0.01"))
-    plan = plan_of(caption_backlog(t["media_metadata"], t["image_captions"]))
+    plan = plan_of(pending_by_hash(t["media_metadata"], t["image_captions"]))
     assert "Join" not in plan
