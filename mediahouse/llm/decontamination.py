@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediahouse.functions.checkpoints import checkpointed
+
 # Letters, digits and everything beyond ASCII belong to words; all else separates them.
 _WORD_BYTES = bytes(
     b if b >= 128 or chr(b).isdigit() or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32
@@ -114,38 +116,54 @@ def _merge(results: list[dict]) -> dict:
     }
 
 
-def benchmark_passages(text: Column | str, benchmark: DataFrame, window: int = 10, max_rows: int = 20_000) -> Column:
-    """Column ``struct<words, hits, items, spans>``.
+def _search(text: Column | str, items: list[tuple], window: int) -> Column:
+    tables: list[PatternTable] = []
+
+    @F.arrow_udf(_SCHEMA)
+    def searched(texts: pa.Array) -> pa.Array:
+        if items and not tables:
+            tables.extend(pattern_tables(items, window))
+        return pa.array([find_items(t or b"", tables) for t in texts.cast(pa.binary()).to_pylist()], _RESULT)
+
+    return searched(text)
+
+
+def benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_bytes: int = 4 << 20
+) -> DataFrame:
+    """``row, found`` for every row of ``documents`` (``doc_id``, ``text``): the row with all
+    its columns, and ``struct<words, hits, items, spans>``.
 
     ``words`` counts the text's words, ``hits`` those inside any run of ``window``
     consecutive words of an item (an item of fewer words counts whole), ``items``
     lists the items found and ``spans`` the word ranges hit.  Null texts have no
     words; null items match nothing.
 
-    Every task holds the search tables of at most ``max_rows`` items at a time; a
-    larger benchmark is searched part by part, so memory stays bounded.
+    Search tables take some fifty times the memory of their items' texts.  A benchmark
+    of more than about ``max_bytes`` is searched part by part, each in its own pass over
+    the documents, so that neither a task nor the driver ever holds more than one part.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-    parts = max(1, -(-items.count() // max_rows))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = [_search(text, [tuple(r) for r in items.where(part == i).collect()], window) for i in range(parts)]
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_bytes))
+    row = F.struct("*").alias("row")
     if parts == 1:
-        return found[0]
+        return documents.select(row, _search("text", [tuple(r) for r in items.collect()], window).alias("found"))
+
+    # Rows with equal keys hold equal texts.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    hits = None
+    for i in range(parts):
+        held = [tuple(r) for r in items.where(part == i).collect()]
+        found = documents.select(key, _search("text", held, window).alias("found")).where("found.hits > 0")
+        found = checkpointed(found.dropDuplicates(["key"]))
+        hits = found if hits is None else hits.unionByName(found)
+    hits = hits.groupBy(F.col("key").alias("of")).agg(F.collect_list("found").alias("hits"))
 
     @F.arrow_udf(_SCHEMA)
     def merged(results: pa.Array) -> pa.Array:
         return pa.array([_merge(r) for r in results.to_pylist()], _RESULT)
 
-    return merged(F.array(*found))
-
-
-def _search(text: Column | str, items: list[tuple], window: int) -> Column:
-    tables: list[PatternTable] = []
-
-    @F.arrow_udf(_SCHEMA)
-    def searched(texts: pa.Array) -> pa.Array:
-        if items and not tables:
-            tables.extend(pattern_tables(items, window))
-        return pa.array([find_items(t or b"", tables) for t in texts.cast(pa.binary()).to_pylist()], _RESULT)
-
-    return searched(text)
+    counted = documents.select(row, key, F.array(_search("text", [], window)).alias("counted"))
+    results = F.concat("counted", F.coalesce("hits", F.array()))
+    return counted.join(hits, counted["key"].eqNullSafe(hits["of"]), "left").select("row", merged(results).alias("found"))

@@ -149,16 +149,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items every document holds, and how many of its words are theirs."""
-    found = benchmark_passages("text", _table(spark, folder, "benchmark"))
-    return (
-        _table(spark, folder, "documents")
-        .select("doc_id", found.alias("found"))
-        .select(
-            "doc_id",
-            F.col("found.words").alias("n_words"),
-            F.col("found.hits").alias("n_hit"),
-            F.size("found.items").cast("long").alias("n_items"),
-            F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
-            (F.col("found.hits") > 0).alias("contaminated"),
-        )
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return benchmark_passages(documents, _table(spark, folder, "benchmark")).select(
+        "row.doc_id",
+        F.col("found.words").alias("n_words"),
+        F.col("found.hits").alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
+        (F.col("found.hits") > 0).alias("contaminated"),
     )

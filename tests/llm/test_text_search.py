@@ -38,15 +38,15 @@ def test_benchmark_in_parts_gives_the_same(spark):
     items = [(1, "quick brown fox jumps over the lazy dog near the river"), (2, "carry old boats"), (2, None), (3, "")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     once, parts = (
-        docs.select("doc_id", benchmark_passages("text", benchmark, max_rows=n).alias("f")).select("doc_id", "f.*").collect()
-        for n in (100, 1)
+        benchmark_passages(docs, benchmark, max_bytes=n).select("row.doc_id", "row.text", "found.*").collect()
+        for n in (1000, 25)
     )
-    assert once == parts
+    assert sorted(once, key=str) == sorted(parts, key=str)
     assert [r["items"] for r in once][:6] == [["1"], ["1"], [], [], [], ["2"]]
     assert once[5].hits == 3 * 4000 and once[0].spans == [(1, 12)]
     empty = benchmark.limit(0)
-    assert all(r.f.hits == 0 for r in docs.select(benchmark_passages("text", empty).alias("f")).collect())
-    assert no_documents(spark).select(benchmark_passages("text", benchmark)).count() == 0
+    assert all(r.found.hits == 0 for r in benchmark_passages(docs, empty).collect())
+    assert benchmark_passages(no_documents(spark), benchmark).count() == 0
 
 
 def _plain_spans(text):
