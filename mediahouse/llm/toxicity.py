@@ -44,12 +44,13 @@ def training_sample(
 
     Labels are drawn by a hash of their document's id, so the sample is the same on
     every run, and only the texts drawn leave their place.  Rows without a text or a
-    label are left out.
+    label are left out.  A number that many rows share is drawn with one text only.
     """
-    known = labels.select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    known = labels.select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label")).where("label in (0, 1)").distinct()
     drawn = known.orderBy(F.xxhash64("of"), "of", "label").limit(max_documents)
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_length)
-    rows = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["of"]).select("doc_id", "text", "label").collect()
+    texts = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["of"])
+    rows = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label").collect()
     return list({row.text: (row.text, row.label) for row in sorted(rows)}.values())
 
 
