@@ -22,48 +22,48 @@ class NoCaptionConfiguration(RuntimeError):
     """No captioning configuration is selected (or the selected id is unknown)."""
 
 
-def latest_caption(spark: SparkSession, folder: str) -> DataFrame:
+def latest_caption(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Newest caption of each content hash."""
-    return cap.latest_caption(source(spark, folder)["image_captions"])
+    return cap.latest_caption(source(spark, folder, root)["image_captions"])
 
 
-def caption_versions(spark: SparkSession, folder: str) -> DataFrame:
+def caption_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One caption per hash and creation time."""
-    return cap.caption_versions(source(spark, folder)["image_captions"])
+    return cap.caption_versions(source(spark, folder, root)["image_captions"])
 
 
-def current_conf_selection(spark: SparkSession, folder: str) -> DataFrame:
+def current_conf_selection(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Configuration id of the newest selection event."""
-    return cap.current_conf_selection(source(spark, folder)["caption_selections"])
+    return cap.current_conf_selection(source(spark, folder, root)["caption_selections"])
 
 
-def current_caption_conf(spark: SparkSession, folder: str) -> DataFrame:
+def current_caption_conf(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Model and prompt of the selected configuration."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return cap.current_caption_conf(t["caption_configs"], t["caption_selections"])
 
 
-def caption_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def caption_backlog(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Uncaptioned previewed content, one representative file per hash."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return cap.caption_backlog(t["media_metadata"], t["image_captions"])
 
 
-def collection_caption_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def collection_caption_backlog(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Uncaptioned previewed content of the collection zone."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return cap.collection_caption_backlog(t["media_tree"], t["media_metadata"], t["image_captions"])
 
 
-def caption_backlog_page(spark: SparkSession, folder: str, n: int = CAPTION_PAGE) -> DataFrame:
+def caption_backlog_page(spark: SparkSession, folder: str, n: int = CAPTION_PAGE, root: str | None = None) -> DataFrame:
     """First ``n`` hashes of the caption backlog with the more-pages flag."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return cap.caption_backlog_page(t["media_metadata"], t["image_captions"], n)
 
 
-def caption_requests(spark: SparkSession, folder: str) -> DataFrame:
+def caption_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The model request of every backlog hash under the current configuration."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     conf = cap.current_caption_conf(t["caption_configs"], t["caption_selections"])
     return enrich.caption_requests(cap.caption_backlog(t["media_metadata"], t["image_captions"]), conf)
 

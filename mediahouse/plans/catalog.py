@@ -33,46 +33,46 @@ def admitted_listing(spark: SparkSession, folder: str) -> DataFrame:
     return listing.admitted_listing(source(spark, folder).listings())
 
 
-def listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def listing_conflicts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Admitted paths listed with more than one distinct row (checked before a sync)."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return listing.listing_conflicts(listing.admitted_listing(t.listings()), t["media_tree"])
 
 
-def new_files(spark: SparkSession, folder: str) -> DataFrame:
+def new_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Admitted rows whose path the catalog does not hold yet."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return sync.new_files(listing.admitted_listing(t.listings()), t["media_tree"])
 
 
-def vanished_files(spark: SparkSession, folder: str) -> DataFrame:
+def vanished_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Catalog paths the admitted crawl no longer lists."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return sync.vanished_files(t["media_tree"], listing.admitted_listing(t.listings()))
 
 
-def path_parts(spark: SparkSession, folder: str) -> DataFrame:
+def path_parts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """File name and folder of each catalog path."""
-    return reports.path_parts(source(spark, folder)["media_tree"])
+    return reports.path_parts(source(spark, folder, root)["media_tree"])
 
 
-def file_extension(spark: SparkSession, folder: str) -> DataFrame:
+def file_extension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Extension of each catalog path as the reports count it."""
-    return reports.file_types(source(spark, folder)["media_tree"])
+    return reports.file_types(source(spark, folder, root)["media_tree"])
 
 
-def moved_files(spark: SparkSession, folder: str) -> DataFrame:
+def moved_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Files the crawl shows moved between zones (same relative path, other zone)."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     admitted = listing.admitted_listing(t.listings())
     tree = t["media_tree"]
     vanished_rows = tree.join(sync.vanished_files(tree, admitted), "abs_filename", "left_semi")
     return sync.moved_files(sync.new_files(admitted, tree), vanished_rows)
 
 
-def log_audit(spark: SparkSession, folder: str) -> DataFrame:
+def log_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Paths where the lifecycle log disagrees with the catalog or the metadata."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return lifecycle.log_audit(t["media_tree"], t["file_log"], t["media_metadata"])
 
 

@@ -47,6 +47,15 @@ class Inputs:
             raise LookupError(f"no source for table {name}")
         return self.seed[name]
 
+    def extension_history(self) -> DataFrame:
+        """Extension counts over time: the stored history and every report run published since."""
+        stored = self["extension_history"]
+        try:
+            runs = self.wh.history("files_by_extension") if self.wh else None
+        except LookupError:
+            runs = None
+        return stored.unionByName(runs) if runs else stored
+
     def listings(self) -> dict[str, DataFrame]:
         """The three zone listings of the crawl, keyed by zone."""
         if isinstance(self.crawl, dict):
@@ -57,9 +66,10 @@ class Inputs:
         }
 
 
-def source(spark: SparkSession, folder: str) -> Inputs:
-    """The input tables of a job: one ``<table>.parquet`` per table in ``folder``."""
-    return Inputs(spark, seed=folder)
+def source(spark: SparkSession, folder: str, root: str | None = None) -> Inputs:
+    """The tables of a job that publishes nothing: those that other jobs published under
+    ``root``, if given, and the rest from ``folder`` (one ``<table>.parquet`` each)."""
+    return Inputs(spark, seed=folder, wh=Warehouse(spark, root) if root else None)
 
 
 def state(spark: SparkSession, folder: str, wh: Warehouse, root: str | None) -> Inputs:

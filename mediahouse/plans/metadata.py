@@ -19,17 +19,23 @@ from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, wareh
 from mediahouse.sources.warehouse import Warehouse
 
 
-def metadata_backlog(spark: SparkSession, folder: str, skip: Iterable[str] | DataFrame | None = None) -> DataFrame:
+def metadata_backlog(
+    spark: SparkSession, folder: str, skip: Iterable[str] | DataFrame | None = None, root: str | None = None
+) -> DataFrame:
     """Catalog files still waiting for a hash, EXIF and preview, minus ``skip``."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return md.metadata_backlog(t["media_tree"], t["media_metadata"], md.skip_frame(spark, skip))
 
 
 def metadata_backlog_page(
-    spark: SparkSession, folder: str, n: int = md.METADATA_PAGE, skip: Iterable[str] | DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    n: int = md.METADATA_PAGE,
+    skip: Iterable[str] | DataFrame | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The first ``n`` paths of the metadata backlog, with the more-pages flag."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"], md.skip_frame(spark, skip))
     return md.metadata_backlog_page(backlog, n)
 
@@ -39,32 +45,32 @@ def metadata_decode(spark: SparkSession, folder: str) -> DataFrame:
     return md.decode_replies(source(spark, folder)["extractor_replies"])
 
 
-def exif_fields(spark: SparkSession, folder: str) -> DataFrame:
+def exif_fields(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Camera tags of each stored EXIF document."""
-    return reports.exif_fields(source(spark, folder)["media_metadata"])
+    return reports.exif_fields(source(spark, folder, root)["media_metadata"])
 
 
-def enrich_summary(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Attempted and failed paths of an enrichment run over the whole backlog."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"])
     # The summary joins from the backlog, so replies for other paths drop out
     # there; the backlog is computed once.
     return md.enrich_summary(backlog, md.earliest_usable(md.decode_replies(t["extractor_replies"])))
 
 
-def enrich_failures(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_failures(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Backlog paths an enrichment run leaves unresolved, with their last error."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     backlog = md.metadata_backlog(t["media_tree"], t["media_metadata"])
     replies = t["extractor_replies"]
     return md.enrich_failures(backlog, md.stored_from_replies(backlog, replies), replies)
 
 
-def metadata_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert of the stored rows (EXIF text compacted) plus the replies for
     paths without metadata, with the action taken per path."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     incoming = md.normalized_incoming(t["media_metadata"], t["extractor_replies"])
     return md.metadata_upsert(t["media_metadata"], incoming)
 

@@ -75,7 +75,7 @@ def run_reports(
 
 def _published(spark: SparkSession, folder: str, name: str, run_ts: datetime, root: str | None) -> DataFrame:
     wh = warehouse(spark, root, "reports", folder)
-    paths = run_reports(source(spark, folder), wh, run_ts, (name,))
+    paths = run_reports(source(spark, folder, root), wh, run_ts, (name,))
     return wh.read_path(paths[name])
 
 
@@ -126,7 +126,7 @@ def run_mart_refresh(
 def mart_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
     """Refresh all six reports together; returns the rows each one produced."""
     wh = warehouse(spark, root, "reports", folder)
-    paths = run_mart_refresh(source(spark, folder), wh, run_ts)
+    paths = run_mart_refresh(source(spark, folder, root), wh, run_ts)
     counts = [
         wh.read_path(paths[name]).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
         for name in HISTORY_REPORTS + (DUPLICATES_REPORT,)
@@ -140,46 +140,50 @@ def mart_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RU
 # -- read-only views -----------------------------------------------------------------
 
 
-def duplicate_hashes(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_hashes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Hashes held by more than one collection file."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return reports.duplicate_hashes(t["media_tree"], t["media_metadata"])
 
 
-def camera_stats(spark: SparkSession, folder: str) -> DataFrame:
+def camera_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Files and shutter-count range per camera body, whole library."""
-    return reports.camera_stats(source(spark, folder)["media_metadata"])
+    return reports.camera_stats(source(spark, folder, root)["media_metadata"])
 
 
-def collection_camera_stats(spark: SparkSession, folder: str) -> DataFrame:
+def collection_camera_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Files and shutter-count range per camera body, collection zone."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return reports.collection_camera_stats(t["media_tree"], t["media_metadata"])
 
 
-def directory_counts(spark: SparkSession, folder: str, index: int = 5) -> DataFrame:
+def directory_counts(spark: SparkSession, folder: str, index: int = 5, root: str | None = None) -> DataFrame:
     """Collection files per path element ``index`` (the top folder under the zone
     root by default) with the sorted file list."""
-    return reports.directory_counts(source(spark, folder)["media_tree"], index)
+    return reports.directory_counts(source(spark, folder, root)["media_tree"], index)
 
 
-def collection_videos(spark: SparkSession, folder: str) -> DataFrame:
+def collection_videos(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Video files of the collection."""
-    return reports.collection_videos(source(spark, folder)["media_tree"])
+    return reports.collection_videos(source(spark, folder, root)["media_tree"])
 
 
-def collection_images(spark: SparkSession, folder: str) -> DataFrame:
+def collection_images(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Still images of the collection with preview, latest caption and camera tags."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"])
 
 
 def image_search(
-    spark: SparkSession, folder: str, caption_term: str = "bird", path_term: str = "птиц"
+    spark: SparkSession,
+    folder: str,
+    caption_term: str = "bird",
+    path_term: str = "птиц",
+    root: str | None = None,
 ) -> DataFrame:
     """Collection images whose latest caption or relative path mentions a subject;
     by default birds, in English captions or Russian folder names."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     metadata = t["media_metadata"]
     found = reports.image_search(
         reports.image_facts(t["media_tree"], metadata, t["image_captions"]), caption_term, path_term
@@ -191,24 +195,24 @@ def image_search(
     )
 
 
-def collection_no_preview(spark: SparkSession, folder: str) -> DataFrame:
+def collection_no_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Enriched collection files without a preview."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return reports.collection_no_preview(t["media_tree"], t["media_metadata"])
 
 
-def latest_extension_counts(spark: SparkSession, folder: str) -> DataFrame:
+def latest_extension_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Newest count and time per extension from report history."""
-    return reports.latest_extension_counts(source(spark, folder)["extension_history"])
+    return reports.latest_extension_counts(source(spark, folder, root).extension_history())
 
 
-def unexpected_files(spark: SparkSession, folder: str) -> DataFrame:
+def unexpected_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Unexpected extensions from report history with the files that carry them."""
-    t = source(spark, folder)
-    return reports.unexpected_files(t["extension_history"], t["media_tree"])
+    t = source(spark, folder, root)
+    return reports.unexpected_files(t.extension_history(), t["media_tree"])
 
 
-def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Violations of declared keys, required columns and references."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return audit.constraint_audit({name: t[name] for name in audit.AUDITED})

@@ -32,15 +32,15 @@ def edited_files(spark: SparkSession, folder: str, root: str | None = None) -> D
     return edited
 
 
-def trash_review(spark: SparkSession, folder: str) -> DataFrame:
+def trash_review(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """For each file in the trash: does its content survive in another zone?"""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return review.trash_review(t["media_tree"], t["media_metadata"])
 
 
-def library_history(spark: SparkSession, folder: str) -> DataFrame:
+def library_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Files added, enriched, captioned, deleted, live and waiting, month by month."""
-    t = source(spark, folder)
+    t = source(spark, folder, root)
     return review.library_history(t["file_log"], t["file_deleted_log"])
 
 
