@@ -1,11 +1,14 @@
 """Toxicity by multiple-instance learning.
 
 Only whole documents are labelled, but it is single sentences that offend.  Every
-sentence gets its own probability from the words it holds, and a document is
+sentence gets its own probability from the known words it holds, and a document is
 toxic unless all of its sentences are harmless (noisy-or)::
 
     p(document) = 1 - product over sentences of (1 - p(sentence))
 
+Sentences with the same known words are the same evidence and count once, and so do
+all sentences without any.  A document's score thus does not rise with its length.
+
 Fitting that product to the document labels teaches the sentence scores, which
 then also point at the sentences to blame.
 """
@@ -54,8 +57,10 @@ def training_sample(
     return list({row.text: (row.text, row.label) for row in sorted(rows)}.values())
 
 
-def _sentence_words(text: str) -> list[set[str]]:
-    return [set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)]
+def _evidence(text: str, known) -> list[frozenset[str]]:
+    """The different sets of known words that sentences hold, and the empty set."""
+    found = (frozenset(known & set(WORD.findall(s.lower()))) for s in SENTENCE.findall(text))
+    return list(dict.fromkeys([frozenset(), *found]))
 
 
 def _informative(sample: list[tuple[str, int]], share: float, least: int, most: int) -> list[str]:
@@ -92,11 +97,11 @@ def fit_toxicity(
         return ToxicityModel(-12.0 if not len(labels) or labels[0] == 0 else 12.0, {})
     words = _informative(sample, labels.mean(), min_documents, vocabulary)
     index = {w: i for i, w in enumerate(words)}
-    # Numbers of the document of each sentence, and of each known word in a sentence.
+    # Numbers of the document of each piece of evidence, and of each known word in it.
     of, found = [], []
     for number, (text, _) in enumerate(sample):
-        for held in _sentence_words(text):
-            found += [(len(of), index[w]) for w in held & index.keys()]
+        for held in _evidence(text, index.keys()):
+            found += [(len(of), index[w]) for w in held]
             of.append(number)
     document = np.array(of, dtype=np.int64)
     sentence, word = np.array(found, dtype=np.int64).reshape(-1, 2).T
@@ -125,15 +130,15 @@ def fit_toxicity(
 def assess(text: str, model: ToxicityModel, blame: float = 0.5) -> dict:
     """Score of one text and its sentences that reach ``blame`` by themselves."""
     weights, known = model.weights, model.weights.keys()
-    usual = float(np.logaddexp(0, model.bias))
-    total, blamed = 0.0, []
+    total, blamed, seen = float(np.logaddexp(0, model.bias)), [], set()
     for match in SENTENCE.finditer(text):
-        hits = known & set(WORD.findall(match.group().lower()))
+        hits = frozenset(known & set(WORD.findall(match.group().lower())))
         if not hits:
-            total += usual
             continue
         z = model.bias + sum(weights[w] for w in sorted(hits))
-        total += float(np.logaddexp(0, z))
+        if hits not in seen:
+            seen.add(hits)
+            total += float(np.logaddexp(0, z))
         score = float(1 / (1 + np.exp(-z)))
         if score >= blame:
             blamed.append({"start": match.start(), "end": match.end(), "score": score})

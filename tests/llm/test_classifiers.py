@@ -4,7 +4,7 @@ import numpy as np
 from llm_rows import no_documents, odd_documents
 
 from mediahouse.llm.quality import QualityModel, encode, fit_quality, learn_quality, quality
-from mediahouse.llm.toxicity import assess, fit_toxicity, learn_toxicity, toxicity
+from mediahouse.llm.toxicity import ToxicityModel, assess, fit_toxicity, learn_toxicity, toxicity
 
 WORDS = [a + b for a in ("ra", "lo", "mi", "tu", "ke", "so") for b in ("n", "rt", "st", "lm", "v", "d", "p")]
 
@@ -36,6 +36,18 @@ def test_toxicity_learns_sentences_from_document_labels():
     assert [text[s["start"] : s["end"]] for s in found] == [" You fopdoodle tust!"]
 
 
+def test_length_alone_is_not_toxic():
+    model = fit_toxicity(_toxic_sample(1))
+    draw = random.Random(4)
+    # One word that hardly leans to toxic texts is in every tenth sentence.
+    hint = ToxicityModel(model.bias, model.weights | {"perhaps": 0.5})
+    for size in (1_000, 10_000, 100_000):
+        lines = [" ".join(draw.choices(WORDS, k=8)) + " perhaps" * (i % 10 == 0) for i in range(size)]
+        assert assess(". ".join(lines), model)["score"] < 0.5
+        assert assess(". ".join(lines), hint)["score"] < 0.5
+        assert assess(". ".join([*lines, "You fopdoodle"]), hint)["score"] > 0.5
+
+
 def test_toxicity_of_one_label_or_none():
     assert assess("any", fit_toxicity([]))["score"] < 0.5
     assert assess("any", fit_toxicity([("a", 1), ("b", 1)]))["score"] > 0.5
