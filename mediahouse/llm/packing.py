@@ -10,6 +10,8 @@ until the emptiest ones run dry and are dropped.
 from __future__ import annotations
 
 import base64
+import os
+import re
 import zlib
 from itertools import combinations
 
@@ -20,11 +22,15 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import registry
+from tokenizers import Tokenizer
 
 from mediahouse.functions.checkpoints import checkpointed
 
 # How the byte-level vocabularies split a text into words before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in a row that the rank file's tokenizer surely splits; it breaks down at
+# about a million characters.
+LONGEST_SPACE = 500_000
 
 
 def encoding(ranks: str) -> tiktoken.Encoding:
@@ -40,10 +46,22 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return loaded[ranks]
 
 
+def _has_long_space(text: str) -> bool:
+    return len(text) > LONGEST_SPACE and any(len(m[0]) > LONGEST_SPACE for m in re.finditer(r"\s+", text))
+
+
 def tokens(text: str, ranks: str, end: int) -> np.ndarray:
     """Ids of a text as unsigned 32-bit numbers, closed by ``end``.  Strings that look
-    like special tokens are ordinary text."""
-    ids = encoding(ranks).encode_ordinary(text)
+    like special tokens are ordinary text.
+
+    Texts with very long white space are encoded with the same vocabulary's ``.json``
+    file, which lies beside the rank file: slower, but without a limit."""
+    if _has_long_space(text):
+        whole = Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+        whole.encode_special_tokens = True
+        ids = whole.encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoding(ranks).encode_ordinary(text)
     ids.append(end)
     return np.array(ids, dtype="<u4")
 

@@ -19,6 +19,12 @@ def test_tokens_equal_the_published_tokenizer():
         assert tokens(text, rank_file(), 2).tolist() == [*other.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_tokens_of_very_long_white_space():
+    short, long = (tokens("a" + " " * n + "b <|endoftext|>", rank_file(), 2).tolist() for n in (400_000, 1_200_000))
+    assert short[0] == long[0] and short[-8:] == long[-8:] and len(long) > 2 * len(short)
+    assert tokens("\n" * 1_200_000 + "b", rank_file(), 2)[-1] == 2
+
+
 def test_cut_covers_the_document():
     assert cut(10, 4) == [(0, 2), (2, 4), (6, 4)] and cut(8, 4) == [(0, 4), (4, 4)] and cut(3, 4) == [(0, 3)]
 
