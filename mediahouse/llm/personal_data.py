@@ -57,6 +57,10 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _is_iban(account: str) -> bool:
+    return 15 <= len(account) <= 34 and mod97(account)
+
+
 def _emails(text: str):
     # Starting from each "@" keeps long runs of address characters linear.
     past = 0
@@ -89,10 +93,15 @@ def _phones(text: str):
 
 
 def _ibans(text: str):
-    for match in _IBAN.finditer(text):
-        account = match.group().replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield match.span()
+    at = 0
+    while match := _IBAN.search(text, at):
+        # Capitals and numbers that follow an account look like more groups of it.
+        found = match.group()
+        while found and not _is_iban(found.replace(" ", "")):
+            found = found.rpartition(" ")[0]
+        at = match.start() + (len(found) or 2)
+        if found:
+            yield match.start(), at
 
 
 def _ssns(text: str):

@@ -90,8 +90,18 @@ def test_checksums_and_context():
     assert redact("Write to a@b.org or +49 30 1234567!") == "Write to [EMAIL] or [PHONE]!"
 
 
+def test_accounts_before_capitals_and_numbers():
+    # Example numbers of the account standard.
+    spanish, german = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"
+    for after in ("", " EUR", " BANK", " 12", " BANK CODE 7", "."):
+        assert redact(f"Pay {spanish}{after}") == f"Pay [IBAN]{after}"
+        assert redact(f"Pay {spanish.replace(' ', '')}{after}") == f"Pay [IBAN]{after}"
+    assert redact(f"{spanish} {german} {spanish}") == "[IBAN] [IBAN] [IBAN]"
+    assert redact(f"AB12 CDEF GHIJ {spanish}") == "AB12 CDEF GHIJ [IBAN]"
+
+
 def test_personal_data_in_long_runs_is_fast():
-    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 100_000, "A1" * 100_000):
+    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 100_000, "A1" * 100_000, "AB12 " * 60_000):
         find_personal_data(text)
 
 
