@@ -25,7 +25,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
-_NEAR = 40  # characters before a span in which context words count
+_NEAR = 40  # characters before and after a span in which context words count
 # Words that speak for a kind of data, and words that speak for something else.
 _SUPPORT = {
     "email": re.compile(r"(?i)mail|contact|write to"),
@@ -35,6 +35,7 @@ _SUPPORT = {
     "iban": re.compile(r"(?i)iban|account|bank|transfer"),
     "ssn": re.compile(r"(?i)\bssn\b|social security"),
 }
+# The latter are labels, which stand before their number.
 _AGAINST = re.compile(r"(?i)version|isbn|order no|invoice no|part no|example")
 _BASE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
 
@@ -116,8 +117,9 @@ def find_personal_data(text: str) -> list[dict]:
     spans = []
     for kind in KINDS:
         for start, end in _FIND[kind](text):
-            near = text[max(0, start - _NEAR) : start]
-            score = _BASE[kind] + 0.3 * bool(_SUPPORT[kind].search(near)) - 0.3 * bool(_AGAINST.search(near))
+            before, after = text[max(0, start - _NEAR) : start], text[end : end + _NEAR]
+            support = _SUPPORT[kind].search(before) or _SUPPORT[kind].search(after)
+            score = _BASE[kind] + 0.3 * bool(support) - 0.3 * bool(_AGAINST.search(before))
             if kind in KINDS[:4] or score >= KEEP:
                 spans.append({"kind": kind, "start": start, "end": end, "score": min(1.0, max(0.0, round(score, 2)))})
     return spans

@@ -100,6 +100,13 @@ def test_accounts_before_capitals_and_numbers():
     assert redact(f"AB12 CDEF GHIJ {spanish}") == "AB12 CDEF GHIJ [IBAN]"
 
 
+def test_context_after_a_number_counts():
+    # Made-up numbers.
+    assert redact("123-45-6789 (SSN)") == "[SSN] (SSN)"
+    assert redact("123-45-6789 is my social security number") == "[SSN] is my social security number"
+    assert redact("123-45-6789 " + "and so on " * 5 + "SSN").startswith("123-45-6789")
+
+
 def test_personal_data_in_long_runs_is_fast():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 100_000, "A1" * 100_000, "AB12 " * 60_000):
         find_personal_data(text)
