@@ -3,13 +3,20 @@
 Texts are split into sentences and every run of several consecutive sentences is
 hashed.  A run that occurs anywhere else too is a repeated passage; its first
 occurrence stays and the sentences of all others are removed.
+
+Passages may also begin and end inside of sentences.  Runs of ``_RUN`` words are
+therefore hashed as well, from the word with the smallest hash among every ``_WINDOW``
+neighbours.  The words themselves decide where such runs begin, so any passage of
+``_RUN + _WINDOW - 1`` words holds the same run wherever it stands.
 """
 
 from __future__ import annotations
 
 import re
 from functools import partial
+from itertools import accumulate, compress
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -18,6 +25,7 @@ from pyspark.sql import functions as F
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 _WORD = re.compile(r"\S+")
 _LONGEST = 16  # words; longer sentences count as several, so that a run stays short
+_RUN, _WINDOW = 35, 16  # words; passages of 50 words are always found
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -38,26 +46,68 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     return found
 
 
+def _last(sizes: list[int], first: int, length: int, least_words: int) -> int | None:
+    """End of the run of ``length`` sentences that begins with sentence ``first``, or None
+    if it has fewer than ``least_words`` words."""
+    end = first + length
+    count = sum(sizes[first:end])
+    return end if end <= len(sizes) and count >= least_words else None
+
+
+def word_runs(words: list[str]) -> list[int]:
+    """Numbers of the words with which runs of ``_RUN`` words begin."""
+    if len(words) < _RUN:
+        return []
+    hashes = np.fromiter(map(_hash, words), np.uint64, len(words))
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, _WINDOW).argmin(axis=1)
+    starts = np.unique(smallest + np.arange(len(smallest)))
+    return starts[starts <= len(words) - _RUN].tolist()
+
+
 def runs(text: str, length: int, least_words: int) -> tuple[list[int], list[int]]:
-    """Number of the first sentence, and hash, of every run of ``length`` sentences."""
+    """Place and hash of every run.  The place is twice the number of the first sentence,
+    or, for runs of words, twice the number of the first word plus one."""
     parts = sentences(text)
     lines = [" ".join(words) for _, _, words in parts]
     sizes = [len(words) for _, _, words in parts]
-    starts = [i for i in range(len(parts) - length + 1) if sum(sizes[i : i + length]) >= least_words]
+    places, hashes = [], []
+    for i in range(len(parts) - length + 1):
+        end = _last(sizes, i, length, least_words)
+        if end is None:
+            continue
+        places.append(2 * i)
+        hashes.append(_hash("\n".join(lines[i:end])))
+    words = [word for _, _, part in parts for word in part]
+    for i in word_runs(words):
+        places.append(2 * i + 1)
+        hashes.append(_hash(" ".join(words[i : i + _RUN])))
     # Signed, as Spark has no unsigned numbers.
-    return starts, [_hash("\n".join(lines[i : i + length])) - (1 << 63) for i in starts]
+    return places, [h - (1 << 63) for h in hashes]
 
 
-def without(text: str, starts: list[int], length: int) -> tuple[str, list[dict]]:
-    """The text without the sentences of the runs at ``starts``, and the spans removed."""
+def without(text: str, places: list[int], length: int, least_words: int) -> tuple[str, list[dict]]:
+    """The text without the runs at ``places``, and the spans removed."""
     parts = sentences(text)
+    sizes = [len(words) for _, _, words in parts]
+    first = [0, *accumulate(sizes)]
+    change = np.zeros(first[-1] + 1, dtype=np.int64)
+    for place in places:
+        i = place // 2
+        start, end = (i, i + _RUN) if place % 2 else (first[i], first[_last(sizes, i, length, least_words)])
+        change[start] += 1
+        change[end] -= 1
+    removed = np.cumsum(change) > 0
     gone: list[dict] = []
-    for i in sorted({j for start in starts for j in range(start, start + length)}):
-        start, end, _ = parts[i]
-        if gone and gone[-1]["end"] == start:
-            gone[-1]["end"] = end
-        else:
-            gone.append({"start": start, "end": end})
+    for number, (begin, stop, words) in zip(first, parts):
+        inside = removed[number : number + len(words)]
+        if not inside.any():
+            continue
+        starts = [begin, *[w.start() for w in _WORD.finditer(text, begin, stop)][1:]]
+        for start, end in compress(zip(starts, [*starts[1:], stop]), inside):
+            if gone and gone[-1]["end"] == start:
+                gone[-1]["end"] = end
+            else:
+                gone.append({"start": start, "end": end})
     edges = [0, *(e for span in gone for e in (span["start"], span["end"])), len(text)]
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), gone
 
@@ -67,10 +117,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
     cut from the original.
 
     A passage is repeated if a run of ``length`` consecutive sentences with at least
-    ``least_words`` words occurs more than once, in one document or several.  Its
-    first occurrence, by ``doc_id`` and place, stays.  Letter case and white space do
-    not count.  Rows equal in ``doc_id`` and text are the same document and all stay
-    alike.  Null texts stay null.
+    ``least_words`` words occurs more than once, in one document or several.
+    So is any passage of 50 words, whatever its sentences.  Its first occurrence, by
+    ``doc_id`` and place, stays.  Letter case and white space do not count.  Rows equal
+    in ``doc_id`` and text are the same document and all stay alike.  Null texts stay null.
     """
 
     @F.arrow_udf("struct<starts:array<int>,hashes:array<bigint>>")
@@ -87,13 +137,13 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
         .select(
             F.col("run.hashes").alias("hash"),
             "doc_id",
-            # Sentence number, then checksum, in one sortable number.
+            # Place in the text, then checksum, in one sortable number.
             (F.shiftleft(F.col("run.starts").cast("long"), 32) + F.col("checksum")).alias("place"),
         )
     )
     first = F.min(F.struct("doc_id", "place"))
-    repeated = places.groupBy("hash").agg(first.alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
-    repeated = repeated.where("first != last").select("hash", "first")
+    repeated = places.groupBy("hash").agg(first.alias("first"), F.count("*").alias("times"))
+    repeated = repeated.where("times > 1").select("hash", "first")
     extra = places.join(repeated, "hash").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
     cuts = (
         extra.select(
@@ -110,7 +160,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
     @F.arrow_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
     def cleaned(texts: pa.Array, starts: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), starts.to_pylist())
-        kept = (without(t, s, length) if s else (t, []) for t, s in rows)
+        kept = (without(t, s, length, least_words) if s else (t, []) for t, s in rows)
         return pa.array([{"text": t, "removed": gone} for t, gone in kept], result)
 
     same = texts["doc_id"].eqNullSafe(cuts["of"]) & (texts["checksum"] == cuts["of_checksum"])

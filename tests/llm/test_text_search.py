@@ -4,7 +4,7 @@ import re
 from llm_rows import LONG, no_documents, odd_documents
 
 from mediahouse.llm.decontamination import benchmark_passages, find_items, pattern_tables
-from mediahouse.llm.passages import remove_repeated_passages, sentences
+from mediahouse.llm.passages import remove_repeated_passages, runs, sentences, without
 from mediahouse.llm.personal_data import find_personal_data, luhn, mod97, personal_data, redact, redacted
 
 
@@ -142,6 +142,26 @@ def test_long_sentences_count_as_several():
     assert "".join(text[a:b] for a, b, _ in parts) == text
 
 
+def _removed(rows):
+    """Words that stay of each text when the runs of the first are known."""
+    known = set(runs(rows[0], 3, 8)[1])
+    for text in rows[1:]:
+        places = [place for place, h in zip(*runs(text, 3, 8)) if h in known]
+        yield without(text, places, 3, 8)[0].split()
+
+
+def test_passage_inside_long_sentences_is_found_at_every_offset():
+    draw = random.Random(6)
+    pick = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    for stop in ("", "."):
+        shared = pick(51)
+        shared[20] += stop
+        texts = [" ".join([*pick(before), *shared, *pick(60)]) for before in (40, *range(70))]
+        for before, left in enumerate(_removed(texts)):
+            assert len(left) <= before + 60 + 51 - 35
+            assert len(set(left) - set(shared)) == before + 60
+
+
 def test_passages_of_odd_rows(spark):
     docs = odd_documents(spark)
     kept = remove_repeated_passages(docs).collect()
