@@ -47,10 +47,13 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
 
 
 def _last(sizes: list[int], first: int, length: int, least_words: int) -> int | None:
-    """End of the run of ``length`` sentences that begins with sentence ``first``, or None
-    if it has fewer than ``least_words`` words."""
+    """End of the run of at least ``length`` sentences and ``least_words`` words that
+    begins with sentence ``first``, or None if the text ends before."""
     end = first + length
     count = sum(sizes[first:end])
+    while count < least_words and end < len(sizes):
+        count += sizes[end]
+        end += 1
     return end if end <= len(sizes) and count >= least_words else None
 
 
@@ -74,7 +77,7 @@ def runs(text: str, length: int, least_words: int) -> tuple[list[int], list[int]
     for i in range(len(parts) - length + 1):
         end = _last(sizes, i, length, least_words)
         if end is None:
-            continue
+            break
         places.append(2 * i)
         hashes.append(_hash("\n".join(lines[i:end])))
     words = [word for _, _, part in parts for word in part]
@@ -116,8 +119,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
     """``doc_id, text, removed`` per row: the text that stays, and the character spans
     cut from the original.
 
-    A passage is repeated if a run of ``length`` consecutive sentences with at least
-    ``least_words`` words occurs more than once, in one document or several.
+    A passage is repeated if a run of ``length`` consecutive sentences, or as many more
+    as hold ``least_words`` words, occurs more than once, in one document or several.
     So is any passage of 50 words, whatever its sentences.  Its first occurrence, by
     ``doc_id`` and place, stays.  Letter case and white space do not count.  Rows equal
     in ``doc_id`` and text are the same document and all stay alike.  Null texts stay null.

@@ -162,6 +162,15 @@ def test_passage_inside_long_sentences_is_found_at_every_offset():
             assert len(set(left) - set(shared)) == before + 60
 
 
+def test_passage_of_very_short_sentences_is_removed(spark):
+    lines = "\n".join(f"item{i}" for i in range(150))
+    rows = [(1, lines), (2, lines), (3, "One.\nTwo.\nThree."), (4, "One.\nTwo.\nThree.")]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(odd_documents(spark, rows)).collect()}
+    assert found == {1: lines, 2: "", 3: rows[2][1], 4: rows[3][1]}
+    short = "\n".join(f"item{i}" for i in range(20))
+    assert list(_removed([short, short])) == [[]]
+
+
 def test_passages_of_odd_rows(spark):
     docs = odd_documents(spark)
     kept = remove_repeated_passages(docs).collect()
