@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from functools import partial
-from itertools import accumulate, compress
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 _WORD = re.compile(r"\S+")
 _LONGEST = 16  # words; longer sentences count as several, so that a run stays short
 _RUN, _WINDOW = 35, 16  # words; passages of 50 words are always found
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -57,22 +58,36 @@ def _last(sizes: list[int], first: int, length: int, least_words: int) -> int |
     return end if end <= len(sizes) and count >= least_words else None
 
 
-def word_runs(words: list[str]) -> list[int]:
-    """Numbers of the words with which runs of ``_RUN`` words begin."""
+def word_runs(words: list[str]) -> tuple[list[int], list[int]]:
+    """First word, and hash, of the runs of ``_RUN`` words."""
     if len(words) < _RUN:
-        return []
-    hashes = np.fromiter(map(_hash, words), np.uint64, len(words))
-    smallest = np.lib.stride_tricks.sliding_window_view(hashes, _WINDOW).argmin(axis=1)
-    starts = np.unique(smallest + np.arange(len(smallest)))
-    return starts[starts <= len(words) - _RUN].tolist()
+        return [], []
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+    # The smallest of 2, 4, 8 and 16 neighbours; a word starts a run if it is one of them.
+    smallest, width = hashes, 1
+    while width < _WINDOW:
+        smallest = np.minimum(smallest[:-width], smallest[width:])
+        width *= 2
+    most, width = np.concatenate([np.zeros(_WINDOW - 1, np.uint64), smallest, np.zeros(_WINDOW - 1, np.uint64)]), 1
+    while width < _WINDOW:
+        most = np.maximum(most[:-width], most[width:])
+        width *= 2
+    starts = np.flatnonzero((most == hashes)[: len(words) - _RUN + 1])
+    # Sum of the hashes, each times a power that tells its place in the run.
+    total = np.zeros(len(starts), np.uint64)
+    for i in range(_RUN):
+        total = total * _FACTOR + hashes[starts + i]
+    return starts.tolist(), total.tolist()
 
 
 def runs(text: str, length: int, least_words: int) -> tuple[list[int], list[int]]:
     """Place and hash of every run.  The place is twice the number of the first sentence,
     or, for runs of words, twice the number of the first word plus one."""
-    parts = sentences(text)
-    lines = [" ".join(words) for _, _, words in parts]
-    sizes = [len(words) for _, _, words in parts]
+    # The words of ``sentences``, without looking for where they stand.
+    split = map(str.split, SENTENCE.findall(text.lower()))
+    parts = [words[i : i + _LONGEST] for words in split for i in range(0, len(words), _LONGEST)]
+    lines = [" ".join(words) for words in parts]
+    sizes = [len(words) for words in parts]
     places, hashes = [], []
     for i in range(len(parts) - length + 1):
         end = _last(sizes, i, length, least_words)
@@ -80,10 +95,9 @@ def runs(text: str, length: int, least_words: int) -> tuple[list[int], list[int]
             break
         places.append(2 * i)
         hashes.append(_hash("\n".join(lines[i:end])))
-    words = [word for _, _, part in parts for word in part]
-    for i in word_runs(words):
-        places.append(2 * i + 1)
-        hashes.append(_hash(" ".join(words[i : i + _RUN])))
+    starts, found = word_runs(list(chain.from_iterable(parts)))
+    places += [2 * i + 1 for i in starts]
+    hashes += found
     # Signed, as Spark has no unsigned numbers.
     return places, [h - (1 << 63) for h in hashes]
 
