@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediahouse.llm.decontamination import benchmark_passages
+from mediahouse.llm.language import language, learn_languages
 from mediahouse.llm.neighbours import NeighbourIndex
 from mediahouse.llm.packing import pack_documents
 from mediahouse.llm.passages import remove_repeated_passages
@@ -76,6 +77,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them, and whether the text
+    is too unlike that language to be trusted."""
+    documents = _table(spark, folder, "documents")
+    model = learn_languages(documents.where(~held_out(4, 2)))
+    found = documents.select("doc_id", held_out(4, 2).alias("held_out"), language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.rejected")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data per document: counts by kind, all spans, and a checksum of the spans
     of the four kinds that are kept whatever their context."""
