@@ -81,7 +81,7 @@ def pattern_tables(items: Iterable[tuple[object, str | None]], window: int) -> l
         found = words((text or "").encode())
         length = min(window, len(found))
         for i in range(len(found) - length + 1 if found else 0):
-            patterns[length][tuple(found[i : i + length])].add(str(item))
+            patterns[length][tuple(found[i : i + length])].update([] if item is None else [str(item)])
     return [PatternTable(n, dict(p)) for n, p in sorted(patterns.items())]
 
 
@@ -94,7 +94,7 @@ def find_items(text: bytes, tables: list[PatternTable]) -> dict:
             hit[start : start + table.length] = True
             items |= of
     spans = []
-    if items:
+    if hit.any():
         edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
         spans = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
     return {"words": len(found), "hits": int(hit.sum()), "items": sorted(items), "spans": spans}

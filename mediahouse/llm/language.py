@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -122,19 +122,18 @@ def fit_languages(sample: list[tuple[str, str]], clusters: int = 4, slack: float
 
 
 def learn_languages(documents: DataFrame, per_language: int = 500, max_length: int = 20_000) -> LanguageModel:
-    """Learn from the ``lang`` of ``documents`` on a bounded sample: up to ``per_language``
+    """Learn from the ``lang`` of ``documents`` on a bounded sample: about ``per_language``
     texts of each language, of up to ``max_length`` characters.
 
     Texts are drawn by a hash of their ``doc_id``, so the sample is the same on every run.
     Rows without a text, an id or a language are left out, and an id that many rows share
     gives one text per language."""
-    usable = documents.where("doc_id is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    drawn = drawn.select(F.col("doc_id").alias("of"), F.col("lang").alias("language")).distinct()
-    texts = usable.select("doc_id", "lang", "text").where(F.length("text") <= max_length)
-    rows = texts.join(drawn, (F.col("doc_id") == F.col("of")) & (F.col("lang") == F.col("language")))
-    rows = rows.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("text", "lang", "doc_id")
+    usable = documents.where("doc_id is not null and lang is not null").where(F.length("text") <= max_length)
+    # One row per language.
+    shares = usable.groupBy(F.col("lang").alias("language")).agg((per_language / F.count("*")).alias("share"))
+    drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 < F.col("share")
+    texts = usable.select("doc_id", "lang", "text").join(F.broadcast(shares), F.col("lang") == F.col("language")).where(drawn)
+    rows = texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("text", "lang", "doc_id")
     return fit_languages([(row.text, row.lang) for row in sorted(rows.collect())])
 
 

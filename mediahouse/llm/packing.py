@@ -31,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # White space in a row that the rank file's tokenizer surely splits; it breaks down at
 # about a million characters.
 LONGEST_SPACE = 500_000
+# The one special token of the byte-level vocabularies, and its id.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def encoding(ranks: str) -> tiktoken.Encoding:
@@ -42,7 +44,7 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     if ranks not in loaded:
         with open(ranks, "rb") as lines:
             merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        loaded[ranks] = tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        loaded[ranks] = tiktoken.Encoding(ranks, pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
     return loaded[ranks]
 
 
@@ -51,17 +53,16 @@ def _has_long_space(text: str) -> bool:
 
 
 def tokens(text: str, ranks: str, end: int) -> np.ndarray:
-    """Ids of a text as unsigned 32-bit numbers, closed by ``end``.  Strings that look
-    like special tokens are ordinary text.
+    """Ids of a text as unsigned 32-bit numbers, closed by ``end``.  The special
+    token's string in a text gives its id.
 
     Texts with very long white space are encoded with the same vocabulary's ``.json``
     file, which lies beside the rank file: slower, but without a limit."""
     if _has_long_space(text):
         whole = Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
-        whole.encode_special_tokens = True
         ids = whole.encode(text, add_special_tokens=False).ids
     else:
-        ids = encoding(ranks).encode_ordinary(text)
+        ids = encoding(ranks).encode(text, allowed_special="all")
     ids.append(end)
     return np.array(ids, dtype="<u4")
 
@@ -73,7 +74,7 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(documents: DataFrame, ranks: str, end: int, capacity: int) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of every piece of every document."""
+    """``doc_id, piece, start, length, ids_crc32, text_hash`` of every piece of every document."""
     kind = pa.list_(
         pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
     )
@@ -90,9 +91,9 @@ def token_pieces(documents: DataFrame, ranks: str, end: int, capacity: int) -> D
         return pa.array([of(t) for t in texts.to_pylist()], kind)
 
     return (
-        documents.select("doc_id", pieces("text").alias("pieces"))
-        .select("doc_id", F.posexplode("pieces").alias("piece", "at"))
-        .select("doc_id", "piece", "at.*")
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), pieces("text").alias("pieces"))
+        .select("doc_id", "text_hash", F.posexplode("pieces").alias("piece", "at"))
+        .select("doc_id", "piece", "at.*", "text_hash")
     )
 
 
@@ -222,24 +223,28 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 8192) -> Dat
 def pack_documents(documents: DataFrame, ranks: str, end: int = 2, capacity: int = 1024) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset``.  ``ranks`` is the path of the tokenizer's rank file on every executor;
-    ``end`` closes each document.  Null and empty texts have just that one token.
+    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, text_hash,
+    sequence_id, offset``.  ``ranks`` is the path of the tokenizer's rank file on every executor;
+    ``end`` closes each document.  Null and empty texts have just that one token.  Repeated
+    rows are all packed.  An empty table gives no rows.
     """
     return pack_pieces(token_pieces(documents, ranks, end, capacity), capacity)
 
 
 def sequence_tokens(documents: DataFrame, packed: DataFrame, ranks: str, end: int = 2) -> DataFrame:
-    """``sequence_id, ids``: the token ids of each sequence of ``pack_documents``."""
+    """``sequence_id, ids``: the token ids of each sequence of ``pack_documents``.
+
+    Pieces find their text by its document's id and hash, as ids may be null or shared."""
 
     @F.arrow_udf("array<bigint>")
     def ids_of(texts: pa.Array) -> pa.Array:
         return pa.array([tokens(t or "", ranks, end).astype(np.int64) for t in texts.to_pylist()])
 
-    ids = documents.select("doc_id", ids_of("text").alias("ids"))
+    texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    ids = texts.dropDuplicates(["key"]).select("key", ids_of("text").alias("ids"))
     part = F.slice("ids", F.col("start").cast("int") + 1, F.col("length").cast("int"))
     return (
-        packed.join(ids, "doc_id")
+        packed.join(ids, F.struct("doc_id", "text_hash").eqNullSafe(F.col("key")))
         .groupBy("sequence_id")
         .agg(F.array_sort(F.collect_list(F.struct("offset", part.alias("ids")))).alias("parts"))
         .select("sequence_id", F.flatten("parts.ids").alias("ids"))

@@ -22,9 +22,24 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+# Length of a bank account number (IBAN) by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
+    "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25,
+    "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+# What follows country and check digits, by the length of the whole number.
+_ACCOUNT = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}\b") for n in set(IBAN_LENGTHS.values())}
+
 _NEAR = 40  # characters before and after a span in which context words count
 # Words that speak for a kind of data, and words that speak for something else.
 _SUPPORT = {
@@ -58,10 +73,6 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
-def _is_iban(account: str) -> bool:
-    return 15 <= len(account) <= 34 and mod97(account)
-
-
 def _emails(text: str):
     # Starting from each "@" keeps long runs of address characters linear.
     past = 0
@@ -94,15 +105,13 @@ def _phones(text: str):
 
 
 def _ibans(text: str):
-    at = 0
-    while match := _IBAN.search(text, at):
-        # Capitals and numbers that follow an account look like more groups of it.
-        found = match.group()
-        while found and not _is_iban(found.replace(" ", "")):
-            found = found.rpartition(" ")[0]
-        at = match.start() + (len(found) or 2)
-        if found:
-            yield match.start(), at
+    past = 0
+    for match in _IBAN.finditer(text):
+        length = IBAN_LENGTHS.get(match.group(1))
+        rest = _ACCOUNT[length].match(text, match.end()) if length and match.start() >= past else None
+        if rest and mod97(text[match.start() : rest.end()].replace(" ", "")):
+            past = rest.end()
+            yield match.start(), past
 
 
 def _ssns(text: str):

@@ -210,7 +210,8 @@ def near_links(codes: DataFrame, limit: int, range_size: int = 500_000) -> DataF
 
     ranks = codes.select("fingerprint", ranked("fingerprint").alias("rank"))
     shares = [i / number for i in range(1, number)]
-    bounds = np.array(ranks.approxQuantile("rank", shares, 0.1 / number), dtype=float)
+    # Spark can't answer when asked for no quantile at all.
+    bounds = np.array(ranks.approxQuantile("rank", shares, 0.1 / number) if shares else [], dtype=float)
 
     @F.arrow_udf("int")
     def range_of(values: pa.Array) -> pa.Array:

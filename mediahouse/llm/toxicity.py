@@ -6,8 +6,10 @@ toxic unless all of its sentences are harmless (noisy-or)::
 
     p(document) = 1 - product over sentences of (1 - p(sentence))
 
-Sentences with the same known words are the same evidence and count once, and so do
-all sentences without any.  A document's score thus does not rise with its length.
+Clean texts hold offending words by chance, and the longer the text the more of them.  How
+much evidence that makes per sentence is measured on clean documents that a model was not
+fitted to.  What is usual for a text's length is taken off its evidence, so length alone
+makes no document toxic.
 
 Fitting that product to the document labels teaches the sentence scores, which
 then also point at the sentences to blame.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,25 @@ _SENTENCES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("s
 _RESULT = pa.struct([("score", pa.float64()), ("sentences", _SENTENCES)])
 
 
+# Sentences less likely to be toxic than this are no evidence.
+LEAST = 0.2
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of a sentence: ``bias`` plus the weight of each known word in it."""
+    """Log-odds of a sentence: ``bias`` plus the weight of each known word in it.
+
+    ``chance`` and ``spread`` are the mean and the variance of the evidence that a sentence
+    of a clean text gives."""
 
     bias: float
     weights: dict[str, float]
+    chance: float = 0.0
+    spread: float = 0.0
+
+    def usual(self, sentences: int) -> float:
+        """Evidence that clean texts of so many sentences hardly ever exceed."""
+        return self.chance * sentences + 3 * float(np.sqrt(self.spread * sentences))
 
 
 def training_sample(
@@ -79,19 +94,9 @@ def _informative(sample: list[tuple[str, int]], share: float, least: int, most:
     return sorted((w for w, z in lean.items() if z > 3), key=lambda w: (-lean[w], w))[:most]
 
 
-def fit_toxicity(
-    sample: list[tuple[str, int]],
-    min_documents: int = 5,
-    vocabulary: int = 2000,
-    sparsity: float = 2e-4,
-    steps: int = 400,
-    rate: float = 0.1,
+def _fit(
+    sample: list[tuple[str, int]], min_documents: int, vocabulary: int, sparsity: float, steps: int, rate: float
 ) -> ToxicityModel:
-    """Fit the noisy-or of sentence scores to document labels.
-
-    ``sparsity`` is the L1 penalty that leaves chance words at exactly zero.  A
-    sample without both labels gives a model that answers with their share.
-    """
     labels = np.array([y for _, y in sample], dtype=float)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(-12.0 if not len(labels) or labels[0] == 0 else 12.0, {})
@@ -127,21 +132,57 @@ def fit_toxicity(
     )
 
 
-def assess(text: str, model: ToxicityModel, blame: float = 0.5) -> dict:
-    """Score of one text and its sentences that reach ``blame`` by themselves."""
+def fit_toxicity(
+    sample: list[tuple[str, int]],
+    min_documents: int = 5,
+    vocabulary: int = 2000,
+    sparsity: float = 2e-4,
+    steps: int = 400,
+    rate: float = 0.1,
+    folds: int = 3,
+) -> ToxicityModel:
+    """Fit the noisy-or of sentence scores to document labels.
+
+    ``sparsity`` is the L1 penalty that leaves chance words at exactly zero.  The evidence in
+    clean texts is measured with ``folds`` models, each fitted without the documents it is
+    measured on.  A sample without both labels gives a model that answers with their share.
+    """
+    settings = (min_documents, vocabulary, sparsity)
+    model = _fit(sample, *settings, steps, rate)
+    total = square = sentences = 0.0
+    for fold in range(folds if model.weights else 0):
+        other = _fit([row for i, row in enumerate(sample) if i % folds != fold], *settings, steps // 2, rate)
+        for text, y in sample[fold::folds]:
+            if not y:
+                evidence, number, _ = _evidence_of(text, other)
+                total, square, sentences = total + evidence, square + evidence**2, sentences + number
+    return replace(model, chance=total / max(sentences, 1), spread=square / max(sentences, 1))
+
+
+def _evidence_of(text: str, model: ToxicityModel) -> tuple[float, int, list[tuple[int, int, float]]]:
+    """Evidence against a text, its number of different sentences, and place and score of
+    those that give any.  A repeated sentence counts once."""
     weights, known = model.weights, model.weights.keys()
-    total, blamed, seen = float(np.logaddexp(0, model.bias)), [], set()
+    total, seen, found = 0.0, set(), []
     for match in SENTENCE.finditer(text):
-        hits = frozenset(known & set(WORD.findall(match.group().lower())))
-        if not hits:
-            continue
-        z = model.bias + sum(weights[w] for w in sorted(hits))
-        if hits not in seen:
-            seen.add(hits)
-            total += float(np.logaddexp(0, z))
-        score = float(1 / (1 + np.exp(-z)))
-        if score >= blame:
-            blamed.append({"start": match.start(), "end": match.end(), "score": score})
+        sentence = match.group()
+        hits = known & set(WORD.findall(sentence.lower()))
+        if hits:
+            z = model.bias + sum(weights[w] for w in sorted(hits))
+            score = float(1 / (1 + np.exp(-z)))
+            if score >= LEAST:
+                found.append((*match.span(), score))
+                total += float(np.logaddexp(0, z)) * (sentence not in seen)
+        seen.add(sentence)
+    return total, len(seen), found
+
+
+def assess(text: str, model: ToxicityModel, blame: float = 0.5) -> dict:
+    """Score of one text and its sentences that reach ``blame`` by themselves."""
+    evidence, number, found = _evidence_of(text, model)
+    # What speaks against every text, whatever its words, counts once.
+    total = float(np.logaddexp(0, model.bias)) + max(0.0, evidence - model.usual(number))
+    blamed = [{"start": start, "end": end, "score": score} for start, end, score in found if score >= blame]
     return {"score": -float(np.expm1(-total)), "sentences": blamed}
 
 

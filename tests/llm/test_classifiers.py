@@ -48,6 +48,33 @@ def test_length_alone_is_not_toxic():
         assert assess(". ".join([*lines, "You fopdoodle"]), hint)["score"] > 0.5
 
 
+def _doubtful_sample(seed, size=3000):
+    """Texts with words that are much more frequent in toxic ones, but occur in clean ones too."""
+    draw = random.Random(seed)
+    hints = [f"hint{i}" for i in range(40)]
+    made = []
+    for _ in range(size):
+        y = int(draw.random() < 0.2)
+        lines = _text(draw, "fopdoodle" if y and draw.random() < 0.5 else None).split(". ")
+        lines = [f"{line} {draw.choice(hints)}" if draw.random() < (0.4 if y else 0.004) else line for line in lines]
+        made.append((". ".join(lines), y))
+    return made
+
+
+def test_doubtful_sentences_do_not_add_up():
+    model = fit_toxicity(_doubtful_sample(1))
+    held_out = _doubtful_sample(2)
+    assert np.mean([(assess(t, model)["score"] >= 0.5) == y for t, y in held_out]) > 0.94
+    clean = [t for t, y in held_out if not y]
+    single = [w for w in model.weights if 0.5 < assess(f"Ran {w} mist", model)["score"]]
+    assert len(single) > 20  # in a short text, one of these words is enough
+    for seed in range(5):
+        random.Random(seed).shuffle(clean)
+        for size in (30, 300, len(clean)):
+            assert assess(" ".join(clean[:size]), model)["score"] < 0.5
+    assert assess(" ".join([*clean, *(t for t, y in held_out if y)]), model)["score"] > 0.5
+
+
 def test_toxicity_of_one_label_or_none():
     assert assess("any", fit_toxicity([]))["score"] < 0.5
     assert assess("any", fit_toxicity([("a", 1), ("b", 1)]))["score"] > 0.5

@@ -14,8 +14,7 @@ from mediahouse.llm.sharding import proportional_shards
 
 def test_tokens_equal_the_published_tokenizer():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    for text in ("", " don't  stop\n\n", "é日本 ٣٤ ² Ⅷ\x00", "<|endoftext|>", "ab" * 5000):
+    for text in ("", " don't  stop\n\n", "é日本 ٣٤ ² Ⅷ\x00", "a <|endoftext|> b", "ab" * 5000):
         assert tokens(text, rank_file(), 2).tolist() == [*other.encode(text, add_special_tokens=False).ids, 2]
 
 
@@ -61,6 +60,14 @@ def test_packed_documents_round_trip(spark):
     assert pack_documents(no_documents(spark), rank_file()).count() == 0
 
 
+def test_sequences_of_odd_rows_are_written_whole(spark):
+    # Ids are null or shared, and some rows are repeated.
+    docs = odd_documents(spark)
+    packed = pack_documents(docs, rank_file(), capacity=64)
+    written = sorted(i for r in sequence_tokens(docs, packed, rank_file()).collect() for i in r.ids)
+    assert written == sorted(i for r in docs.collect() for i in tokens(r.text or "", rank_file(), 2).tolist())
+
+
 def test_shards_match_the_mixture(spark):
     sources = ["big"] * 700 + ["mid"] * 200 + [None] * 100
     rows = spark.createDataFrame([(i, s) for i, s in enumerate(sources)], "doc_id int, source string")
@@ -77,6 +84,7 @@ def test_shards_match_the_mixture(spark):
 
 
 def test_shards_of_odd_rows(spark):
-    docs = odd_documents(spark).drop("shard")
-    assert proportional_shards(docs, "source", "doc_id", 24).count() == docs.count()
-    assert proportional_shards(no_documents(spark).drop("shard"), "source", "doc_id", 24).count() == 0
+    docs = odd_documents(spark).withColumnRenamed("rank", "SLOT")
+    dealt = proportional_shards(docs, "source", "doc_id", 24).select("shard", "slot", "score", "text").collect()
+    assert len(dealt) == docs.count() == len({r.shard for r in dealt}) and all(r.slot == 0 for r in dealt)
+    assert proportional_shards(no_documents(spark), "source", "doc_id", 24).count() == 0

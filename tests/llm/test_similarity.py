@@ -67,6 +67,13 @@ def test_components_of_chains_and_stars(spark):
     assert got == {n: r for n, r in want.items() if n != r}
 
 
+def test_links_with_a_single_core(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    codes = [5, 7, 15, 1 << 40]
+    links = near_links(spark.createDataFrame([(c,) for c in codes], "fingerprint bigint"), 2).collect()
+    assert _groups([(r.a, r.b) for r in links], codes) == {5: 5, 7: 5, 15: 5, 1 << 40: 1 << 40}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = near_duplicates(docs).collect()

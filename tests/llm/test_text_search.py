@@ -44,6 +44,10 @@ def test_benchmark_in_parts_gives_the_same(spark):
     assert sorted(once, key=str) == sorted(parts, key=str)
     assert [r["items"] for r in once][:6] == [["1"], ["1"], [], [], [], ["2"]]
     assert once[5].hits == 3 * 4000 and once[0].spans == [(1, 12)]
+    # An item without an id is searched for, but there is nothing to call it.
+    nameless = spark.createDataFrame([(None, "carry old boats")], "item_id int, text string")
+    found = {r.row.doc_id: r.found for r in benchmark_passages(docs, nameless).collect()}
+    assert found[6].hits == 3 * 4000 and found[6]["items"] == []
     empty = benchmark.limit(0)
     assert all(r.found.hits == 0 for r in benchmark_passages(docs, empty).collect())
     assert benchmark_passages(no_documents(spark), benchmark).count() == 0
@@ -100,6 +104,14 @@ def test_accounts_before_capitals_and_numbers():
     assert redact(f"AB12 CDEF GHIJ {spanish}") == "AB12 CDEF GHIJ [IBAN]"
 
 
+def test_no_accounts_in_unknown_countries_or_of_other_lengths():
+    draw = random.Random(6)
+    made = ("XQ" + "".join(draw.choices("0123456789", k=draw.randint(13, 30))) for _ in range(20_000))
+    assert not any(s["kind"] == "iban" for code in made for s in find_personal_data(code))
+    for digits in range(100):  # one of them fits the check, but Spanish numbers are longer
+        assert all(s["kind"] != "iban" for s in find_personal_data(f"ES{digits:02} 2100 0418 4502 0005"))
+
+
 def test_context_after_a_number_counts():
     # Made-up numbers.
     assert redact("123-45-6789 (SSN)") == "[SSN] (SSN)"
