@@ -113,16 +113,20 @@ def caption_backlog_page(metadata: DataFrame, captions: DataFrame, n: int = 5) -
     return found.select("hash", "preview", "abs_filename", "has_more_pages").orderBy("hash").limit(n)
 
 
-def caption_append(captions: DataFrame, generated: DataFrame, conf_id: int, run_ts) -> tuple[DataFrame, DataFrame]:
-    """New caption versions for ``generated`` (``hash, caption``) under configuration
-    ``conf_id`` stamped ``run_ts``; returns the next caption table and the new rows."""
-    rows = generated.select(
+def caption_rows(generated: DataFrame, conf_id: int, run_ts) -> DataFrame:
+    """Caption versions for ``generated`` (``hash, caption``) under configuration ``conf_id``,
+    stamped ``run_ts``."""
+    return generated.select(
         "hash",
         F.lit(conf_id).cast("long").alias("caption_conf_id"),
         "caption",
         F.lit(run_ts).cast("timestamp").alias("create_ts"),
     )
-    return captions.unionByName(rows), rows
+
+
+def caption_append(captions: DataFrame, generated: DataFrame, conf_id: int, run_ts) -> DataFrame:
+    """The caption table with the new versions of ``generated``."""
+    return captions.unionByName(caption_rows(generated, conf_id, run_ts))
 
 
 def caption_log_stamps(log: DataFrame, captioned: DataFrame, run_ts) -> DataFrame:

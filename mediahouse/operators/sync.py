@@ -5,13 +5,13 @@ not hold it and *vanished* when the admitted listing no longer does; a file
 moved between zones is one of each.  Known paths keep their stored size and
 time whatever the listing shows.
 
-Every function returns DataFrames; :func:`sync_tables` composes them into the
-next state of the four tables a sync changes.
+Every function returns DataFrames.  A sync writes only the rows that these find to be new
+or gone; :func:`tree_insert`, :func:`tree_delete`, :func:`metadata_cascade` and
+:func:`log_archive` give the whole tables after it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -96,20 +96,6 @@ def check_no_conflicts(conflicts: DataFrame) -> None:
         raise SyncConflict(f"sync refused, conflicting new paths: {shown}")
 
 
-@dataclass
-class SyncTables:
-    """Next state of the tables a sync changes, plus the deltas that produced it."""
-
-    media_tree: DataFrame
-    media_metadata: DataFrame
-    file_log: DataFrame
-    file_deleted_log: DataFrame
-    new: DataFrame
-    vanished: DataFrame
-    archived: DataFrame
-    inserted: DataFrame
-
-
 def tree_insert(tree: DataFrame, new: DataFrame) -> DataFrame:
     """The catalog with the new listing rows added (without ``snapshot_time``)."""
     return tree.unionByName(catalog_rows(new))
@@ -136,52 +122,6 @@ def log_archive(
     return log.join(vanished, "abs_filename", "left_anti"), deleted_log.unionByName(archived), archived
 
 
-def delete_tables(
-    tree: DataFrame,
-    metadata: DataFrame,
-    log: DataFrame,
-    deleted_log: DataFrame,
-    vanished: DataFrame,
-    run_ts: datetime,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Remove vanished paths from catalog, metadata and log and archive their log rows.
-
-    Returns the next tree, metadata, log and deletion log, and the archived rows.
-    """
-    log1, deleted1, archived = log_archive(log, deleted_log, vanished, run_ts)
-    return tree_delete(tree, vanished), metadata_cascade(metadata, vanished), log1, deleted1, archived
-
-
-def sync_tables(
-    tree: DataFrame,
-    metadata: DataFrame,
-    log: DataFrame,
-    deleted_log: DataFrame,
-    new: DataFrame,
-    vanished: DataFrame,
-    run_ts: datetime,
-) -> SyncTables:
-    """Delete vanished paths, then insert new ones.
-
-    ``new`` and ``vanished`` should be materialized by the caller, since each
-    feeds several of the outputs.
-    """
-    tree1, metadata1, log1, deleted1, archived = delete_tables(
-        tree, metadata, log, deleted_log, vanished, run_ts
-    )
-    inserted = catalog_rows(new)
-    return SyncTables(
-        media_tree=tree_insert(tree1, new),
-        media_metadata=metadata1,
-        file_log=log1.unionByName(log_register(new.select("abs_filename"), run_ts)),
-        file_deleted_log=deleted1,
-        new=new,
-        vanished=vanished,
-        archived=archived,
-        inserted=inserted,
-    )
-
-
 def sync_delta(admitted: DataFrame, tree: DataFrame) -> DataFrame:
     """New listing rows and vanished catalog paths from a single join.
 

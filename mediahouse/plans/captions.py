@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from mediahouse.functions.ranking import global_position
 from mediahouse.operators import captions as cap
 from mediahouse.operators import enrich
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
+from mediahouse.operators.metadata import with_previews
+from mediahouse.plans.calls import SLICE, call_in_slices
+from mediahouse.plans.common import DEFAULT_RUN_TS, Changes, Inputs, source, state, warehouse
+from mediahouse.sources.changes import CAPTIONED
 from mediahouse.sources.warehouse import Warehouse
 
 # Hashes handed to the captioner per round.
@@ -84,24 +87,27 @@ def run_caption_update(
     captioner: enrich.Captioner,
     partitions: int = enrich.DEFAULT_PARTITIONS,
     rounds: bool = False,
+    slice_size: int = SLICE,
 ) -> dict[str, str]:
     """Caption every backlog hash once with the selected configuration.
 
-    Each hash is requested once, in ``partitions`` parallel tasks; the results are
-    written once and feed the new caption rows (``create_ts = run_ts``), the log
+    Each hash is requested once, in ``partitions`` parallel tasks; the results are kept after
+    every ``slice_size`` hashes, so a run after a crash doesn't request them again.  They are written once and feed the new caption rows (``create_ts = run_ts``), the log
     stamp on each captioned hash's representative path, the run's counts and,
     with ``rounds``, the page round of every hash.  Failed hashes get no caption
     and stay in the backlog; ``caption_results`` keeps their errors.  Everything is published in one commit.
     """
     conf_id, conf = selected_conf(t)
-    metadata, captions, log = t["media_metadata"], t["image_captions"], t["file_log"]
+    metadata = t["media_metadata"]
     commit = wh.new_commit()
-    backlog = cap.pending_by_hash(metadata, captions)
-    requests = enrich.caption_requests(cap.caption_backlog(metadata, captions), conf)
-    results_path = wh.stage("caption_results", enrich.call_captioner(requests, captioner, partitions), commit)
-    results = wh.read_path(results_path)
+    backlog = wh.read_path(wh.stage("caption_backlog", cap.pending_by_hash(metadata, t["image_captions"]), commit))
+
+    def call(pending: DataFrame) -> DataFrame:
+        return enrich.call_captioner(enrich.caption_requests(with_previews(pending, metadata), conf), captioner, partitions)
+
+    results, place = call_in_slices(wh, "caption_results", backlog, "hash", call, enrich.CAPTION_RESULT, slice_size)
     ok = results.where(F.col("caption").isNotNull())
-    next_captions, new_rows = cap.caption_append(captions, ok, conf_id, run_ts)
+    new_rows = cap.caption_rows(ok, conf_id, run_ts)
     captioned_paths = backlog.join(ok.select("hash"), "hash", "left_semi").select("abs_filename")
     summary = results.agg(
         F.count(F.lit(1)).alias("total"),
@@ -117,24 +123,18 @@ def run_caption_update(
             (F.floor((F.col("position") - 1) / CAPTION_PAGE) + 1).cast("int").alias("round"),
             F.coalesce("captioned", F.lit(False)).alias("captioned"),
         )
-    tables = {
-        "file_log": cap.caption_log_stamps(log, captioned_paths, run_ts),
-        "caption_new_rows": new_rows,
-    }
-    appends = {}
-    if t.published("image_captions"):
-        appends["image_captions"] = new_rows
-    else:
-        tables["image_captions"] = next_captions
-    paths = wh.publish(
-        tables=tables,
-        appends=appends,
+    changes = Changes(t, commit)
+    changes.append("image_captions", new_rows)
+    changes.log(CAPTIONED, captioned_paths.withColumn("caption_add_ts", F.lit(run_ts).cast("timestamp")))
+    written = changes.frames()
+    return wh.publish(
+        tables=written["tables"] | {"caption_new_rows": new_rows},
+        appends=written["appends"],
         history=history,
         run_ts=run_ts,
         commit=commit,
-        staged=[("caption_results", "", results_path)],
+        staged=[("caption_results", "", place)],
     )
-    return paths
 
 
 def caption_update(

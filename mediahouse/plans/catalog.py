@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediahouse.operators import lifecycle, listing, reports, sync
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
+from mediahouse.plans.common import DEFAULT_RUN_TS, Changes, Inputs, settle, source, state, warehouse
+from mediahouse.sources.changes import ADDED, DELETED
 from mediahouse.sources.warehouse import Warehouse
 
 
@@ -100,32 +101,33 @@ def run_catalog_sync(
     with a fresh log row.  A new path with more than one distinct listed row or
     an existing log row fails the job before anything is published (the check
     runs while the tables are written, and a failed check skips the commit).
-    All changed tables are published in one commit.
+    Only new rows and vanished paths are written, in one commit.
     """
+    settle(t, wh)
     commit = wh.new_commit()
     new, vanished, delta_path = _staged_delta(wh, commit, t)
-    tree, metadata, log, deleted = (
-        t["media_tree"],
-        t["media_metadata"],
-        t["file_log"],
-        t["file_deleted_log"],
-    )
-    if not delete:
-        vanished = vanished.limit(0)
-    if not insert:
-        new = new.limit(0)
-    check = (lambda: sync.check_no_conflicts(sync.insert_conflicts(new, log))) if insert else None
-    nxt = sync.sync_tables(tree, metadata, log, deleted, new, vanished, run_ts)
-    outputs = {"media_tree": nxt.media_tree, "file_log": nxt.file_log}
+    log, changes = t["file_log"], Changes(t, commit)
+    outputs = {}
     if delete:
-        outputs["file_deleted_log"] = nxt.file_deleted_log
-        # Metadata holds the previews; it is only written anew when rows leave it.
-        if not t.published("media_metadata") or not vanished.isEmpty():
-            outputs["media_metadata"] = nxt.media_metadata
-        outputs["sync_archived"] = nxt.archived
+        archived = sync.log_archive_rows(log, vanished, run_ts)
+        changes.remove(vanished)
+        changes.log(DELETED, vanished)
+        changes.append("file_deleted_log", archived)
+        outputs["sync_archived"] = archived
     if insert:
-        outputs["sync_inserted"] = nxt.inserted
-    return wh.publish(tables=outputs, commit=commit, staged=[("sync_delta", "", delta_path)], check=check)
+        inserted = sync.catalog_rows(new)
+        changes.append("media_tree", inserted)
+        changes.log(ADDED, sync.log_register(new, run_ts))
+        outputs["sync_inserted"] = inserted
+    check = (lambda: sync.check_no_conflicts(sync.insert_conflicts(new, log))) if insert else None
+    written = changes.frames()
+    return wh.publish(
+        tables=written["tables"] | outputs,
+        appends=written["appends"],
+        commit=commit,
+        staged=[("sync_delta", "", delta_path)],
+        check=check,
+    )
 
 
 def catalog_sync(
@@ -134,8 +136,8 @@ def catalog_sync(
     """Reconcile the catalog with the crawl and publish catalog, metadata, log and
     deletion log together; returns the next catalog."""
     wh = warehouse(spark, root, "catalog", folder)
-    paths = run_catalog_sync(state(spark, folder, wh, root), wh, run_ts)
-    return wh.read("media_tree", paths["media_tree"])
+    run_catalog_sync(state(spark, folder, wh, root), wh, run_ts)
+    return wh.table("media_tree")
 
 
 def catalog_delete(

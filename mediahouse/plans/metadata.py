@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediahouse.operators import enrich, reports
 from mediahouse.operators import metadata as md
-from mediahouse.plans.common import DEFAULT_RUN_TS, Inputs, source, state, warehouse
+from mediahouse.plans.calls import SLICE, call_in_slices
+from mediahouse.plans.common import DEFAULT_RUN_TS, Changes, Inputs, source, state, warehouse
+from mediahouse.sources.changes import ENRICHED
+from mediahouse.sources.tables import EXTRACTOR_REPLIES
 from mediahouse.sources.warehouse import Warehouse
 
 
@@ -84,39 +88,36 @@ def run_metadata_update(
     markers: list[tuple[str, str, str]] | None = None,
     extractor: enrich.Extractor | None = None,
     partitions: int = enrich.DEFAULT_PARTITIONS,
+    slice_size: int = SLICE,
 ) -> dict[str, str]:
     """Enrich the whole backlog from ``replies`` (default: the reply log), or by
-    calling ``extractor`` once per backlog path in ``partitions`` parallel tasks.
+    calling ``extractor`` once per backlog path in ``partitions`` parallel tasks.  Replies
+    are kept after every ``slice_size`` paths, so a run after a crash doesn't ask for them again.
 
     Each backlog path takes its earliest usable reply; the others stay in the
-    backlog.  Publishes, in one commit, the next metadata table, the log with
-    ``metadata_add_ts`` and ``hash`` stamped, the run summary, the failed paths
+    backlog.  Publishes, in one commit, the new metadata rows, the log's stamps
+    ``metadata_add_ts`` and ``hash``, the run summary, the failed paths
     with their last error and, with
     ``rounds``, the page round of every attempted path.  The stored rows are
     written once and reused by all of them.  ``markers`` are extra commit
     entries (a stream records its batch id this way).
     """
     commit = wh.new_commit()
-    tree, metadata, log = t["media_tree"], t["media_metadata"], t["file_log"]
-    backlog = md.metadata_backlog(tree, metadata)
+    waiting = wh.stage("metadata_backlog", md.metadata_backlog(t["media_tree"], t["media_metadata"]), commit)
+    backlog = wh.read_path(waiting)
     staged = []
     if extractor is not None:
-        # Call the service once per path; the replies are written before use.
-        replies_path = wh.stage("metadata_replies", enrich.call_extractor(backlog, extractor, partitions), commit)
-        staged.append(("metadata_replies", "", replies_path))
-        replies = wh.read_path(replies_path)
+        call = partial(enrich.call_extractor, extractor=extractor, partitions=partitions)
+        replies, place = call_in_slices(wh, "metadata_replies", backlog, "abs_filename", call, EXTRACTOR_REPLIES, slice_size)
+        staged.append(("metadata_replies", "", place))
     elif replies is None:
         replies = t["extractor_replies"]
     stored_path = wh.stage("metadata_stored", md.stored_from_replies(backlog, replies), commit)
     stored = wh.read_path(stored_path)
-    tables = {"file_log": md.log_metadata_stamps(log, stored, run_ts)}
-    appends = {}
-    # Paths of the backlog have no row yet, so a published table only grows.
-    added = stored.select(*md.METADATA_COLUMNS)
-    if t.published("media_metadata"):
-        appends["media_metadata"] = added
-    else:
-        tables["media_metadata"] = metadata.unionByName(added)
+    changes = Changes(t, commit)
+    # Paths of the backlog have no row yet, so the table only grows.
+    changes.append("media_metadata", stored.select(*md.METADATA_COLUMNS))
+    changes.log(ENRICHED, stored.select("abs_filename", F.lit(run_ts).cast("timestamp").alias("metadata_add_ts"), "hash"))
     history = {
         # The failed paths are a table of their own, never one array.
         "enrich_summary": md.enrich_summary(backlog, stored).select("total", "failed"),
@@ -130,8 +131,7 @@ def run_metadata_update(
             .select("abs_filename", "round", F.coalesce("stored", F.lit(False)).alias("stored"))
         )
     return wh.publish(
-        tables=tables,
-        appends=appends,
+        **changes.frames(),
         history=history,
         run_ts=run_ts,
         commit=commit,

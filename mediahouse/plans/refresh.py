@@ -1,7 +1,7 @@
 """One end-to-end run over the warehouse state: sync, enrich, caption, report.
 
-Every step reads the state the previous step published and publishes its own
-changes in one commit, all stamped with the same run time.  A rerun of the
+Every step reads what the previous step wrote, all with the same run time, and everything is
+published in one commit.  A rerun of the
 same crawl is harmless: the sync finds no change, the backlogs hold only what
 failed before, and the reports replace their rows for that run time.
 """
@@ -52,45 +52,43 @@ def run_full_refresh(
 ) -> DataFrame:
     """Sync the catalog with ``crawl``, enrich the metadata backlog (from
     ``replies``, by default the reply log, or by calling ``extractor``), caption new content, then refresh the six
-    reports and publish them with a one-row summary of the run (plus any
-    ``markers``) in the last commit.  Tables not yet in the
+    reports, and publish everything with a one-row summary of the run (plus any
+    ``markers``) in one commit.  A refresh that fails changes nothing, but the services'
+    answers are kept for the next one.  Tables not yet in the
     warehouse are read from ``seed``.  Returns the summary row."""
 
-    def state() -> Inputs:
-        return Inputs(spark, seed=seed, wh=wh, crawl=crawl)
-
-    synced = run_catalog_sync(state(), wh, run_ts)
-    enriched = run_metadata_update(state(), wh, run_ts, replies, extractor=extractor, partitions=partitions)
-    captioned = run_caption_update(state(), wh, run_ts, captioner, partitions)
-
-    read = wh.read_path
-    delta = read(synced["sync_delta"])
-    figures = [
-        delta.agg(
-            F.count_if(F.col("change") == "new").alias("new_files"),
-            F.count_if(F.col("change") == "vanished").alias("vanished_files"),
-        ),
-        read(synced["media_tree"]).agg(F.count(F.lit(1)).alias("catalog_files")),
-        read(enriched["metadata_stored"]).agg(F.count(F.lit(1)).alias("metadata_stored")),
-        read(enriched["enrich_summary"]).select(F.col("failed").alias("metadata_failed")),
-        read(captioned["caption_new_rows"]).agg(F.count(F.lit(1)).alias("captions_added")),
-        read(captioned["caption_summary"]).select(F.col("failed").alias("captions_failed")),
-    ]
-    summary = figures[0]
-    for f in figures[1:]:
-        summary = summary.crossJoin(f)  # one-row frames
-    summary = summary.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), *SUMMARY_COLUMNS)
-    # The reports, the run summary and any markers are committed last, together.
-    paths = run_mart_refresh(state(), wh, run_ts, {"refresh_summary": summary}, markers)
+    t = Inputs(spark, seed=seed, wh=wh, crawl=crawl)
+    # Each step reads what the ones before it wrote, and all of it is published at the end.
+    with wh.one_commit():
+        synced = run_catalog_sync(t, wh, run_ts)
+        enriched = run_metadata_update(t, wh, run_ts, replies, extractor=extractor, partitions=partitions)
+        captioned = run_caption_update(t, wh, run_ts, captioner, partitions)
+        read = wh.read_path
+        delta = read(synced["sync_delta"])
+        figures = [
+            delta.agg(
+                F.count_if(F.col("change") == "new").alias("new_files"),
+                F.count_if(F.col("change") == "vanished").alias("vanished_files"),
+            ),
+            t["media_tree"].agg(F.count(F.lit(1)).alias("catalog_files")),
+            read(enriched["metadata_stored"]).agg(F.count(F.lit(1)).alias("metadata_stored")),
+            read(enriched["enrich_summary"]).select(F.col("failed").alias("metadata_failed")),
+            read(captioned["caption_new_rows"]).agg(F.count(F.lit(1)).alias("captions_added")),
+            read(captioned["caption_summary"]).select(F.col("failed").alias("captions_failed")),
+        ]
+        summary = figures[0]
+        for f in figures[1:]:
+            summary = summary.crossJoin(f)  # one-row frames
+        summary = summary.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), *SUMMARY_COLUMNS)
+        paths = run_mart_refresh(t, wh, run_ts, {"refresh_summary": summary}, markers)
     return wh.read_path(paths["refresh_summary"])
 
 
 def full_refresh(
     spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS, root: str | None = None
 ) -> DataFrame:
-    """One end-to-end run from the tables in ``folder`` (first run) or the state
-    published by earlier runs under the same warehouse, with the offline describing
-    captioner; returns its summary."""
+    """One end-to-end run from the tables in ``folder``, or those that earlier runs published
+    under the same ``root``, with the offline describing captioner; returns its summary."""
     wh = warehouse(spark, root, "full_refresh", folder)
     return run_full_refresh(spark, folder, wh, run_ts, enrich.describe_captioner)
 
@@ -118,7 +116,7 @@ def refresh_summary(spark: SparkSession, folder: str, root: str | None = None) -
     counts are NULL, and later crawls still run.  Crawls already in the history are
     not run again.
     """
-    wh = warehouse(spark, root, "refresh_summary", folder)
+    wh = warehouse(spark, root, "refresh_summary", folder, lasting=True)
     t = Inputs(spark, seed=folder)
     # One row per crawl, each of which is a whole refresh below.
     times = [r[0] for r in t["crawls"].select(F.unix_micros("crawl_ts")).distinct().collect()]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mediahouse.operators import listing, reports, review
-from mediahouse.plans.common import DEFAULT_RUN_TS, source, state, warehouse
+from mediahouse.plans.common import DEFAULT_RUN_TS, Changes, source, state, warehouse
 
 
 def edited_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -16,19 +15,15 @@ def edited_files(spark: SparkSession, folder: str, root: str | None = None) -> D
     their listed size and time, and their metadata goes.  Returns the edited files."""
     wh = warehouse(spark, root, "edited_files", folder)
     t = state(spark, folder, wh, root)
-    tree, metadata = t["media_tree"], t["media_metadata"]
+    tree = t["media_tree"]
     commit = wh.new_commit()
-    found = review.edited_files(listing.admitted_listing(t.listings()), tree, metadata)
+    found = review.edited_files(listing.admitted_listing(t.listings()), tree, t["media_metadata"])
     path = wh.stage("edited_files", found, commit)
     edited = wh.read_path(path)
-    wh.publish(
-        tables={
-            "media_tree": review.with_edits(tree, edited),
-            "media_metadata": metadata.join(edited.select("abs_filename"), "abs_filename", "left_anti"),
-        },
-        commit=commit,
-        staged=[("edited_files", "", path)],
-    )
+    changes = Changes(t, commit)
+    changes.remove(edited)
+    changes.append("media_tree", review.with_edits(tree.join(edited.select("abs_filename"), "abs_filename", "left_semi"), edited))
+    wh.publish(**changes.frames(), commit=commit, staged=[("edited_files", "", path)])
     return edited
 
 
@@ -53,6 +48,7 @@ def unexpected_files_refresh(
     t = state(spark, folder, wh, root)
     history, tree = t["extension_history"], t["media_tree"]
     counts = reports.files_by_extension(tree, run_ts)
-    earlier = history.where(F.col("ts") != F.lit(run_ts).cast("timestamp"))
+    # Only counts that are taken again are replaced; others of the same time stay.
+    earlier = history.join(counts.select("ts", "file_type"), ["ts", "file_type"], "left_anti").select(*history.columns)
     wh.publish(tables={"extension_history": earlier.unionByName(counts)})
     return reports.unexpected_files(wh.table("extension_history"), tree)

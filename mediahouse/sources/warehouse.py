@@ -13,6 +13,9 @@ adding rows.  Rows appended to a table (new caption versions) are also one
 folder per commit, read together with the table's newest full version, so an
 append never rewrites the table.
 
+A job of several steps can publish them together (:meth:`Warehouse.one_commit`): each
+step reads what the ones before it wrote, and nobody else sees any of it until all are done.
+
 Layout under ``root``::
 
     <table>/c=<commit>/part-*.parquet        table versions
@@ -22,14 +25,16 @@ Layout under ``root``::
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mediahouse.sources.changes import EVENTS, REMOVED, ROWS_OF, STORED, current_rows, folded_log
 from mediahouse.sources.tables import SCHEMAS
 
 COMMIT_SCHEMA = T.StructType(
@@ -48,7 +53,7 @@ MAX_APPENDS = 64  # appended folders after which they are merged with each other
 
 # Tables written in one folder per value of these columns, so filters on them
 # (the zone of a catalog file) skip whole folders.
-PARTITION_COLUMNS = {"media_tree": ["type"]}
+PARTITION_COLUMNS = {"media_tree_rows": ["type"]}
 
 
 def run_key(run_ts: datetime) -> str:
@@ -82,6 +87,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: list[tuple[str, str, str, str]] | None = None
+        self._held: list[tuple[str, str, str, str]] | None = None
         self._staged: dict[str, tuple[str, T.StructType]] = {}
 
     # -- writing -----------------------------------------------------------------
@@ -104,15 +110,17 @@ class Warehouse:
         """Read back a folder this object staged, with the schema it was written
         with (an empty or partitioned output has no file to infer one from)."""
         name, schema = self._staged[path]
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in STORED:
             return self.read(name, path)
         return self.spark.read.schema(schema).parquet(path)
 
     def read(self, name: str, *paths: str) -> DataFrame:
         """Read folders of table ``name`` with its declared schema and column order."""
-        if name in SCHEMAS:
-            schema = SCHEMAS[name]
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        schema = SCHEMAS.get(name) or STORED.get(name)
+        if schema is not None:
+            # Several folders that are partitioned in themselves need to know their common root.
+            reader = self.spark.read.option("basePath", f"{self.root}/{name}") if name in PARTITION_COLUMNS else self.spark.read
+            return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())
         return self.spark.read.parquet(*paths)
 
     def commit(self, commit: str, entries: list[tuple[str, str, str]]) -> None:
@@ -121,17 +129,38 @@ class Warehouse:
         The commit file is written last; until it exists nothing of the commit is read.
         """
         rows = [(commit, name, key, path) for name, key, path in entries]
+        if self._held is None:
+            self._write_commit(commit, rows)
+        else:
+            self._held += rows
+        if self._cached is not None:
+            # This object is the only writer: fold the new entries in.
+            newer = {(name, key): (name, key, path, commit) for name, key, path in entries}
+            kept = [e for e in self._cached if (e[0], e[1]) not in newer]
+            self._cached = kept + list(newer.values())
+
+    def _write_commit(self, commit: str, rows: list[tuple[str, str, str, str]]) -> None:
         (
             self.spark.createDataFrame(rows, COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/c={commit}")
         )
-        if self._cached is not None:
-            # This object is the only writer: fold the new entries in.
-            newer = {(name, key): (name, key, path, commit) for name, key, path in entries}
-            kept = [e for e in self._cached if (e[0], e[1]) not in newer]
-            self._cached = kept + list(newer.values())
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Publish everything committed inside at once at the end, or nothing if it fails.
+        Inside, this object reads the tables as its own commits have left them."""
+        before, self._held = self._entries(), []
+        try:
+            yield
+            if self._held:
+                self._write_commit(self._held[-1][0], self._held)
+        except BaseException:
+            self._cached = before
+            raise
+        finally:
+            self._held = None
 
     def stage_all(
         self,
@@ -243,6 +272,10 @@ class Warehouse:
         merged = max((e[3] for e in entries if e[1] == MERGED and e[3] > since), default=since)
         return [e for e in entries if e[1].startswith(APPENDED) and (e[3] > merged or e[1] == MERGED and e[3] > since)]
 
+    def newest(self, name: str) -> str:
+        """The commit that last wrote table ``name``, or 0."""
+        return max((e[3] for e in self._entries() if e[0] == name), default="0")
+
     def appended_count(self, name: str) -> int:
         """Folders appended to ``name`` since its newest full version."""
         return len(self._appended(name))
@@ -253,8 +286,19 @@ class Warehouse:
         full = [e for e in self._entries() if e[0] == name and e[1] == CURRENT]
         return [e[2] for e in full + self._appended(name)]
 
+    def published(self, name: str) -> bool:
+        """Whether table ``name`` can be read from here."""
+        names = {e[0] for e in self._entries()}
+        return name in names or ROWS_OF.get(name) in names
+
     def table(self, name: str) -> DataFrame:
         """Current version of ``name``."""
+        rows = ROWS_OF.get(name)
+        if rows is not None and self.published(rows):
+            if rows == EVENTS:
+                return folded_log(self.table(EVENTS))
+            stored = self.table(rows)
+            return current_rows(stored, self.table(REMOVED)) if self.published(REMOVED) else stored.drop("run")
         paths = self.table_paths(name)
         if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")

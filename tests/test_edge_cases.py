@@ -101,7 +101,7 @@ def test_known_path_with_new_size_keeps_stored_values(spark, root):
         listing_collection=[listed(f"{C}/x/a.jpg", size=5)],
         media_tree=[tree_row(f"{C}/x/a.jpg", size=1)],
     )
-    assert [r["size"] for r in spark.read.parquet(out["media_tree"]).collect()] == [1]
+    assert [r["size"] for r in wh.table("media_tree").collect()] == [1]
 
 
 def test_deletions_only_and_moves(spark, root):
@@ -114,10 +114,10 @@ def test_deletions_only_and_moves(spark, root):
         file_log=[(f"{C}/x/gone.jpg", T0, None, None, "h1"), (f"{C}/x/moved.jpg", T0, T0, None, "h2")],
         image_captions=[("h2", 1, "a bird", T0)],
     )
-    assert paths(spark.read.parquet(out["media_tree"])) == [f"{TR}/x/moved.jpg"]
-    assert spark.read.parquet(out["media_metadata"]).count() == 0
+    assert paths(wh.table("media_tree")) == [f"{TR}/x/moved.jpg"]
+    assert wh.table("media_metadata").count() == 0
     assert paths(spark.read.parquet(out["sync_archived"])) == [f"{C}/x/gone.jpg", f"{C}/x/moved.jpg"]
-    log = spark.read.parquet(out["file_log"]).collect()
+    log = wh.table("file_log").collect()
     assert [(r["abs_filename"], r["hash"]) for r in log] == [(f"{TR}/x/moved.jpg", None)]
     # captions stay with the content
     assert Inputs(spark, seed=None, wh=wh).published("image_captions") is False
@@ -149,13 +149,12 @@ def test_sync_is_idempotent(spark, root):
     )
     folder = write_folder(spark, tempfile.mkdtemp(dir=root), **tables)
     wh = Warehouse(spark, f"{root}/wh")
-    first = run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
-    second = run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
-    for name in ("media_tree", "file_log", "file_deleted_log"):
-        a = sorted(map(tuple, spark.read.parquet(first[name]).collect()))
-        b = sorted(map(tuple, spark.read.parquet(second[name]).collect()))
-        assert a == b, name
-    assert paths(spark.read.parquet(first["media_tree"])) == sorted(
+    names = ("media_tree", "file_log", "file_deleted_log")
+    run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
+    first = {name: sorted(map(tuple, wh.table(name).collect())) for name in names}
+    run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
+    assert {name: sorted(map(tuple, wh.table(name).collect())) for name in names} == first
+    assert paths(wh.table("media_tree")) == sorted(
         [f"{C}/x/a.jpg", f"{C}/x/b.jpg", f"{A}/y/c.NEF"]
     )
 

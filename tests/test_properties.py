@@ -89,8 +89,8 @@ def test_sync_reaches_the_admitted_listing_and_is_stable(spark, known, listed_no
         **listing,
     )
     wh = Warehouse(spark, f"{root}/wh")
-    first = run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
-    catalog = {r[0] for r in wh.read_path(first["media_tree"]).select("abs_filename").collect()}
+    run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
+    catalog = {r[0] for r in wh.table("media_tree").select("abs_filename").collect()}
     admitted = {
         f"{ZONE_ROOTS[z]}/d/{n}"
         for z, names in listed_now.items()
@@ -103,7 +103,7 @@ def test_sync_reaches_the_admitted_listing_and_is_stable(spark, known, listed_no
     log_paths = {r[0] for r in wh.table("file_log").select("abs_filename").collect()}
     assert log_paths == catalog
     second = run_catalog_sync(Inputs(spark, seed=folder, wh=wh), wh, RUN)
-    again = {r[0] for r in wh.read_path(second["media_tree"]).select("abs_filename").collect()}
+    again = {r[0] for r in wh.table("media_tree").select("abs_filename").collect()}
     assert again == catalog
     assert wh.read_path(second["sync_delta"]).where(F.col("change").isNotNull()).count() == 0
 

@@ -31,16 +31,17 @@ def test_jobs_one_by_one_write_only_what_changes(spark, root):
     place = f"{root}/library"
     assert {r.abs_filename for r in catalog_sync(spark, folder, root=place).collect()} == {old, new}
     assert {r.abs_filename for r in metadata_update(spark, folder, root=place).collect()} == {old, new}
-    before = Warehouse(spark, place).table_paths("media_metadata")
+    assert len(Warehouse(spark, place).table_paths("media_metadata_rows")) == 2
+    before = Warehouse(spark, place).table_paths("media_metadata_rows")
     assert {r.hash for r in caption_update(spark, folder, root=place).collect()} == {"ho", "hn"}
     # Jobs that only read see the published tables too, or the folder's without a root.
     for job in (new_files, metadata_backlog):
         assert job(spark, folder, root=place).count() == 0 and job(spark, folder).count() == 1, job
     assert reports.library_counts(spark, folder, root=place).first().metadata_total == 2
     catalog_sync(spark, folder, root=place)  # nothing vanished: metadata is not written
-    assert Warehouse(spark, place).table_paths("media_metadata") == before
+    assert Warehouse(spark, place).table_paths("media_metadata_rows") == before
     metadata_update(spark, folder, root=place)  # only appends
-    assert Warehouse(spark, place).table_paths("media_metadata")[: len(before)] == before
+    assert Warehouse(spark, place).table_paths("media_metadata_rows")[: len(before)] == before
 
 
 def test_report_runs_feed_the_unexpected_files_report(spark, root):
