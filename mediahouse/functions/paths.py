@@ -78,3 +78,12 @@ def dot_suffixes(c: ColumnOrName) -> Column:
         lambda i: F.array_join(F.slice(parts, i, n - i + 1), "."),
     )
     return F.when(n >= 2, suffixes).otherwise(F.array().cast("array<string>"))
+
+
+def folders_above(c: ColumnOrName) -> Column:
+    """Every folder that a path lies in, the outermost first: the non-empty texts before
+    each ``/``."""
+    parts = F.split(_col(c), "/", -1)
+    depth = F.greatest(F.size(parts) - 1, F.lit(1))
+    above = F.transform(F.sequence(F.lit(1), depth), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    return F.when(F.size(parts) > 1, F.filter(above, lambda f: f != "")).otherwise(F.array().cast("array<string>"))

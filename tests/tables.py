@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
+
 from mediahouse.sources.tables import SCHEMAS
 
 T0 = datetime(2026, 11, 30, 12, 0, tzinfo=timezone.utc)
@@ -16,7 +18,7 @@ def frame(spark, name, rows):
 def write_folder(spark, folder, **tables):
     """Write every warehouse table to ``folder``; tables not given are empty."""
     for name in SCHEMAS:
-        frame(spark, name, tables.get(name, [])).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        pq.write_table(frame(spark, name, tables.get(name, [])).toArrow(), f"{folder}/{name}.parquet")
     return folder
 
 
