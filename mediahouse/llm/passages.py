@@ -19,13 +19,14 @@ from itertools import accumulate, chain, compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 _WORD = re.compile(r"\S+")
 _LONGEST = 16  # words; longer sentences count as several, so that a run stays short
 _RUN, _WINDOW = 35, 16  # words; passages of 50 words are always found
+_SALTS = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
@@ -129,6 +130,26 @@ def without(text: str, places: list[int], length: int, least_words: int) -> tupl
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), gone
 
 
+def repeats(places: DataFrame) -> DataFrame:
+    """``doc_id, place`` of every run but the first, by ``doc_id`` and place, of each hash.
+
+    A passage may be in a large share of all documents.  So the places of a hash are dealt by
+    document over ``_SALTS`` groups, and only the first of each group meets the others.
+    Both steps read the same shuffle, so that texts are hashed once.
+    """
+
+    def after_another(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("doc_id", "place")
+        return rows.withColumn("previous", F.lag(F.struct("doc_id", "place")).over(order))
+
+    salted = places.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("byte"))
+    grouped = after_another(salted, "hash", "salt")
+    # Repeated rows have equal places, and one of them stands for all.
+    others = grouped.where(F.col("previous").isNotNull() & (F.col("previous") != F.struct("doc_id", "place")))
+    firsts = after_another(grouped.where("previous IS NULL").select("hash", "doc_id", "place"), "hash")
+    return others.select("doc_id", "place").unionByName(firsts.where("previous IS NOT NULL").select("doc_id", "place"))
+
+
 def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words: int = 8) -> DataFrame:
     """``doc_id, text, removed`` per row: the text that stays, and the character spans
     cut from the original.
@@ -158,10 +179,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
             (F.shiftleft(F.col("run.starts").cast("long"), 32) + F.col("checksum")).alias("place"),
         )
     )
-    first = F.min(F.struct("doc_id", "place"))
-    repeated = places.groupBy("hash").agg(first.alias("first"), F.count("*").alias("times"))
-    repeated = repeated.where("times > 1").select("hash", "first")
-    extra = places.join(repeated, "hash").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
+    extra = repeats(places)
     cuts = (
         extra.select(
             F.col("doc_id").alias("of"),

@@ -4,7 +4,7 @@ import re
 from llm_rows import LONG, no_documents, odd_documents
 
 from mediahouse.llm.decontamination import benchmark_passages, find_items, pattern_tables
-from mediahouse.llm.passages import remove_repeated_passages, runs, sentences, without
+from mediahouse.llm.passages import remove_repeated_passages, repeats, runs, sentences, without
 from mediahouse.llm.personal_data import find_personal_data, luhn, mod97, personal_data, redact, redacted
 
 
@@ -147,6 +147,20 @@ def test_repeated_passage_stays_once(spark):
     assert found[9].text.strip() == "" and found[4].text == rows[3][1]
 
 
+def test_repeats_are_all_places_but_the_first(spark):
+    draw = random.Random(3)
+    # One hash is in every document; some rows are there twice, and some lack a number.
+    rows = [(0, i or None, draw.randrange(5)) for i in range(300)]
+    rows += [(draw.randrange(1, 200), draw.randrange(300) or None, draw.randrange(5)) for _ in range(600)]
+    rows += rows[::7]
+    order = lambda place: (place[0] or 0, place[1])
+    expected = []
+    for key in {r[0] for r in rows}:
+        expected += sorted({r[1:] for r in rows if r[0] == key}, key=order)[1:]
+    found = repeats(spark.createDataFrame(rows, "hash bigint, doc_id bigint, place bigint")).collect()
+    assert {tuple(r) for r in found} == set(expected)
+
+
 def test_long_sentences_count_as_several():
     text = "word " * 40 + "end."
     parts = sentences(text)
