@@ -13,11 +13,13 @@ neighbours.  The words themselves decide where such runs begin, so any passage o
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,6 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 _WORD = re.compile(r"\S+")
 _LONGEST = 16  # words; longer sentences count as several, so that a run stays short
 _RUN, _WINDOW = 35, 16  # words; passages of 50 words are always found
-_SALTS = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
@@ -130,24 +131,29 @@ def without(text: str, places: list[int], length: int, least_words: int) -> tupl
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), gone
 
 
-def repeats(places: DataFrame) -> DataFrame:
-    """``doc_id, place`` of every run but the first, by ``doc_id`` and place, of each hash.
+def repeats_within(ids: pa.Array, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the given runs to go on with, and which of those are known to be repeats,
+    as the same run stands earlier, by id and place.  Runs equal in id and place count once."""
+    ranks = np.asarray(pc.rank(ids, null_placement="at_start", tiebreaker="dense"), np.int64)
+    order = np.lexsort((places, ranks, hashes))
+    same_hash = np.diff(hashes[order], prepend=0) == 0
+    same_hash[:1] = False
+    same_place = same_hash & (np.diff(ranks[order], prepend=0) == 0) & (np.diff(places[order], prepend=0) == 0)
+    return order[~same_place], same_hash[~same_place]
 
-    A passage may be in a large share of all documents.  So the places of a hash are dealt by
-    document over ``_SALTS`` groups, and only the first of each group meets the others.
-    Both steps read the same shuffle, so that texts are hashed once.
-    """
 
-    def after_another(rows: DataFrame, *keys: str) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy("doc_id", "place")
-        return rows.withColumn("previous", F.lag(F.struct("doc_id", "place")).over(order))
+def repeats(runs: DataFrame) -> DataFrame:
+    """``doc_id, place`` of every run but the first, by ``doc_id`` and place, of each hash.
 
-    salted = places.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("byte"))
-    grouped = after_another(salted, "hash", "salt")
-    # Repeated rows have equal places, and one of them stands for all.
-    others = grouped.where(F.col("previous").isNotNull() & (F.col("previous") != F.struct("doc_id", "place")))
-    firsts = after_another(grouped.where("previous IS NULL").select("hash", "doc_id", "place"), "hash")
-    return others.select("doc_id", "place").unionByName(firsts.where("previous IS NOT NULL").select("doc_id", "place"))
+    ``runs`` holds ``doc_id, place, hash`` and ``known``, which marks those that
+    :func:`repeats_within` found already.  They needn't meet the others of their hash and are
+    dealt evenly, so a passage in a large share of all documents makes no large group.
+    """
+    group = F.when(F.col("known"), F.xxhash64("doc_id", "place")).otherwise(F.col("hash"))
+    here = F.struct("doc_id", "place")
+    previous = F.lag(here).over(Window.partitionBy("group").orderBy("doc_id", "place"))
+    found = runs.select("doc_id", "place", "known", group.alias("group")).withColumn("previous", previous)
+    return found.where(F.col("known") | (F.col("previous").isNotNull() & (F.col("previous") != here))).select("doc_id", "place")
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words: int = 8) -> DataFrame:
@@ -161,25 +167,24 @@ def remove_repeated_passages(documents: DataFrame, length: int = 3, least_words:
     in ``doc_id`` and text are the same document and all stay alike.  Null texts stay null.
     """
 
-    @F.arrow_udf("struct<starts:array<int>,hashes:array<bigint>>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        found = [runs(t or "", length, least_words) for t in texts.to_pylist()]
-        columns = [pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["starts", "hashes"])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, checksums = batch.columns
+            starts, hashes = zip(*(runs(t or "", length, least_words) for t in texts.to_pylist())) if len(ids) else ((), ())
+            rows = np.repeat(np.arange(len(ids)), [len(s) for s in starts])
+            # Place in the text, then checksum, in one sortable number.
+            places = np.fromiter(chain.from_iterable(starts), np.int64, len(rows)) << 32
+            places += np.asarray(checksums.fill_null(0), np.int64)[rows]
+            hashes = np.fromiter(chain.from_iterable(hashes), np.int64, len(rows))
+            ids = ids.take(pa.array(rows))
+            chosen, known = repeats_within(ids, places, hashes)
+            columns = [ids.take(pa.array(chosen)), pa.array(places[chosen]), pa.array(hashes[chosen]), pa.array(known)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "hash", "known"])
 
     # The checksum tells texts apart that share a doc_id.
     texts = documents.select("doc_id", "text", F.crc32("text").alias("checksum"))
-    places = (
-        texts.select("doc_id", "checksum", hashed("text").alias("runs"))
-        .select("doc_id", "checksum", F.explode(F.arrays_zip("runs.starts", "runs.hashes")).alias("run"))
-        .select(
-            F.col("run.hashes").alias("hash"),
-            "doc_id",
-            # Place in the text, then checksum, in one sortable number.
-            (F.shiftleft(F.col("run.starts").cast("long"), 32) + F.col("checksum")).alias("place"),
-        )
-    )
-    extra = repeats(places)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    extra = repeats(texts.mapInArrow(found, f"doc_id {id_type}, place bigint, hash bigint, known boolean"))
     cuts = (
         extra.select(
             F.col("doc_id").alias("of"),

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from llm_rows import LONG, no_documents, odd_documents
 
 from mediahouse.llm.decontamination import benchmark_passages, find_items, pattern_tables
-from mediahouse.llm.passages import remove_repeated_passages, repeats, runs, sentences, without
+from mediahouse.llm.passages import remove_repeated_passages, repeats, repeats_within, runs, sentences, without
 from mediahouse.llm.personal_data import find_personal_data, luhn, mod97, personal_data, redact, redacted
 
 
@@ -157,7 +159,15 @@ def test_repeats_are_all_places_but_the_first(spark):
     expected = []
     for key in {r[0] for r in rows}:
         expected += sorted({r[1:] for r in rows if r[0] == key}, key=order)[1:]
-    found = repeats(spark.createDataFrame(rows, "hash bigint, doc_id bigint, place bigint")).collect()
+    draw.shuffle(rows)
+    sent = []
+    for i in range(0, len(rows), 250):
+        hashes, ids, places = zip(*rows[i : i + 250])
+        for k, known in zip(*repeats_within(pa.array(ids), np.array(places), np.array(hashes))):
+            sent.append((ids[k], places[k], hashes[k], bool(known)))
+    # The hash that all documents share is left open once per batch.
+    assert sum(h == 0 and not known for _, _, h, known in sent) == -(-len(rows) // 250)
+    found = repeats(spark.createDataFrame(sent, "doc_id bigint, place bigint, hash bigint, known boolean")).collect()
     assert {tuple(r) for r in found} == set(expected)
 
 
