@@ -81,7 +81,12 @@ def admitted_listing(
     path that differ in any column (an older snapshot, another size) stay
     separate.
     """
-    return media_filter(tag_zones(listings), extensions).repartition("abs_filename").distinct()
+    return distinct_rows(media_filter(tag_zones(listings), extensions))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Rows without repeats, dealt by path."""
+    return rows.repartition("abs_filename").distinct()
 
 
 def listing_conflicts(admitted: DataFrame, tree: DataFrame) -> DataFrame:

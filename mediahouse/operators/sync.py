@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mediahouse.functions.paths import directory
 from mediahouse.sources.tables import FILE_DELETED_LOG, FILE_LOG, TREE
 
 TREE_COLUMNS = [f.name for f in TREE.fields]
@@ -142,6 +143,37 @@ def sync_delta(admitted: DataFrame, tree: DataFrame) -> DataFrame:
     )
 
 
+def folder_digests(paths: DataFrame) -> DataFrame:
+    """``folder, files, digest, digest2`` for every folder of ``paths``: how many rows it has, and
+    two checksums of their paths that don't depend on order.
+
+    A folder is named by a hash, so a digest takes 32 bytes, and rows of one folder are
+    combined before they are shuffled.  A path that is there twice cancels itself out of
+    the checksums but not of the number, so repeats never pass for other files."""
+    path = F.col("abs_filename")
+    return paths.groupBy(F.xxhash64(directory(path)).alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.bit_xor(F.xxhash64(path)).alias("digest"),
+        F.bit_xor(F.xxhash64(F.lit(1), path)).alias("digest2"),
+    )
+
+
+def changed_folders(listed: DataFrame, tree: DataFrame) -> DataFrame:
+    """Hashes of the folders whose files differ between the listing and the catalog, or that
+    the listing repeats rows of."""
+    sides = folder_digests(listed).unionByName(folder_digests(tree))
+    per_folder = sides.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("sides"),
+        *(F.min(c).eqNullSafe(F.max(c)).alias(c) for c in ("files", "digest", "digest2")),
+    )
+    return per_folder.where(~(F.col("files") & F.col("digest") & F.col("digest2")) | (F.col("sides") < 2)).select("folder")
+
+
+def within_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """Rows whose folder is among ``folders``, which every task gets a copy of."""
+    return rows.join(F.broadcast(folders), F.xxhash64(directory("abs_filename")) == F.col("folder"), "left_semi")
+
+
 def moved_files(new: DataFrame, vanished_rows: DataFrame) -> DataFrame:
     """Files that moved between zones: a vanished catalog row and a new listing row
     with the same relative path in another zone.

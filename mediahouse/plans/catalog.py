@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediahouse.functions.checkpoints import checkpointed
 from mediahouse.operators import lifecycle, listing, reports, sync
 from mediahouse.plans.common import DEFAULT_RUN_TS, Changes, Inputs, settle, source, state, warehouse
 from mediahouse.sources.changes import ADDED, DELETED
@@ -40,16 +41,33 @@ def listing_conflicts(spark: SparkSession, folder: str, root: str | None = None)
     return listing.listing_conflicts(listing.admitted_listing(t.listings()), t["media_tree"])
 
 
+# Hashes of folders that are sent to every task: 8 MB.
+MOST_FOLDERS = 1_000_000
+
+
+def differing(t: Inputs, most_folders: int = MOST_FOLDERS) -> tuple[DataFrame, DataFrame]:
+    """The admitted crawl and the catalog, without folders that hold the same files in both.
+
+    Folders are compared by digests first, so the paths of an unchanged folder are never
+    shuffled.  Where more than ``most_folders`` differ, as in a first sync, both come whole.
+    New and vanished files are the same either way."""
+    listed, tree = listing.media_filter(listing.tag_zones(t.listings())), t["media_tree"]
+    folders = checkpointed(sync.changed_folders(listed, tree))
+    if folders.count() <= most_folders:
+        listed, tree = sync.within_folders(listed, folders), sync.within_folders(tree, folders)
+    return listing.distinct_rows(listed), tree
+
+
 def new_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Admitted rows whose path the catalog does not hold yet."""
-    t = source(spark, folder, root)
-    return sync.new_files(listing.admitted_listing(t.listings()), t["media_tree"])
+    admitted, tree = differing(source(spark, folder, root))
+    return sync.new_files(admitted, tree)
 
 
 def vanished_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Catalog paths the admitted crawl no longer lists."""
-    t = source(spark, folder, root)
-    return sync.vanished_files(t["media_tree"], listing.admitted_listing(t.listings()))
+    admitted, tree = differing(source(spark, folder, root))
+    return sync.vanished_files(tree, admitted)
 
 
 def path_parts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -82,8 +100,7 @@ def log_audit(spark: SparkSession, folder: str, root: str | None = None) -> Data
 
 def _staged_delta(wh: Warehouse, commit: str, t: Inputs) -> tuple[DataFrame, DataFrame, str]:
     """Compute and write the sync delta once; returns (new rows, vanished paths, folder)."""
-    admitted = listing.admitted_listing(t.listings())
-    path = wh.stage("sync_delta", sync.sync_delta(admitted, t["media_tree"]), commit)
+    path = wh.stage("sync_delta", sync.sync_delta(*differing(t)), commit)
     delta = wh.read_path(path)
     new = delta.where(F.col("change") == "new").drop("change")
     vanished = delta.where(F.col("change") == "vanished").select("abs_filename")
