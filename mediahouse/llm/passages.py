@@ -139,7 +139,10 @@ def repeats_within(ids: pa.Array, places: np.ndarray, hashes: np.ndarray) -> tup
     same_hash = np.diff(hashes[order], prepend=0) == 0
     same_hash[:1] = False
     same_place = same_hash & (np.diff(ranks[order], prepend=0) == 0) & (np.diff(places[order], prepend=0) == 0)
-    return order[~same_place], same_hash[~same_place]
+    chosen, known = order[~same_place], same_hash[~same_place]
+    # Runs of one text stay together, which makes the shuffle much smaller.
+    back = np.argsort(chosen)
+    return chosen[back], known[back]
 
 
 def repeats(runs: DataFrame) -> DataFrame:
