@@ -1,21 +1,25 @@
 """Nearest neighbours through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and splits the vectors into leaves.  A search
+The tree is fitted on a bounded sample and splits the vectors into leaves.  Leaves that
+turn out large are split further, each by a sample of its own, so the tree grows with the
+table and a search doesn't have to compare more vectors in a larger one.  A search
 visits leaves best-bin-first: a priority queue always opens the branch whose centre
 is nearest to the query.  How many leaves a search must open is measured, not
 guessed: for sample queries the true neighbours are found by brute force, and visits
 are widened until the wanted share of them is reached.
 
-Every vector is indexed.  Leaves with many vectors are split over several tasks, and
-queries are streamed past them.
+Every vector is indexed.  Leaves of many copies of one vector can't be split; they are dealt
+over several tasks, and queries are streamed past them.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -43,6 +47,11 @@ def _split(points: np.ndarray, fan: int, draw: np.random.Generator, rounds: int
     return np.unique(centers, axis=0)
 
 
+def _spread(ids: np.ndarray) -> np.ndarray:
+    """A hash of 31 bits for each id."""
+    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+
+
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return ((centers**2).sum(1) - 2 * points @ centers.T).argmin(1)
 
@@ -66,6 +75,22 @@ class KMeansTree:
         self.nodes[number] = centers, [self._grow(points[nearest == i], leaf_size, fan, draw) for i in range(len(centers))]
         return number
 
+    def graft(self, branches: dict[int, list]) -> None:
+        """Put the nodes of other trees in the places of leaves.  A leaf's number goes on as
+        that of the first leaf of its tree."""
+        places = {node: place for place, node in enumerate(self.nodes) if isinstance(node, int)}
+        for leaf, nodes in branches.items():
+            before, moved, added = len(self.nodes) - 1, [], 0
+            for node in nodes:
+                if isinstance(node, int):
+                    moved.append(self.leaves + node - 1 if node else leaf)
+                    added += node > 0
+                else:
+                    moved.append((node[0], [before + branch for branch in node[1]]))
+            self.nodes[places[leaf]] = moved[0]
+            self.nodes += moved[1:]
+            self.leaves += added
+
     def assign(self, points: np.ndarray) -> np.ndarray:
         """Leaf of each point: the nearest branch at every node."""
         leaf = np.empty(len(points), dtype=np.int64)
@@ -149,10 +174,13 @@ class NeighbourIndex:
         leaf_size: int = 100,
         sample_queries: int = 200,
         part_size: int = 50_000,
+        split_size: int = 10_000,
     ):
         """``vectors`` has ``vec_id`` and ``embedding``.  The tree is fitted on about
         ``sample_size`` vectors with ``leaf_size`` of them to a leaf, and calibrated with
-        ``sample_queries`` vectors.  ``part_size`` bounds the vectors that a task holds."""
+        ``sample_queries`` vectors.  Leaves of over ``split_size`` vectors are split further,
+        so the driver and every task hold about one centre for so many vectors.
+        ``part_size`` bounds the vectors that a task compares at once."""
         self.k = k
         self.vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
             "vec_id is not null and embedding is not null"
@@ -169,9 +197,7 @@ class NeighbourIndex:
         if not self.tree:
             self.dimension = 0
             return
-        leaf = self._with_leaf().groupBy("leaf").count().collect()  # one row per leaf
-        self.counts = np.zeros(self.tree.leaves, dtype=np.int64)
-        self.counts[[r.leaf for r in leaf]] = [r["count"] for r in leaf]
+        self.counts = self._split_leaves(split_size)
         self.parts = np.maximum(1, -(-self.counts // part_size))
         self.opened = self._calibrate(sample[:sample_queries], ids[:sample_queries], recall)
 
@@ -186,6 +212,39 @@ class NeighbourIndex:
 
         return self.vectors.mapInArrow(assigned, "leaf bigint, vec_id bigint, embedding array<double>")
 
+    def _split_leaves(self, most: int, own_sample: int = 2_000) -> np.ndarray:
+        """Split leaves until none holds more than ``most`` vectors, but for copies of one
+        vector.  Returns the number of vectors in each leaf."""
+        whole = set()
+        while True:
+            counts = np.zeros(self.tree.leaves, dtype=np.int64)
+            for row in self._with_leaf().groupBy("leaf").count().collect():  # one row per leaf
+                counts[row["leaf"]] = row["count"]
+            large = [leaf for leaf in np.flatnonzero(counts > most).tolist() if leaf not in whole]
+            if not large:
+                return counts
+            share = np.zeros(len(counts))
+            share[large] = own_sample / counts[large]
+
+            def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    leaf, ids = (batch.column(i).to_numpy() for i in (0, 1))
+                    yield batch.filter(pa.array(_spread(ids) < share[leaf] * 2**31))
+
+            def fitted(sample: pd.DataFrame) -> pd.DataFrame:
+                leaf = int(sample["leaf"].iloc[0])
+                points = np.stack(sample["embedding"])
+                # Half of what is allowed, since clusters differ in size.
+                tree = KMeansTree(points, max(20, len(points) * most // (2 * int(counts[leaf]))))
+                return pd.DataFrame({"leaf": [leaf], "nodes": [pickle.dumps(tree.nodes)]})
+
+            samples = self._with_leaf().mapInArrow(drawn, "leaf bigint, vec_id bigint, embedding array<double>")
+            trees = samples.groupBy("leaf").applyInPandas(fitted, "leaf bigint, nodes binary").collect()
+            branches = {row["leaf"]: pickle.loads(row["nodes"]) for row in sorted(trees)}
+            branches = {leaf: nodes for leaf, nodes in branches.items() if len(nodes) > 1}
+            whole.update(leaf for leaf in large if leaf not in branches)
+            self.tree.graft(branches)
+
     def _calibrate(self, queries: np.ndarray, ids: np.ndarray, recall: float) -> int:
         """Leaves to open so that ``recall`` of the true neighbours of ``queries`` are in them."""
         truth = _brute_force(self.vectors, queries, ids, self.k).select("query_id", "vec_id")
@@ -213,8 +272,7 @@ class NeighbourIndex:
             """Each vector to one part of its leaf, dealt by a hash of its id."""
             for batch in batches:
                 leaf, ids = (batch.column(i).to_numpy() for i in (0, 1))
-                spread = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-                part = first[leaf] + (spread % parts[leaf].astype(np.uint64)).astype(np.int64)
+                part = first[leaf] + (_spread(ids) % parts[leaf].astype(np.uint64)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns[1:]], ["part", "vec_id", "embedding"])
 
         def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

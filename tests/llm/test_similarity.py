@@ -1,8 +1,10 @@
 import random
+from itertools import islice
 
 import numpy as np
 import xxhash
 from llm_rows import no_documents, odd_documents
+from pyspark.sql import functions as F
 
 from mediahouse.llm.components import connected_components
 from mediahouse.llm.neighbours import NeighbourIndex
@@ -110,6 +112,29 @@ def test_neighbours_reach_recall_and_order(spark):
     assert right / (10 * len(got)) >= 0.9
 
 
+def test_a_larger_table_gets_a_larger_tree(spark):
+    draw, compared = np.random.default_rng(8), []
+    for number in (2_000, 20_000):
+        centers = 4 * draw.normal(size=(number // 40, 8))
+        values = np.repeat(centers, 40, axis=0) + 0.2 * draw.normal(size=(number, 8))
+        values[: number // 10] = values[-1]  # copies can't be told apart by any tree
+        rows = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id bigint, embedding array<double>")
+        index = NeighbourIndex(rows, sample_size=500, split_size=200)
+        assert index.counts.sum() == number and len(index.counts) == index.tree.leaves
+        assert np.sort(index.counts)[-2] <= 200 <= number // 10 <= index.counts.max()
+        asked = range(number // 10 + 5, number, number // 50)
+        found = index.search(rows.where(F.col("vec_id").isin(*asked))).collect()
+        right = visited = 0
+        for query in asked:
+            distance = ((values - values[query]) ** 2).sum(1)
+            distance[query] = np.inf
+            right += len(set(np.argsort(distance)[:10].tolist()) & {r.vec_id for r in found if r.query_id == query})
+            visited += index.counts[list(islice(index.tree.visits(values[query]), index.opened))].sum()
+        assert right / (10 * len(asked)) >= 0.9
+        compared.append(visited / len(asked))
+    assert compared[1] < 3 * compared[0]
+
+
 def test_neighbours_of_few_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0])], "vec_id bigint, embedding array<float>")
     rows = [(r.query_id, r["rank"], r.vec_id) for r in NeighbourIndex(few).search(few.where("vec_id = 0")).collect()]
