@@ -134,15 +134,16 @@ def collection_images(
     )
 
 
-def _literal_ilike(c, term: str):
-    """``c`` contains ``term``, ignoring case per character; ``%`` and ``_`` are literal.
+def folded(text):
+    """``text`` in small letters, each character by itself.
 
     ``lower`` maps two capitals by more than the character itself: a dotted I becomes
     two characters, and a Sigma depends on its place in the word."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
 
-    def folded(text):
-        return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
 
+def _literal_ilike(c, term: str):
+    """``c`` contains ``term``, ignoring case per character; ``%`` and ``_`` are literal."""
     return folded(c).contains(folded(F.lit(term)))
 
 

@@ -174,6 +174,15 @@ def collection_images(spark: SparkSession, folder: str, root: str | None = None)
     return reports.collection_images(t["media_tree"], t["media_metadata"], t["image_captions"])
 
 
+def search_results(found: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Images found by a search, with their previews."""
+    # Few images match, so the previews are cut down to theirs before the outer join.
+    previews = metadata.select("abs_filename", "preview").join(found.select("abs_filename"), "abs_filename", "left_semi")
+    return found.join(previews, "abs_filename", "left").select(
+        "abs_filename", "rel_filename", "short_filename", "directory", "preview", "latest_caption", "exif"
+    )
+
+
 def image_search(
     spark: SparkSession,
     folder: str,
@@ -188,11 +197,7 @@ def image_search(
     found = reports.image_search(
         reports.image_facts(t["media_tree"], metadata, t["image_captions"]), caption_term, path_term
     )
-    # Few images match, so the previews are cut down to theirs before the outer join.
-    previews = metadata.select("abs_filename", "preview").join(found.select("abs_filename"), "abs_filename", "left_semi")
-    return found.join(previews, "abs_filename", "left").select(
-        "abs_filename", "rel_filename", "short_filename", "directory", "preview", "latest_caption", "exif"
-    )
+    return search_results(found, metadata)
 
 
 def collection_no_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
