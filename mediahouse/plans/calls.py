@@ -7,7 +7,7 @@ only about the keys without one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -19,11 +19,19 @@ SLICE = 100_000  # keys
 
 
 def call_in_slices(
-    wh: Warehouse, name: str, keys: DataFrame, key: str, call: Callable[[DataFrame], DataFrame], schema: str, size: int = SLICE
+    wh: Warehouse,
+    name: str,
+    keys: DataFrame,
+    key: str,
+    call: Callable[[DataFrame], DataFrame],
+    schema: str,
+    size: int = SLICE,
+    attach: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, str]:
     """Results of ``call`` (rows with ``key``) for all of ``keys``, and their folder.
 
-    ``keys`` is read once per slice, so it should be a written table.  Results count until a
+    ``attach`` adds what a call needs besides the key, such as previews.  It runs once for
+    all keys, however many slices there are.  Results count until a
     run that used them publishes the table ``name``; later runs ask about every key again.
     """
     spark = keys.sparkSession
@@ -41,8 +49,33 @@ def call_in_slices(
         spark.createDataFrame([], schema).write.parquet(place)
         left, resumed = keys, False
     slices = -(-left.count() // size)
-    for number in range(slices):
-        part = left if slices == 1 else left.where(F.pmod(F.xxhash64(key), F.lit(slices)) == number)
-        call(part).write.mode("append").parquet(place)
+    if slices:
+        wanted = attach(left) if attach else left
+        for part in [wanted] if slices == 1 else dealt(wanted, key, slices, f"{wh.root}/{name}_slices/c={wh.new_commit()}"):
+            call(part).write.mode("append").parquet(place)
     # The keys may have changed since the run that died.
     return (kept().join(keys.select(key), key, "left_semi") if resumed else kept()), place
+
+
+FILES = 8  # files that a slice is written to
+
+
+def dealt(rows: DataFrame, key: str, slices: int, place: str) -> Iterator[DataFrame]:
+    """``rows`` in ``slices`` parts by ``key``, each in a folder of its own under ``place``, so
+    that reading them one by one reads every row once."""
+    number = F.xxhash64(key)
+    (
+        rows.withColumn("_slice", F.pmod(number, F.lit(slices)))
+        .repartition("_slice", F.pmod(F.xxhash64(F.lit(1), key), F.lit(FILES)))
+        .write.partitionBy("_slice")
+        .parquet(place)
+    )
+    written = rows.sparkSession.read.schema(rows.schema)
+    for n in range(slices):
+        try:
+            part = written.parquet(f"{place}/_slice={n}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # no key fell to this slice
+        yield part

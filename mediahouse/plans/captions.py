@@ -103,9 +103,14 @@ def run_caption_update(
     backlog = wh.read_path(wh.stage("caption_backlog", cap.pending_by_hash(metadata, t["image_captions"]), commit))
 
     def call(pending: DataFrame) -> DataFrame:
-        return enrich.call_captioner(enrich.caption_requests(with_previews(pending, metadata), conf), captioner, partitions)
+        return enrich.call_captioner(enrich.caption_requests(pending, conf), captioner, partitions)
 
-    results, place = call_in_slices(wh, "caption_results", backlog, "hash", call, enrich.CAPTION_RESULT, slice_size)
+    def attach(pending: DataFrame) -> DataFrame:
+        return with_previews(pending, metadata).select("hash", "preview")
+
+    results, place = call_in_slices(
+        wh, "caption_results", backlog, "hash", call, enrich.CAPTION_RESULT, slice_size, attach
+    )
     ok = results.where(F.col("caption").isNotNull())
     new_rows = cap.caption_rows(ok, conf_id, run_ts)
     captioned_paths = backlog.join(ok.select("hash"), "hash", "left_semi").select("abs_filename")
