@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediahouse.functions.exif import shutter_count, with_camera_tags
@@ -171,6 +171,16 @@ def collection_no_preview(tree: DataFrame, metadata: DataFrame, zone: str = COLL
 # -- aggregates ----------------------------------------------------------------
 
 
+def metadata_facts() -> list[Column]:
+    """What the reports count of a metadata row, without its large values."""
+    no_exif = F.col("exif").isNull() | (F.col("exif") == "{}")
+    return [F.col("abs_filename"), F.col("hash"), F.length("preview").alias("preview_bytes"), no_exif.alias("no_exif")]
+
+
+def _facts(metadata: DataFrame) -> DataFrame:
+    return metadata if "preview_bytes" in metadata.columns else metadata.select(*metadata_facts())
+
+
 def library_counts(tree: DataFrame, metadata: DataFrame, run_ts: datetime) -> DataFrame:
     """One-row coverage report.
 
@@ -178,20 +188,19 @@ def library_counts(tree: DataFrame, metadata: DataFrame, run_ts: datetime) -> Da
     collection files (NULL when that is 0, may exceed 1); rows without a usable
     preview (NULL or under 100 bytes), without EXIF (NULL or exactly ``{}``), and
     complete ones (EXIF and a preview over 100 bytes).  A preview of exactly 100
-    bytes is in neither group.
+    bytes is in neither group.  ``metadata`` can be its :func:`metadata_facts`.
     """
     zones = tree.agg(
         F.count_if(F.col("type") == "archive").alias("known_files_archive"),
         F.count_if(F.col("type") == "collection").alias("known_files_collection"),
         F.count_if(F.col("type") == "trash").alias("known_files_trash"),
     )
-    n = F.length("preview")
-    no_exif = F.col("exif").isNull() | (F.col("exif") == "{}")
-    meta = metadata.select(n.alias("n"), no_exif.alias("no_exif")).agg(
+    n = F.col("preview_bytes")
+    meta = _facts(metadata).agg(
         F.count(F.lit(1)).alias("metadata_total"),
-        F.count_if(F.col("n").isNull() | (F.col("n") < PREVIEW_FULL_BYTES)).alias("metadata_nopreview"),
+        F.count_if(n.isNull() | (n < PREVIEW_FULL_BYTES)).alias("metadata_nopreview"),
         F.count_if(F.col("no_exif")).alias("metadata_noexif"),
-        F.count_if(~F.col("no_exif") & (F.col("n") > PREVIEW_FULL_BYTES)).alias("metadata_full"),
+        F.count_if(~F.col("no_exif") & (n > PREVIEW_FULL_BYTES)).alias("metadata_full"),
     )
     known = F.col("known_files_archive") + F.col("known_files_collection")
     return zones.crossJoin(meta).select(
@@ -228,8 +237,8 @@ def catalog_files(tree: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each catalog file with the metadata facts the reports count:
     ``abs_filename, type, hash`` (NULL without a metadata row) and
     ``has_preview``.  Several reports share this one join; previews are reduced
-    to a flag before it, so no blob is shuffled."""
-    facts = metadata.select("abs_filename", "hash", F.col("preview").isNotNull().alias("has_preview"))
+    to a flag before it, so no blob is shuffled.  ``metadata`` can be its :func:`metadata_facts`."""
+    facts = _facts(metadata).select("abs_filename", "hash", F.col("preview_bytes").isNotNull().alias("has_preview"))
     return tree.select("abs_filename", "type").join(facts, "abs_filename", "left")
 
 

@@ -7,7 +7,7 @@ import os
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mediahouse.sources.changes import ADDED, EVENTS, REMOVED, ROWS_OF, events, numbered
 from mediahouse.sources.tables import LISTING_TABLES, SCHEMAS, TableFolder, listing_scan
@@ -48,6 +48,11 @@ class Inputs:
             raise LookupError(f"no source for table {name}")
         return self.seed[name]
 
+    def columns(self, name: str, *columns: Column | str) -> DataFrame:
+        """Columns of a table, the path among them, or values made of its columns.  Putting the
+        table together shuffles only these, not the large values that they are made of."""
+        return self.wh.table(name, columns) if self.published(name) else self[name].select(*columns)
+
     def extension_history(self) -> DataFrame:
         """Extension counts over time: the stored history and every report run published since."""
         stored = self["extension_history"]

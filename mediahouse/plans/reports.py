@@ -33,7 +33,7 @@ def report_frames(t: Inputs, run_ts: datetime, files: DataFrame | None = None) -
     is the shared catalog-and-metadata join when the caller keeps one."""
     tree, metadata = t["media_tree"], t["media_metadata"]
     return {
-        "library_counts": reports.library_counts(tree, metadata, run_ts),
+        "library_counts": reports.library_counts(tree, t.columns("media_metadata", *reports.metadata_facts()), run_ts),
         "files_by_extension": reports.files_by_extension(tree, run_ts),
         "files_by_zone": reports.files_by_zone(tree, run_ts),
         "previews_by_zone": reports.previews_by_zone(tree, metadata, run_ts, files),
@@ -61,7 +61,8 @@ def run_reports(
     executor's share of it is recomputed from its inputs.
     """
     shared = len(names) > 1
-    files = reports.catalog_files(t["media_tree"], t["media_metadata"]).persist() if shared else None
+    facts = t.columns("media_metadata", *reports.metadata_facts())
+    files = reports.catalog_files(t["media_tree"], facts).persist() if shared else None
     try:
         frames = report_frames(t, run_ts, files)
         history = {n: frames[n] for n in names if n in HISTORY_REPORTS}

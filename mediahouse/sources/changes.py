@@ -9,12 +9,14 @@ table together:
   a later run;
 - ``file_log`` has a row per path, folded from events that each carry only what they set.
 
-Removed paths are few, so they go to the rows and no preview is shuffled.
+Few removed paths go to the rows; many are joined to them by path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +61,20 @@ def events(rows: DataFrame, event: str, run: int) -> DataFrame:
     return rows.select("abs_filename", F.lit(run).cast("long").alias("run"), F.lit(event).alias("event"), *stamps)
 
 
-def current_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """Rows whose path no later run removed, without their run."""
-    gone = removed.select(F.col("abs_filename").alias("_path"), F.col("run").alias("_removed"))
-    later = (F.col("abs_filename") == F.col("_path")) & (F.col("_removed") > F.col("run"))
-    return rows.join(gone, later, "left_anti").drop("run")
+def current_rows(rows: DataFrame, removed: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """``columns``, the path among them, of the rows whose path no later run removed.
+
+    The columns are computed before the rows meet the removed paths, so where only the length
+    of a preview is wanted, no preview is shuffled however many paths were removed.  (An anti
+    join would not do: the optimizer computes columns after it.)"""
+    gone = removed.groupBy(F.col("abs_filename").alias("_path")).agg(F.max("run").alias("_removed"))
+    wanted = rows.drop("run").select(*columns).columns
+    return (
+        rows.select(*columns, F.col("run").alias("_run"))
+        .join(gone, F.col("abs_filename") == F.col("_path"), "left")
+        .where(F.col("_removed").isNull() | (F.col("_removed") <= F.col("_run")))
+        .select(*wanted)
+    )
 
 
 def folded_log(events: DataFrame) -> DataFrame:

@@ -25,12 +25,12 @@ Layout under ``root``::
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -291,18 +291,20 @@ class Warehouse:
         names = {e[0] for e in self._entries()}
         return name in names or ROWS_OF.get(name) in names
 
-    def table(self, name: str) -> DataFrame:
-        """Current version of ``name``."""
+    def table(self, name: str, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+        """Current version of ``name``, or ``columns`` of it, its path among them."""
         rows = ROWS_OF.get(name)
         if rows is not None and self.published(rows):
             if rows == EVENTS:
-                return folded_log(self.table(EVENTS))
+                return folded_log(self.table(EVENTS)).select(*columns)
             stored = self.table(rows)
-            return current_rows(stored, self.table(REMOVED)) if self.published(REMOVED) else stored.drop("run")
+            if self.published(REMOVED):
+                return current_rows(stored, self.table(REMOVED), columns)
+            return stored.drop("run").select(*columns)
         paths = self.table_paths(name)
         if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
-        return self.read(name, *paths)
+        return self.read(name, *paths).select(*columns)
 
     def history(self, name: str) -> DataFrame:
         """Every committed run of report ``name``, one entry per run time.
