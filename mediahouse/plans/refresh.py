@@ -8,10 +8,12 @@ failed before, and the reports replace their rows for that run time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mediahouse.operators import enrich, lifecycle
 from mediahouse.operators.sync import SyncConflict
@@ -108,6 +110,32 @@ def staged_refresh(
     return lifecycle.file_standings(t["media_tree"], t["media_metadata"], t["image_captions"], t["file_log"])
 
 
+def separate_crawls(
+    listings: DataFrame, run_times: list[datetime], place: str
+) -> Callable[[datetime], dict[str, DataFrame]]:
+    """The listings by zone of each crawl in ``run_times``.
+
+    A refresh reads its crawl several times.  Where there are several crawls, each is
+    written to folders of its own first, so that no refresh reads the others'."""
+    columns = listings.columns
+    if len(run_times) > 1:
+        wanted = listings.where(F.col("crawl_ts").isin(run_times))
+        wanted.withColumns({"_crawl": F.unix_micros("crawl_ts"), "_zone": F.col("type")}).write.partitionBy(
+            "_crawl", "_zone"
+        ).parquet(place)
+        kinds = StructType([*listings.schema.fields, StructField("_crawl", LongType()), StructField("_zone", StringType())])
+        listings = listings.sparkSession.read.schema(kinds).parquet(place)
+
+    def crawl(run_ts: datetime) -> dict[str, DataFrame]:
+        if "_crawl" not in listings.columns:
+            listed = listings.where(F.col("crawl_ts") == F.lit(run_ts))
+            return {zone: listed.where(F.col("type") == zone) for zone in ZONES}
+        listed = listings.where(F.col("_crawl") == F.unix_micros(F.lit(run_ts)))
+        return {zone: listed.where(F.col("_zone") == zone).select(*columns) for zone in ZONES}
+
+    return crawl
+
+
 def refresh_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Refresh the library once per complete crawl, oldest first, and return the history
     of what each refresh did.
@@ -120,12 +148,11 @@ def refresh_summary(spark: SparkSession, folder: str, root: str | None = None) -
     t = Inputs(spark, seed=folder)
     # One row per crawl, each of which is a whole refresh below.
     times = [r[0] for r in t["crawls"].select(F.unix_micros("crawl_ts")).distinct().collect()]
-    for micros in sorted(times):
-        run_ts = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
-        if wh.has_entry("refresh_summary", run_key(run_ts)):
-            continue
-        listed = t["crawl_listings"].where(F.col("crawl_ts") == F.lit(run_ts))
-        crawl = {zone: listed.where(F.col("type") == zone) for zone in ZONES}
+    run_times = [datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=m) for m in sorted(times)]
+    waiting = [run_ts for run_ts in run_times if not wh.has_entry("refresh_summary", run_key(run_ts))]
+    listings = separate_crawls(t["crawl_listings"], waiting, f"{wh.root}/separate_crawls/c={wh.new_commit()}")
+    for run_ts in waiting:
+        crawl = listings(run_ts)
         replies = t["extractor_replies"].where(F.col("received_ts") <= F.lit(run_ts))
         try:
             run_full_refresh(spark, folder, wh, run_ts, enrich.describe_captioner, crawl, replies=replies)
