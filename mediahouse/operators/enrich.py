@@ -156,9 +156,10 @@ def describe_captioner(batch: pd.DataFrame) -> list[tuple[str | None, str | None
 
 
 def call_captioner(
-    requests: DataFrame, captioner: Captioner, partitions: int = DEFAULT_PARTITIONS
+    requests: DataFrame, captioner: Captioner, partitions: int | None = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Run ``captioner`` over the requests in ``partitions`` parallel tasks.
+    """Run ``captioner`` over the requests in ``partitions`` parallel tasks, or with None in
+    one task for each partition that ``requests`` has.
 
     Returns ``hash, caption, error``: exactly one of caption and error is set.
     """
@@ -177,4 +178,5 @@ def call_captioner(
                 }
             )
 
-    return requests.select("hash", "request").repartition(partitions).mapInPandas(run, CAPTION_RESULT)
+    requests = requests.select("hash", "request")
+    return (requests.repartition(partitions) if partitions else requests).mapInPandas(run, CAPTION_RESULT)

@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mediahouse.operators.enrich import DEFAULT_PARTITIONS
 from mediahouse.sources.warehouse import Warehouse
 
 SLICE = 100_000  # keys
@@ -27,12 +27,14 @@ def call_in_slices(
     schema: str,
     size: int = SLICE,
     attach: Callable[[DataFrame], DataFrame] | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> tuple[DataFrame, str]:
     """Results of ``call`` (rows with ``key``) for all of ``keys``, and their folder.
 
     ``attach`` adds what a call needs besides the key, such as previews.  It runs once for
-    all keys, however many slices there are.  Results count until a
-    run that used them publishes the table ``name``; later runs ask about every key again.
+    all keys, however many slices there are.  ``call`` gets its rows in at most ``partitions``
+    partitions.  Results count until a run that used them publishes the table ``name``; later
+    runs ask about every key again.
     """
     spark = keys.sparkSession
     place = f"{wh.root}/{name}/since={wh.newest(name)}"
@@ -48,34 +50,27 @@ def call_in_slices(
             raise
         spark.createDataFrame([], schema).write.parquet(place)
         left, resumed = keys, False
-    slices = -(-left.count() // size)
-    if slices:
+    count = left.count()
+    if count:
         wanted = attach(left) if attach else left
-        for part in [wanted] if slices == 1 else dealt(wanted, key, slices, f"{wh.root}/{name}_slices/c={wh.new_commit()}"):
+        if count <= size:
+            parts = iter([wanted.repartition(partitions)])
+        else:
+            parts = dealt(wanted, size, partitions, f"{wh.root}/{name}_slices/c={wh.new_commit()}")
+        for part in parts:
             call(part).write.mode("append").parquet(place)
     # The keys may have changed since the run that died.
     return (kept().join(keys.select(key), key, "left_semi") if resumed else kept()), place
 
 
-FILES = 8  # files that a slice is written to
+def dealt(rows: DataFrame, size: int, partitions: int, place: str) -> Iterator[DataFrame]:
+    """``rows`` in parts of at most ``size``, each in at most ``partitions`` partitions.
 
-
-def dealt(rows: DataFrame, key: str, slices: int, place: str) -> Iterator[DataFrame]:
-    """``rows`` in ``slices`` parts by ``key``, each in a folder of its own under ``place``, so
-    that reading them one by one reads every row once."""
-    number = F.xxhash64(key)
-    (
-        rows.withColumn("_slice", F.pmod(number, F.lit(slices)))
-        .repartition("_slice", F.pmod(F.xxhash64(F.lit(1), key), F.lit(FILES)))
-        .write.partitionBy("_slice")
-        .parquet(place)
-    )
+    They are written to small files under ``place``, and a part is a few of these, so that
+    reading the parts one by one reads every row once and shuffles none."""
+    files = min(partitions, size)
+    rows.write.option("maxRecordsPerFile", size // files).parquet(place)
     written = rows.sparkSession.read.schema(rows.schema)
-    for n in range(slices):
-        try:
-            part = written.parquet(f"{place}/_slice={n}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue  # no key fell to this slice
-        yield part
+    names = sorted(file.rsplit("/", 1)[1] for file in written.parquet(place).inputFiles())
+    for n in range(0, len(names), files):
+        yield written.parquet(*(f"{place}/{name}" for name in names[n : n + files])).coalesce(partitions)

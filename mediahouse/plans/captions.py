@@ -98,18 +98,20 @@ def run_caption_update(
     and stay in the backlog; ``caption_results`` keeps their errors.  Everything is published in one commit.
     """
     conf_id, conf = selected_conf(t)
-    metadata = t["media_metadata"]
     commit = wh.new_commit()
-    backlog = wh.read_path(wh.stage("caption_backlog", cap.pending_by_hash(metadata, t["image_captions"]), commit))
+    pending = cap.pending_by_hash(t["media_metadata"], t["image_captions"])
+    backlog = wh.read_path(wh.stage("caption_backlog", pending, commit))
 
     def call(pending: DataFrame) -> DataFrame:
-        return enrich.call_captioner(enrich.caption_requests(pending, conf), captioner, partitions)
+        # They come in as many partitions as there may be calls at a time.
+        return enrich.call_captioner(enrich.caption_requests(pending, conf), captioner, partitions=None)
 
     def attach(pending: DataFrame) -> DataFrame:
-        return with_previews(pending, metadata).select("hash", "preview")
+        previews = t.columns("media_metadata", "abs_filename", "preview", among=pending)
+        return with_previews(pending, previews).select("hash", "preview")
 
     results, place = call_in_slices(
-        wh, "caption_results", backlog, "hash", call, enrich.CAPTION_RESULT, slice_size, attach
+        wh, "caption_results", backlog, "hash", call, enrich.CAPTION_RESULT, slice_size, attach, partitions
     )
     ok = results.where(F.col("caption").isNotNull())
     new_rows = cap.caption_rows(ok, conf_id, run_ts)

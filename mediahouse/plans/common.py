@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from mediahouse.functions.sieve import sieved
 from mediahouse.sources.changes import ADDED, EVENTS, REMOVED, ROWS_OF, events, numbered
 from mediahouse.sources.tables import LISTING_TABLES, SCHEMAS, TableFolder, listing_scan
 from mediahouse.sources.warehouse import Warehouse, default_root
@@ -48,10 +49,15 @@ class Inputs:
             raise LookupError(f"no source for table {name}")
         return self.seed[name]
 
-    def columns(self, name: str, *columns: Column | str) -> DataFrame:
+    def columns(self, name: str, *columns: Column | str, among: DataFrame | None = None) -> DataFrame:
         """Columns of a table, the path among them, or values made of its columns.  Putting the
-        table together shuffles only these, not the large values that they are made of."""
-        return self.wh.table(name, columns) if self.published(name) else self[name].select(*columns)
+        table together shuffles only these, not the large values that they are made of.
+
+        ``among`` leaves out most rows whose path it doesn't have, for a join with it."""
+        if self.published(name):
+            return self.wh.table(name, columns, among)
+        rows = self[name]
+        return (rows if among is None else sieved(rows, among, "abs_filename")).select(*columns)
 
     def extension_history(self) -> DataFrame:
         """Extension counts over time: the stored history and every report run published since."""

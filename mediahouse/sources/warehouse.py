@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mediahouse.functions.sieve import sieved
 from mediahouse.sources.changes import EVENTS, REMOVED, ROWS_OF, STORED, current_rows, folded_log
 from mediahouse.sources.tables import SCHEMAS
 
@@ -291,20 +292,22 @@ class Warehouse:
         names = {e[0] for e in self._entries()}
         return name in names or ROWS_OF.get(name) in names
 
-    def table(self, name: str, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
-        """Current version of ``name``, or ``columns`` of it, its path among them."""
+    def table(self, name: str, columns: Sequence[Column | str] = ("*",), among: DataFrame | None = None) -> DataFrame:
+        """Current version of ``name``, or ``columns`` of it, its path among them.  ``among``
+        leaves out most rows whose path it doesn't have, before any row is shuffled."""
         rows = ROWS_OF.get(name)
         if rows is not None and self.published(rows):
             if rows == EVENTS:
-                return folded_log(self.table(EVENTS)).select(*columns)
-            stored = self.table(rows)
+                return folded_log(self.table(EVENTS, among=among)).select(*columns)
+            stored = self.table(rows, among=among)
             if self.published(REMOVED):
                 return current_rows(stored, self.table(REMOVED), columns)
             return stored.drop("run").select(*columns)
         paths = self.table_paths(name)
         if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
-        return self.read(name, *paths).select(*columns)
+        found = self.read(name, *paths)
+        return (found if among is None else sieved(found, among, "abs_filename")).select(*columns)
 
     def history(self, name: str) -> DataFrame:
         """Every committed run of report ``name``, one entry per run time.
