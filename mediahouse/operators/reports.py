@@ -23,6 +23,7 @@ from mediahouse.functions.paths import (
     short_filename,
     upper_kind,
 )
+from mediahouse.functions.sieve import sieved
 from mediahouse.operators.captions import latest_caption
 from mediahouse.operators.metadata import with_previews
 
@@ -302,12 +303,21 @@ def duplicate_hashes(
     )
 
 
+def duplicated_files(
+    tree: DataFrame, metadata: DataFrame, zone: str = COLLECTION, files: DataFrame | None = None
+) -> DataFrame:
+    """``abs_filename, hash, cnt`` of every stored file, in any zone, whose hash is duplicated
+    within the zone."""
+    return metadata.select("abs_filename", "hash").join(duplicate_hashes(tree, metadata, zone, files), "hash")
+
+
 def collection_duplicates(
     tree: DataFrame,
     metadata: DataFrame,
     zone: str = COLLECTION,
     ordered: bool = True,
     files: DataFrame | None = None,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Every stored file, in any zone, whose hash is duplicated within the zone.
 
@@ -317,9 +327,14 @@ def collection_duplicates(
     and adaptive execution splits its partition.  ``ordered=False`` skips the
     presentation sort (a shuffle of every preview) when the rows are stored
     and sorted by their reader.
+
+    Most files have no duplicate, so their previews are left out before any is shuffled.
+    ``copies`` is :func:`duplicated_files` when the caller keeps it; ``metadata`` can then be
+    just the rows that may be theirs.
     """
-    dups = duplicate_hashes(tree, metadata, zone, files)
-    copies = metadata.select("abs_filename", "hash").join(dups, "hash")
+    if copies is None:
+        copies = duplicated_files(tree, metadata, zone, files)
+        metadata = sieved(metadata, copies, "abs_filename")
     rows = with_previews(copies, metadata).select(
         "abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete")
     )

@@ -28,9 +28,10 @@ HISTORY_REPORTS = (
 DUPLICATES_REPORT = "collection_duplicates"
 
 
-def report_frames(t: Inputs, run_ts: datetime, files: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six reports of one state and run time, as lazy DataFrames; ``files``
-    is the shared catalog-and-metadata join when the caller keeps one."""
+def report_frames(t: Inputs, run_ts: datetime, copies: DataFrame, files: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six reports of one state and run time, as lazy DataFrames; ``copies`` are the
+    duplicated files, and ``files`` is the shared catalog-and-metadata join when the caller
+    keeps one."""
     tree, metadata = t["media_tree"], t["media_metadata"]
     return {
         "library_counts": reports.library_counts(tree, t.columns("media_metadata", *reports.metadata_facts()), run_ts),
@@ -41,7 +42,9 @@ def report_frames(t: Inputs, run_ts: datetime, files: DataFrame | None = None) -
             tree, metadata, t["image_captions"], t["caption_configs"], run_ts, files
         ),
         # stored unsorted; readers apply the presentation order
-        DUPLICATES_REPORT: reports.collection_duplicates(tree, metadata, ordered=False, files=files),
+        DUPLICATES_REPORT: reports.collection_duplicates(
+            tree, t.columns("media_metadata", "abs_filename", "preview", among=copies), ordered=False, copies=copies
+        ),
     }
 
 
@@ -58,18 +61,21 @@ def run_reports(
 
     When several reports are written, the catalog-and-metadata join they share
     is computed once and kept (memory, then disk) until the commit; a lost
-    executor's share of it is recomputed from its inputs.
+    executor's share of it is recomputed from its inputs.  So are the duplicated
+    files, which choose the previews to read and are then joined with them.
     """
     shared = len(names) > 1
     facts = t.columns("media_metadata", *reports.metadata_facts())
     files = reports.catalog_files(t["media_tree"], facts).persist() if shared else None
+    copies = reports.duplicated_files(t["media_tree"], t["media_metadata"], files=files).persist()
     try:
-        frames = report_frames(t, run_ts, files)
+        frames = report_frames(t, run_ts, copies, files)
         history = {n: frames[n] for n in names if n in HISTORY_REPORTS}
         history.update(extra_history or {})
         tables = {n: frames[n] for n in names if n == DUPLICATES_REPORT}
         return wh.publish(tables=tables, history=history, run_ts=run_ts, staged=markers)
     finally:
+        copies.unpersist()
         if files is not None:
             files.unpersist()
 
