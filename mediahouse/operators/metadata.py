@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mediahouse.functions.ranking import global_position
 from mediahouse.functions.replies import compact_json, decoded_reply
+from mediahouse.functions.sieve import sieved
 
 # Files of this many bytes or more are never enriched.
 SIZE_CUTOFF = 1_000_000_000
@@ -126,10 +127,13 @@ def enrich_failures(backlog: DataFrame, stored: DataFrame, replies: DataFrame) -
     """Backlog paths that got no usable reply, with the error of their latest
     reply (``no reply`` when there was none) and its time: ``abs_filename,
     error, received_ts``.  Kept as a table, so any number of failures stays
-    distributed."""
+    distributed.
+
+    Usable replies carry previews, so most of them are left out before the join.  (A semi
+    join would not do: the optimizer moves it before that.)"""
     failed = backlog.select("abs_filename").join(stored.select("abs_filename"), "abs_filename", "left_anti")
     last = (
-        decode_replies(replies.join(failed, "abs_filename", "left_semi"))
+        decode_replies(sieved(replies, failed, "abs_filename").join(failed, "abs_filename"))
         .groupBy("abs_filename")
         .agg(F.max(F.struct("received_ts", "error")).alias("r"))
         .select("abs_filename", "r.error", "r.received_ts")
